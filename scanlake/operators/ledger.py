@@ -337,10 +337,10 @@ def repo_language(checkout_files: DataFrame) -> DataFrame:
 def repo_build_system(checkout_files: DataFrame) -> DataFrame:
     """Build system of each Java checkout by marker priority: maven, gradle wrapper, gradle."""
     lang = _language(None)
-    build = (F.when(lang != "java", F.lit(None))
-             .when(F.col("maven"), F.lit("maven"))
-             .when(F.col("gradle_wrapper"), F.lit("gradle_wrapper"))
-             .when(F.col("gradle"), F.lit("gradle")))
+    java_build = (F.when(F.col("maven"), F.lit("maven"))
+                  .when(F.col("gradle_wrapper"), F.lit("gradle_wrapper"))
+                  .when(F.col("gradle"), F.lit("gradle")))
+    build = F.when(lang == "java", java_build)
     return _root_flags(checkout_files).select("repository", lang.alias("language"),
                                               build.cast("string").alias("build_system"))
 

@@ -1,8 +1,10 @@
 """Numbering rows in a global order without moving them into one partition.
 
-``with_position`` range-sorts the rows, counts each sorted partition (one
-small row per partition reaches the driver), and adds the partition's offset
-to each row's index inside it. ``top_k`` is for short results: Spark plans
+``with_position`` range-sorts the rows, tags each with its partition and its
+index inside the partition, and checkpoints that (so the counting pass and
+the numbering pass see exactly the same partitions, and lineage is cut). It
+then counts each partition (one small row per partition reaches the driver)
+and adds the partition's offset to each row's index. ``top_k`` is for short results: Spark plans
 ``orderBy(...).limit(k)`` as a top-k per partition, and only the k survivors
 are numbered.
 """
@@ -14,6 +16,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scanlake.session import work_root
+
 _PID = "__scanlake_pid"
 _MID = "__scanlake_mid"
 
@@ -22,14 +26,15 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     """All rows of ``df`` with ``name`` = 1..N in the order of ``order``.
 
     ``order`` should make the order total up to identical rows (append every
-    column as a final tie-break when there is no key), so that the two passes
-    below see the same partition contents.
+    column as a final tie-break when there is no key) so that the numbering
+    is reproducible.
     """
+    work_root(df.sparkSession)  # makes sure a shared checkpoint folder is set
     tagged = (
         df.orderBy(*order)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())
-    )
+    ).checkpoint(eager=True)
     counts = tagged.groupBy(_PID).count().collect()
     sizes = dict((r[_PID], r["count"]) for r in counts)
     pids = sorted(sizes)
