@@ -9,7 +9,7 @@ body all break that shape. One parse both validates and extracts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
@@ -28,28 +28,45 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _wrapped_schema(schema: StructType) -> ArrayType:
+    return ArrayType(StructType(list(schema.fields) + [StructField(_SENTINEL, IntegerType())]))
+
+
+def _wrapped_parse(text: Column, schema: StructType) -> Column:
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_SENTINEL}":1}}]')),
+                       _wrapped_schema(schema), _JSON_OPTIONS)
+
+
+def _object_from_wrapped(text: Column, parsed: Column) -> Column:
+    # transform over a one-element array binds the parsed value to ``p`` so the
+    # checks below read it without evaluating the parser again.
+    def pick(p: Column) -> Column:
+        first = F.get(p, 0)
+        ok = (
+            text.rlike(r"^[ \t\r\n]*\{")
+            & (F.size(p) == 2)
+            & (F.get(p, 1)[_SENTINEL] == 1)
+            & first.isNotNull()
+        )
+        return F.when(ok, first.dropFields(_SENTINEL))
+
+    return F.get(F.transform(F.array(parsed), pick), 0)
+
+
 def parse_object(text: Column | str, schema: StructType) -> Column:
     """Parse ``text`` as exactly one JSON object with ``schema``; null if it is not one.
 
     Empty, blank, truncated text, trailing text after the object, several
     values, or a non-object value all give null. Fields missing from the
-    object are null in the struct.
+    object are null in the struct. The text is parsed once per row.
     """
     t = _col(text)
-    wrapped_schema = ArrayType(
-        StructType(list(schema.fields) + [StructField(_SENTINEL, IntegerType())])
-    )
-    parsed = F.from_json(
-        F.concat(F.lit("["), t, F.lit(f',{{"{_SENTINEL}":1}}]')), wrapped_schema, _JSON_OPTIONS
-    )
-    first = F.get(parsed, 0)
-    ok = (
-        t.rlike(r"^[ \t\r\n]*\{")
-        & (F.size(parsed) == 2)
-        & (F.get(parsed, 1)[_SENTINEL] == 1)
-        & first.isNotNull()
-    )
-    return F.when(ok, first.dropFields(_SENTINEL))
+    return _object_from_wrapped(t, _wrapped_parse(t, schema))
+
+
+def with_parsed_object(df: DataFrame, text: str, schema: StructType, out: str) -> DataFrame:
+    """``df`` plus column ``out``: ``text`` parsed as exactly one JSON object, else null."""
+    return df.withColumn(out, parse_object(F.col(text), schema))
 
 
 def is_single_json_value(text: Column | str) -> Column:
@@ -75,28 +92,33 @@ def _between(text: Column, opener: str, closer: str) -> Column:
     )
 
 
-def salvage_json(text: Column | str) -> Column:
-    """Recover one JSON document from tool output: struct<status, json>.
+def with_salvaged_json(df: DataFrame, text: str, status_out: str = "status",
+                       json_out: str = "json") -> DataFrame:
+    """``df`` plus the JSON document recovered from tool output ``text``.
 
     After cleaning, nothing left gives status 'empty'. Otherwise the first of
     these that is exactly one JSON value wins, unchanged: the whole text, the
     text from the first '{' to the last '}', from the first '[' to the last
-    ']' (status 'ok'). If none is, status 'unrecoverable'.
+    ']' (status 'ok', ``json`` set). If none is, status 'unrecoverable'.
+    Each step is its own column, so every candidate is built and validated
+    once.
     """
-    cleaned = clean_tool_output(text)
-    obj = _between(cleaned, "{", "}")
-    arr = _between(cleaned, "[", "]")
-    json_text = (
-        F.when(is_single_json_value(cleaned), cleaned)
-        .when(obj.isNotNull() & is_single_json_value(obj), obj)
-        .when(arr.isNotNull() & is_single_json_value(arr), arr)
+    c, o, a = "__salvage_clean", "__salvage_obj", "__salvage_arr"
+    vc, vo, va = "__salvage_ok_clean", "__salvage_ok_obj", "__salvage_ok_arr"
+    staged = (
+        df.withColumn(c, clean_tool_output(F.col(text)))
+        .withColumn(o, _between(F.col(c), "{", "}"))
+        .withColumn(a, _between(F.col(c), "[", "]"))
+        .withColumn(vc, is_single_json_value(F.col(c)))
+        .withColumn(vo, F.col(o).isNotNull() & is_single_json_value(F.col(o)))
+        .withColumn(va, F.col(a).isNotNull() & is_single_json_value(F.col(a)))
     )
+    json_text = (F.when(F.col(vc), F.col(c)).when(F.col(vo), F.col(o)).when(F.col(va), F.col(a)))
     status = (
-        F.when(cleaned.isNull() | (cleaned == ""), F.lit("empty"))
-        .when(json_text.isNotNull(), F.lit("ok"))
+        F.when(F.col(c).isNull() | (F.col(c) == ""), F.lit("empty"))
+        .when(F.col(vc) | F.col(vo) | F.col(va), F.lit("ok"))
         .otherwise(F.lit("unrecoverable"))
     )
-    return F.struct(
-        status.alias("status"),
-        F.when(status == "ok", json_text).alias("json"),
-    )
+    return (staged.withColumn(status_out, status)
+            .withColumn(json_out, F.when(F.col(status_out) == "ok", json_text))
+            .drop(c, o, a, vc, vo, va))

@@ -5,13 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space as Python's str.strip() sees it: ASCII blanks and separators
-# plus the Unicode space characters.
-WHITESPACE_CLASS = (
-    r"[\s\x0b\x0c\x1c-\x1f\x85\xa0\x{1680}\x{2000}-\x{200a}"
-    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
-)
-
 # Longest stored excerpt of a tool's error text, per step.
 EXCERPT_LIMITS = {"clone": 500, "codeql_db": 2000, "codeql_analyze": 2000}
 
@@ -24,11 +17,22 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space as Python's str.strip() sees it: ASCII blanks and separators
+# plus the Unicode space characters.
+WHITESPACE_CHARS = (
+    " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def strip_ws(text: Column | str) -> Column:
-    """Remove leading and trailing white space (spaces, tabs, newlines, Unicode spaces)."""
-    return F.regexp_replace(
-        _col(text), rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", ""
-    )
+    """Remove leading and trailing white space (spaces, tabs, newlines, Unicode spaces).
+
+    ``trim`` with an explicit character set scans each end once, unlike an
+    end-anchored regular expression, which rescans every inner run of blanks.
+    """
+    return F.trim(_col(text), F.lit(WHITESPACE_CHARS))
 
 
 def error_excerpt(step_name: Column | str, message: Column | str) -> Column:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanlake.functions.jsondoc import parse_object, salvage_json
+from scanlake.functions.jsondoc import with_parsed_object, with_salvaged_json
 from scanlake.functions.names import report_repository
 from scanlake.functions.severity import (
     cwe_from_tags,
@@ -38,19 +38,21 @@ def _ts(run_ts) -> Column:
 
 def parsed_sarif(reports: DataFrame) -> DataFrame:
     """Reports with ``doc``: the parsed SARIF struct, null when the body is not readable."""
-    return reports.select("path", "landed_at", parse_object(F.col("body"), SARIF_REPORT).alias("doc"))
+    return with_parsed_object(reports.select("path", "landed_at", "body"), "body", SARIF_REPORT,
+                              "doc").drop("body")
 
 
 def parsed_grype(reports: DataFrame) -> DataFrame:
     """Reports with ``doc``: the parsed match report, null when the body is not readable."""
-    return reports.select("path", "landed_at", parse_object(F.col("body"), GRYPE_REPORT).alias("doc"))
+    return with_parsed_object(reports.select("path", "landed_at", "body"), "body", GRYPE_REPORT,
+                              "doc").drop("body")
 
 
 def sarif_rows(parsed: DataFrame, run_ts, use_rule_level: bool = False,
                normalize: bool = False) -> DataFrame:
     """Findings of already parsed SARIF reports (see :func:`sarif_findings`)."""
-    runs = parsed.where(F.col("doc").isNotNull()).select(
-        "path", F.posexplode(F.col("doc.runs")).alias("run_idx", "run"))
+    # An unreadable report has a null document, whose runs explode to nothing.
+    runs = parsed.select("path", F.posexplode(F.col("doc.runs")).alias("run_idx", "run"))
     rules = F.transform(
         F.filter(F.col("run.tool.driver.rules"), lambda r: r["id"].isNotNull()),
         lambda r: F.named_struct(
@@ -62,8 +64,12 @@ def sarif_rows(parsed: DataFrame, run_ts, use_rule_level: bool = False,
     results = runs.select(
         "path", "run_idx", rules.alias("rules"),
         F.posexplode(F.col("run.results")).alias("res_idx", "r"))
-    # The rule a result refers to: the last rule of the run with that id.
-    rule = F.try_element_at(F.filter("rules", lambda x: x["id"] == F.col("r.ruleId")), F.lit(-1))
+    # The rule a result refers to: the last rule of the run with that id,
+    # looked up once per result into its own column.
+    results = results.withColumn(
+        "rule", F.try_element_at(F.filter("rules", lambda x: x["id"] == F.col("r.ruleId")), F.lit(-1))
+    ).drop("rules")
+    rule = F.col("rule")
     loc = F.get(F.col("r.locations"), 0)
     uri = F.coalesce(loc["physicalLocation"]["artifactLocation"]["uri"], F.lit(""))
     line = loc["physicalLocation"]["region"]["startLine"]
@@ -95,8 +101,7 @@ def sarif_rows(parsed: DataFrame, run_ts, use_rule_level: bool = False,
 def grype_rows(parsed: DataFrame, run_ts, use_cwes: bool = False,
                normalize: bool = False) -> DataFrame:
     """Findings of already parsed dependency-match reports (see :func:`grype_findings`)."""
-    m = parsed.where(F.col("doc").isNotNull()).select(
-        "path", F.posexplode(F.col("doc.matches")).alias("finding_seq", "m"))
+    m = parsed.select("path", F.posexplode(F.col("doc.matches")).alias("finding_seq", "m"))
     vuln, art = F.col("m.vulnerability"), F.col("m.artifact")
     cwe = F.get(vuln["cweIds"], 0)
     if use_cwes:
@@ -165,17 +170,16 @@ def report_findings(sarif_reports: DataFrame, grype_reports: DataFrame, run_ts,
 
 def json_salvage(outputs: DataFrame) -> DataFrame:
     """Recovered JSON of each bill-of-materials output, with status ok, empty or unrecoverable."""
-    s = salvage_json(F.col("body"))
-    return outputs.select(
-        "path", report_repository("path").alias("repository"),
-        s["status"].alias("status"), s["json"].alias("json"))
+    return with_salvaged_json(
+        outputs.select("path", report_repository("path").alias("repository"), "body"), "body"
+    ).drop("body")
 
 
 def packages_from_salvaged(salvaged: DataFrame) -> DataFrame:
     """Package rows of salvaged outputs (see :func:`sbom_packages`)."""
-    doc = parse_object(F.col("json"), SBOM_DOCUMENT)
-    arts = salvaged.where(F.col("status") == "ok").select(
-        "path", "repository", doc.alias("doc")).select(
+    # json is null unless recovery succeeded, and a null document explodes to nothing.
+    docs = salvaged.select("path", "repository", "json")
+    arts = with_parsed_object(docs, "json", SBOM_DOCUMENT, "doc").select(
         "path", "repository", F.posexplode(F.col("doc.artifacts")).alias("artifact_seq", "a"))
     first_path = F.get(F.col("a.locations"), 0)["path"]
     return arts.select(
@@ -241,11 +245,11 @@ def syft_ledger(salvaged: DataFrame) -> DataFrame:
 
     Empty output and unrecoverable output get different error messages.
     """
-    doc = parse_object(F.col("json"), SBOM_DOCUMENT)
-    n = F.greatest(F.coalesce(F.size(doc["artifacts"]), F.lit(0)), F.lit(0))
+    docs = with_parsed_object(salvaged, "json", SBOM_DOCUMENT, "doc")
+    n = F.greatest(F.coalesce(F.size(F.col("doc.artifacts")), F.lit(0)), F.lit(0))
     error = (F.when(F.col("status") == "empty", F.lit("tool output is empty"))
              .otherwise(F.lit("tool output holds no recoverable JSON document")))
-    return _ledger(salvaged, "syft", F.col("status") == "ok", n, error)
+    return _ledger(docs, "syft", F.col("status") == "ok", n, error)
 
 
 def ingest_ledger(sarif_reports: DataFrame, grype_reports: DataFrame,

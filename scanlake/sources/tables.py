@@ -23,6 +23,27 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+# Tables whose rows carry whole report files: parsing them is CPU-heavy.
+REPORT_TABLES = ("sarif_reports", "grype_reports", "syft_outputs")
+
+
+def spread_partitions(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's parallelism when it has fewer partitions.
+
+    A few large report files can arrive as one or two input splits; parsing
+    them is CPU-bound, so spreading the rows first keeps every core busy. A
+    table that already has enough splits is left as it is.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One table as a DataFrame. Column pruning and filters reach the Parquet scan."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """One table as a DataFrame. Column pruning and filters reach the Parquet scan.
+
+    Report tables are spread over the available cores before parsing.
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread_partitions(df) if name in REPORT_TABLES else df
