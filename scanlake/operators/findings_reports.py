@@ -443,17 +443,24 @@ def rule_counts(findings: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Approximate statistics for very large volumes
 
-# Relative standard deviation of the distinct-count sketch (HyperLogLog++).
-APPROX_DISTINCT_RSD = 0.01
+# Size of the distinct-count sketch (DataSketches HLL, 2^14 buckets): about
+# 0.8% relative standard error for large counts, and exact-list mode for small
+# ones, so a handful of repositories is counted without collisions.
+HLL_LG_CONFIG_K = 14
 # Accuracy of the quantile sketch: relative rank error is 1 / accuracy.
 QUANTILE_ACCURACY = 10000
 QUANTILES = (0.5, 0.9, 0.99)
 
 
-def approx_repos_per_vulnerability(findings: DataFrame, rsd: float = APPROX_DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct repositories (HyperLogLog++) and exact rows per vulnerability id."""
+def approx_repos_per_vulnerability(findings: DataFrame, lg_config_k: int = HLL_LG_CONFIG_K) -> DataFrame:
+    """Estimated distinct repositories (HLL sketch) and exact rows per vulnerability id.
+
+    Sketches are built map-side and merged, so a very common id costs one
+    fixed-size sketch, not a list of its repositories.
+    """
     return findings.groupBy("vulnerability_id").agg(
-        F.approx_count_distinct("repository", rsd).cast("double").alias("repositories"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("repository", lg_config_k)).cast("double")
+        .alias("repositories"),
         F.count(F.lit(1)).alias("findings"),
     )
 
