@@ -36,3 +36,26 @@ def report_repository(path: Column | str) -> Column:
 def report_kind(path: Column | str) -> Column:
     """Folder name just before the file name: codeql, vulnerabilities or sboms."""
     return F.substring_index(F.substring_index(_col(path), "/", -2), "/", 1)
+
+
+# Where each scan step leaves its output, relative to the results folder:
+# (sub-folder, file extension) of the report named after the repository.
+STEP_OUTPUTS = {
+    "codeql_analyze": ("codeql", "sarif"),
+    "syft": ("sboms", "json"),
+    "grype": ("vulnerabilities", "json"),
+}
+
+
+def expected_output_path(step_name: Column | str, repository: Column | str,
+                         results_root: str = "data/results") -> Column:
+    """Expected report path of a repository's step, e.g. ``data/results/codeql/<name>.sarif``.
+
+    Null for steps that leave no report (clone, database creation).
+    """
+    step, repo = _col(step_name), _col(repository)
+    expr = None
+    for name, (folder, ext) in STEP_OUTPUTS.items():
+        path = F.concat(F.lit(f"{results_root}/{folder}/"), repo, F.lit(f".{ext}"))
+        expr = F.when(step == name, path) if expr is None else expr.when(step == name, path)
+    return expr

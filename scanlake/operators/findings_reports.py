@@ -48,6 +48,38 @@ def _grype_rows(findings: DataFrame) -> DataFrame:
     return findings.where(F.lower("source_tool") == "grype")
 
 
+# ---------------------------------------------------------------------------
+# Filters and display projections
+
+
+def by_tool(findings: DataFrame, tool: str) -> DataFrame:
+    """Findings of one source tool, ignoring case."""
+    return findings.where(F.lower("source_tool") == tool.lower())
+
+
+def by_severity(findings: DataFrame, severities, ignore_case: bool = True) -> DataFrame:
+    """Findings whose severity is one of ``severities``; null severities drop out.
+
+    The notebook compares lower-cased values; the dashboard compares exactly
+    (``ignore_case=False``), which also lets Parquet skip row groups.
+    """
+    values = [s.lower() for s in severities] if ignore_case else list(severities)
+    sev = F.lower("severity") if ignore_case else F.col("severity")
+    return findings.where(sev.isin(*values))
+
+
+# Column selections and display names of the dashboard's detail tables.
+RECENT_COLUMNS = {"repository": "Repositorio", "package_name": "Paquete", "severity": "Severidad",
+                  "description": "Descripción", "detected_at": "Detectado"}
+STEP_COLUMNS = {"repo_name": "Repositorio", "step_name": "Paso", "status": "Estado",
+                "error_message": "Error"}
+
+
+def display_columns(df: DataFrame, columns: dict) -> DataFrame:
+    """Select ``columns`` (a name -> display-name mapping) in order and rename them."""
+    return df.select(*[F.col(c).alias(label) for c, label in columns.items()])
+
+
 # ---------------------------------------------------------------------------
 # Dashboard headline numbers and distributions
 

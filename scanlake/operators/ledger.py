@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanlake.functions.names import checkout_name, report_repository
+from scanlake.functions.names import STEP_OUTPUTS, checkout_name, report_repository
 from scanlake.functions.text import error_excerpt, error_signature
 
 SCAN_STEPS = ("clone", "codeql_db", "codeql_analyze", "syft", "grype")
@@ -281,16 +281,17 @@ def resume_pending_steps(manifest: DataFrame, checkout_files: DataFrame, sarif_r
         F.col("rel_path") == "codeql-database.yml").select(
         "repository", F.lit("codeql_db").alias("step_name"))
 
-    def report_done(reports: DataFrame, folder: str, ext: str, step: str) -> DataFrame:
+    def report_done(reports: DataFrame, step: str) -> DataFrame:
         # the repository is the file name of a path ending in /<folder>/<name>.<ext>
+        folder, ext = STEP_OUTPUTS[step]
         name = F.regexp_extract("path", rf"/{folder}/([^/]+)\.{ext}$", 1)
         return reports.select(name.alias("repository")).where(F.col("repository") != "").select(
             "repository", F.lit(step).alias("step_name"))
 
     done = (clone.unionByName(db)
-            .unionByName(report_done(sarif_reports, "codeql", "sarif", "codeql_analyze"))
-            .unionByName(report_done(syft_outputs, "sboms", "json", "syft"))
-            .unionByName(report_done(grype_reports, "vulnerabilities", "json", "grype"))
+            .unionByName(report_done(sarif_reports, "codeql_analyze"))
+            .unionByName(report_done(syft_outputs, "syft"))
+            .unionByName(report_done(grype_reports, "grype"))
             .distinct())
     wanted = repos.select("repository", F.explode(F.array(*[F.lit(s) for s in SCAN_STEPS]))
                           .alias("step_name"))

@@ -27,7 +27,7 @@ from scanlake.operators.parse import (
     sarif_rows,
     syft_ledger,
 )
-from scanlake.schemas import DATASET_FIELDS, STEP_FIELDS
+from scanlake.schemas import DATASET_FIELDS, FINDING_IDENTITY, STEP_FIELDS
 from scanlake.sources.dataset import iso_text, write_envelope
 
 
@@ -44,7 +44,7 @@ def _summary_row(steps: DataFrame, total: int, started_at, finished_at) -> DataF
 
 
 def scan_dataset_build(sarif_reports: DataFrame, grype_reports: DataFrame, syft_outputs: DataFrame,
-                       step_ledger: DataFrame, run_ts, out_dir: str) -> DataFrame:
+                       step_ledger: DataFrame, run_ts, out_dir: str, deduplicate: bool = False) -> DataFrame:
     """Landed reports to the findings dataset, step ledger and run summary, written as tables.
 
     Writes under ``out_dir``: ``findings`` (every finding of every readable
@@ -52,9 +52,19 @@ def scan_dataset_build(sarif_reports: DataFrame, grype_reports: DataFrame, syft_
     ledger rows plus one ingest row per report file, so unreadable reports
     are recorded as failed), ``summary`` (one row) and ``envelope`` (the JSON
     hand-over document). Returns the findings table.
+
+    Duplicates are kept by default, as the scanner wrapper keeps them;
+    ``deduplicate=True`` keeps one row per distinct finding (all dataset
+    fields but the detection time), the one from the first report path.
     """
     ps, pg = parsed_sarif(sarif_reports), parsed_grype(grype_reports)
     findings = sarif_rows(ps, run_ts).unionByName(grype_rows(pg, run_ts))
+    if deduplicate:
+        keys = list(FINDING_IDENTITY)
+        first = F.min(F.struct("path", "finding_seq", "detected_at")).alias("_first")
+        findings = findings.groupBy(*keys).agg(first).select(
+            F.col("_first.path").alias("path"), F.col("_first.finding_seq").alias("finding_seq"),
+            *keys, F.col("_first.detected_at").alias("detected_at"))
     order = [F.asc(severity_rank("severity")), F.asc("repository"), F.asc("vulnerability_id"),
              F.asc("source_tool"), F.asc("path"), F.asc("finding_seq")]
     numbered = with_position(findings, order)

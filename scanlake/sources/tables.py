@@ -34,10 +34,12 @@ def spread_partitions(df: DataFrame) -> DataFrame:
     them is CPU-bound, so spreading the rows first keeps every core busy. A
     table that already has enough splits is left as it is.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the input splits
+        return df
+    return df.repartition(target) if current < target else df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
