@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from scanlake.operators import advisories as adv
 from scanlake.operators import findings_reports as fr
-from scanlake.operators import graph, ledger, parse, snapshots, upsert
+from scanlake.operators import graph, insights, ledger, parse, snapshots, upsert
 from scanlake.plans import jobs
 from scanlake.session import new_work_dir
 from scanlake.sources.dataset import dataset_load as _dataset_load
@@ -281,6 +281,10 @@ def version_drift(spark, d):
     return adv.version_drift(_packages(spark, d))
 
 
+def ecosystem_exposure(spark, d):
+    return insights.ecosystem_exposure(adv.advisory_scan(_packages(spark, d), _t(spark, d, "advisories")))
+
+
 # ---------------------------------------------------------------------------
 # Ledger, runs, manifest and checkouts
 
@@ -301,6 +305,10 @@ def eligible_steps(spark, d):
     return ledger.eligible_steps(_t(spark, d, "scan_runs"), _t(spark, d, "step_ledger"))
 
 
+def step_durations(spark, d):
+    return insights.step_durations(_t(spark, d, "step_ledger"))
+
+
 def error_excerpts(spark, d):
     return ledger.error_excerpts(_t(spark, d, "step_ledger"))
 

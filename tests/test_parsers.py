@@ -143,3 +143,23 @@ def test_version_ranges_follow_the_rules(spark):
     assert got == [bf.range_status(v, c) for v, c in cases]
     assert got == ["affected", None, None, "affected", "affected", "unevaluated", "affected",
                    "unevaluated", "unevaluated"]
+
+
+@pytest.mark.parametrize("size", SIZES)
+def test_ecosystem_exposure_matches_python(spark, size):
+    from scanlake.operators import insights
+
+    tables = os.path.join(data_root(), size)
+    scan = adv.advisory_scan(parse.sbom_packages(read_table(spark, tables, "syft_outputs")),
+                             read_table(spark, tables, "advisories"))
+    got = {(r.ecosystem, r.severity): (r.occurrences, r.packages, r.repositories, r.advisories)
+           for r in insights.ecosystem_exposure(scan).collect()}
+    rows = [r for r in scan.collect() if r.status == "affected"]
+    want = {}
+    for key in {(r.ecosystem, r.severity) for r in rows}:
+        g = [r for r in rows if (r.ecosystem, r.severity) == key]
+        want[key] = (len(g),
+                     len({(r.package_name, r.installed_version) for r in g
+                          if r.package_name is not None and r.installed_version is not None}),
+                     len({r.repository for r in g}), len({r.vulnerability_id for r in g}))
+    assert got == want
