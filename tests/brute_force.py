@@ -172,3 +172,50 @@ def range_status(installed, constraint):
     ok = {"<": lambda c: c < 0, "<=": lambda c: c <= 0, ">": lambda c: c > 0,
           ">=": lambda c: c >= 0, "=": lambda c: c == 0}
     return "affected" if all(ok[op](_cmp(iv, v)) for op, v in parts) else None
+
+
+def normalize_cwe(c):
+    if c is None:
+        return None
+    rest = c[4:] if c.startswith("CWE-") else c
+    rest = rest[4:] if rest.lower().startswith("cwe-") else rest
+    return "CWE-" + str(int(rest)) if re.fullmatch(r"[0-9]+", rest) else c
+
+
+def corrected_sarif_rows(path, body):
+    doc = one_object(body)
+    if doc is None:
+        return []
+    out = []
+    for row, (ri, xi, r, rules) in zip(sarif_rows(path, body), _results(doc)):
+        rule_id = _text(r.get("ruleId"))
+        match = [x for x in rules if _text(x.get("id")) == rule_id] if rule_id is not None else []
+        level = _text(r.get("level"))
+        if level is None and match:
+            level = _text(_d(match[-1].get("defaultConfiguration")).get("level"))
+        level = "warning" if level is None else level.lower()
+        out.append(row[:7] + (SARIF_LEVELS.get(level, "unknown"), row[8], normalize_cwe(row[9])) + row[10:])
+    return out
+
+
+def _results(doc):
+    for ri, run in enumerate(_l(doc.get("runs"))):
+        run = _d(run)
+        rules = [r for r in _l(_d(_d(run.get("tool")).get("driver")).get("rules"))
+                 if isinstance(r, dict) and r.get("id") is not None]
+        for xi, r in enumerate(_l(run.get("results"))):
+            yield ri, xi, _d(r), rules
+
+
+def corrected_grype_rows(path, body):
+    doc = one_object(body)
+    if doc is None:
+        return []
+    out = []
+    for row, m in zip(grype_rows(path, body), _l(doc.get("matches"))):
+        cwe = row[9]
+        if cwe is None:
+            cwes = _l(_d(_d(m).get("vulnerability")).get("cwes"))
+            cwe = _text(_d(cwes[0]).get("cwe")) if cwes else None
+        out.append(row[:9] + (normalize_cwe(cwe),) + row[10:])
+    return out

@@ -163,3 +163,15 @@ def test_ecosystem_exposure_matches_python(spark, size):
                           if r.package_name is not None and r.installed_version is not None}),
                      len({r.repository for r in g}), len({r.vulnerability_id for r in g}))
     assert got == want
+
+
+@pytest.mark.parametrize("size", SIZES)
+def test_corrected_findings_match_python(spark, size):
+    tables = os.path.join(data_root(), size)
+    got = _spark(parse.report_findings(read_table(spark, tables, "sarif_reports"),
+                                       read_table(spark, tables, "grype_reports"), RUN_TS, corrected=True),
+                 FINDING_COLS)
+    want = normalize_rows([*(r for p, b in _bodies(size, "sarif_reports") for r in bf.corrected_sarif_rows(p, b)),
+                           *(r for p, b in _bodies(size, "grype_reports") for r in bf.corrected_grype_rows(p, b))])
+    assert len(got) == len(want)
+    assert got == want
