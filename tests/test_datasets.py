@@ -161,3 +161,17 @@ def test_salvage_edge_cases(spark):
     assert got == [("ok", '{"a":1}'), ("ok", '{"a":1}'), ("ok", "[1,2]"), ("ok", '{"a":1}'),
                    ("empty", None), ("unrecoverable", None), ("ok", '[{"artifacts": []}]'),
                    ("ok", '{"a":1}')]
+
+
+def test_dataset_reader_accepts_a_bare_array(spark, tmp_dir):
+    # made-up findings written as a bare JSON array, one with explicit nulls
+    rows = [{"vulnerability_id": "py/x", "type": "codeql", "source_tool": "codeql", "repository": "r",
+             "location": "a.py:1", "severity": "medium", "description": "", "cwe_id": None,
+             "package_name": None, "installed_version": None, "fixed_version": None,
+             "detected_at": "2026-01-01T00:00:00+00:00"}] * 2
+    path = os.path.join(tmp_dir, "bare.json")
+    with open(path, "w", encoding="utf-8") as fh:
+        json.dump(rows, fh)
+    df = read_dataset_json(spark, path)
+    assert df.count() == 2
+    assert dataset_load(df).where("detected_at IS NOT NULL").count() == 2
