@@ -20,6 +20,8 @@ OTHER_RANK = 4
 # Dashboard display labels (Spanish, as the dashboard shows them).
 SEVERITY_LABELS = {"critical": "Crítica", "high": "Alta", "medium": "Media", "low": "Baja"}
 TYPE_LABELS = {"dependency": "Dependencia", "code": "Código"}
+# Labels of the notebook's high-priority risk levels.
+RISK_LABELS = {"critical": "Críticas", "high": "Altas"}
 
 # Labels for missing values and total rows in the notebook's crosstabs.
 UNKNOWN_SEVERITY_LABEL = "Desconocida"
@@ -73,6 +75,11 @@ def type_label(finding_type: Column | str) -> Column:
     return _lookup(t, TYPE_LABELS, t)
 
 
+def risk_label(severity: Column | str) -> Column:
+    """Risk-level label of a critical or high finding (case-insensitive); null otherwise."""
+    return _lookup(F.lower(_col(severity)), RISK_LABELS, None)
+
+
 def normalize_cwe(cwe: Column | str) -> Column:
     """Normalise a weakness id: 'CWE-cwe-020', 'CWE-020' and 'CWE-20' become 'CWE-20'.
 
