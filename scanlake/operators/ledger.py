@@ -101,7 +101,9 @@ def eligible_steps(scan_runs: DataFrame, ledger: DataFrame) -> DataFrame:
     j = per_repo.join(runs, "run_id")
     active = ~F.coalesce(F.col("dry_run"), F.lit(False)) & (
         F.col("only_repo").isNull() | (F.col("only_repo") == F.col("repo_name")))
-    no = lambda c: ~F.coalesce(F.col(c), F.lit(False))
+    def no(c: str) -> Column:
+        return ~F.coalesce(F.col(c), F.lit(False))
+
     clone = active
     codeql_db = clone & no("skip_codeql") & F.col("ok_clone")
     codeql_analyze = codeql_db & F.col("ok_codeql_db")
@@ -210,7 +212,9 @@ def run_progress(scan_runs: DataFrame, ledger: DataFrame) -> DataFrame:
         F.countDistinct(F.when((F.col("step_name") == "grype") & (F.col("status") == "success"),
                                F.col("repo_name"))).alias("grype_done"))
     out = runs.join(per_run, "run_id", "left").join(distinct_rows, "run_id", "left")
-    zero = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+    def zero(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+
     return out.select("run_id", zero("rows"), zero("distinct_rows"), zero("repos"),
                       "last_recorded_at", F.col("finished_at").isNull().alias("stopped"),
                       zero("late_rows"), zero("grype_done"))
