@@ -29,6 +29,7 @@ from scanlake.functions.severity import (
 )
 from scanlake.operators.ordering import top_k, with_position
 from scanlake.schemas import DATASET_FIELDS, FINDING_IDENTITY
+from scanlake.session import work_root
 
 
 def detected_instant(col: Column | str = "detected_at") -> Column:
@@ -153,6 +154,12 @@ def repo_severity_matrix(findings: DataFrame) -> DataFrame:
     return agg.select("repository", *MATRIX_SEVERITIES, other.alias("other"))
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """``df`` computed once and checkpointed, for a small table that several branches read."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _long_crosstab(counts: DataFrame, row: str, col: str) -> DataFrame:
     """Every (row value, col value) pair of a small count table, absent pairs 0.
 
@@ -177,7 +184,8 @@ def severity_tool_crosstab(findings: DataFrame) -> DataFrame:
     Null severities are shown as 'Desconocida'; rows with a null tool are left
     out everywhere.
     """
-    counts = (
+    # one row per (severity, tool) pair present, read by every branch below
+    counts = _materialized(
         findings.where(F.col("source_tool").isNotNull())
         .select(
             F.coalesce("severity", F.lit(UNKNOWN_SEVERITY_LABEL)).alias("severity"),
@@ -222,13 +230,19 @@ def top_dependency_repos(findings: DataFrame, k: int = 3) -> DataFrame:
     return top_k(_grype_repo_counts(findings), [F.desc("n"), F.asc("repository")], k)
 
 
+def top_dependency_repo_names(findings: DataFrame, k: int = 3) -> list[str]:
+    """Names of the ``k`` worst repositories by dependency findings (at most ``k`` values)."""
+    return [r["repository"] for r in top_dependency_repos(findings, k).select("repository").collect()]
+
+
 def in_top_repos(findings: DataFrame, k: int = 3) -> DataFrame:
     """Dependency-scanner rows of the ``k`` worst repositories, unchanged, repeats kept.
 
-    The top list has at most ``k`` rows, so it is broadcast to a semi-join.
+    The top list has at most ``k`` names; it is computed once and applied as a
+    literal ``IN`` filter, which also reaches the Parquet scan.
     """
-    top = F.broadcast(top_dependency_repos(findings, k).select("repository"))
-    return _grype_rows(findings).join(top, "repository", "left_semi").select(*findings.columns)
+    top = top_dependency_repo_names(findings, k)
+    return _grype_rows(findings).where(F.col("repository").isin(*top)).select(*findings.columns)
 
 
 def top_repo_severity_crosstab(findings: DataFrame, k: int = 3) -> DataFrame:
@@ -238,9 +252,10 @@ def top_repo_severity_crosstab(findings: DataFrame, k: int = 3) -> DataFrame:
     only; ``position`` ranks repository values by total (so the totals come
     first), shared by all rows of a repository.
     """
-    top = F.broadcast(top_dependency_repos(findings, k).select("repository"))
-    kept = _grype_rows(findings).join(top, "repository", "left_semi")
-    counts = (
+    top = top_dependency_repo_names(findings, k)
+    kept = _grype_rows(findings).where(F.col("repository").isin(*top))
+    # at most k x (distinct severities) rows, read by every branch below
+    counts = _materialized(
         kept.select("repository",
                     F.coalesce("severity", F.lit(UNKNOWN_SEVERITY_LABEL)).alias("severity"))
         .groupBy("repository", "severity")
@@ -255,7 +270,7 @@ def top_repo_severity_crosstab(findings: DataFrame, k: int = 3) -> DataFrame:
         F.lit(TOTAL_LABEL).alias("repository"), F.lit(TOTAL_LABEL).alias("severity"), "n")
     rows = cells.unionByName(repo_totals).unionByName(sev_totals).unionByName(grand)
     ranks = top_k(
-        rows.where(F.col("severity") == TOTAL_LABEL).select("repository", F.col("n").alias("_t")),
+        repo_totals.unionByName(grand).select("repository", F.col("n").alias("_t")),
         [F.desc("_t"), F.asc("repository")],
         k + 1,
     ).select("repository", "position")
