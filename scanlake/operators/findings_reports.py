@@ -30,6 +30,7 @@ from scanlake.functions.severity import (
 from scanlake.operators.ordering import top_k, with_position
 from scanlake.schemas import DATASET_FIELDS, FINDING_IDENTITY
 from scanlake.session import work_root
+from scanlake.sources.dataset import utc_date
 
 
 def detected_instant(col: Column | str = "detected_at") -> Column:
@@ -436,7 +437,7 @@ def daily_severity_trend(findings: DataFrame) -> DataFrame:
 
     sev = F.coalesce(F.lower(F.trim("severity")), F.lit("unknown"))
     daily = (
-        findings.select(F.to_date(detected_instant("detected_at")).alias("day"), sev.alias("severity"))
+        findings.select(utc_date(detected_instant("detected_at")).alias("day"), sev.alias("severity"))
         .where(F.col("day").isNotNull())
         .groupBy("day", "severity")
         .agg(F.count(F.lit(1)).alias("n"))

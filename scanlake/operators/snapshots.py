@@ -71,7 +71,7 @@ def new_and_resolved_findings(sarif_reports: DataFrame, grype_reports: DataFrame
     Identity: vulnerability id and location, plus package and version for
     dependency matches; each identity once per repository and kind.
     """
-    run_ts = run_ts if run_ts is not None else "1970-01-01 00:00:00"
+    run_ts = run_ts if run_ts is not None else "1970-01-01T00:00:00Z"
     parts = []
     for kind, parsed, rows in (("codeql", parsed_sarif(sarif_reports), sarif_rows),
                                ("grype", parsed_grype(grype_reports), grype_rows)):

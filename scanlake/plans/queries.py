@@ -26,7 +26,7 @@ from scanlake.sources.tables import read_table, table_path
 from scanlake.streaming import jobs as stream
 
 # The instant a batch of reports is parsed at; it stamps detected_at.
-REPORT_TIME = "2026-08-01 00:00:00"
+REPORT_TIME = "2026-08-01T00:00:00Z"
 # Cut-off of the staleness report: as of the report time, 30 days.
 STALE_AS_OF = REPORT_TIME
 STALE_DAYS = 30

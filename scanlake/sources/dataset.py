@@ -75,12 +75,30 @@ def read_dataset_json(spark: SparkSession, path: str) -> DataFrame:
     return from_env.unionByName(bare)
 
 
+def utc_date(ts_col) -> F.Column:
+    """UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts_col) / 86_400_000_000).cast("int"))
+
+
 def iso_text(ts_col) -> F.Column:
-    """ISO-8601 UTC text ending in '+00:00', microseconds only when non-zero."""
-    base = F.date_format(ts_col, "yyyy-MM-dd'T'HH:mm:ss")
-    micros = F.date_format(ts_col, "SSSSSS")
+    """ISO-8601 UTC text ending in '+00:00', microseconds only when non-zero.
+
+    Built from the epoch microseconds, so the session time zone does not
+    change the text.
+    """
+    micros = F.unix_micros(ts_col)
+    day_micros = F.pmod(micros, F.lit(86_400_000_000))
+    secs = F.floor(day_micros / 1_000_000)
+    frac = F.pmod(micros, F.lit(1_000_000))
+
+    def two(x):
+        return F.lpad(x.cast("string"), 2, "0")
+
+    clock = F.concat_ws(":", two(F.floor(secs / 3600)), two(F.floor(F.pmod(secs, F.lit(3600)) / 60)),
+                        two(F.pmod(secs, F.lit(60))))
     return F.when(ts_col.isNull(), F.lit(None)).otherwise(F.concat(
-        base, F.when(micros == "000000", F.lit("")).otherwise(F.concat(F.lit("."), micros)),
+        F.date_format(utc_date(ts_col), "yyyy-MM-dd"), F.lit("T"), clock,
+        F.when(frac == 0, F.lit("")).otherwise(F.concat(F.lit("."), F.lpad(frac.cast("string"), 6, "0"))),
         F.lit("+00:00")))
 
 

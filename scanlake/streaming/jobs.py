@@ -123,7 +123,7 @@ def ingested_findings(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 def streaming_severity_counts(spark: SparkSession, sarif_path: str, grype_path: str, sink_dir: str,
                               checkpoint_dir: str, max_files: int | None = None,
-                              available_now: bool = True, run_ts="1970-01-01 00:00:00"):
+                              available_now: bool = True, run_ts="1970-01-01T00:00:00Z"):
     """Keep running finding counts per (source tool, severity) while reports land.
 
     The aggregate's state lives in the checkpoint, so a restart neither
