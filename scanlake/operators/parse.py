@@ -48,11 +48,26 @@ def parsed_grype(reports: DataFrame) -> DataFrame:
                               "doc").drop("body")
 
 
+READABLE = "report_readable"
+
+
+def _explode(keep_reports: bool):
+    return F.posexplode_outer if keep_reports else F.posexplode
+
+
 def sarif_rows(parsed: DataFrame, run_ts, use_rule_level: bool = False,
-               normalize: bool = False) -> DataFrame:
-    """Findings of already parsed SARIF reports (see :func:`sarif_findings`)."""
+               normalize: bool = False, keep_reports: bool = False) -> DataFrame:
+    """Findings of already parsed SARIF reports (see :func:`sarif_findings`).
+
+    With ``keep_reports`` every report also yields a row without a finding
+    (``finding_seq`` null) when it has no results or is unreadable, and a
+    ``report_readable`` column tells the two apart; one pass then feeds both
+    the findings and the per-file ledger.
+    """
     # An unreadable report has a null document, whose runs explode to nothing.
-    runs = parsed.select("path", F.posexplode(F.col("doc.runs")).alias("run_idx", "run"))
+    explode = _explode(keep_reports)
+    extra = [F.col("doc").isNotNull().alias(READABLE)] if keep_reports else []
+    runs = parsed.select("path", *extra, explode(F.col("doc.runs")).alias("run_idx", "run"))
     rules = F.transform(
         F.filter(F.col("run.tool.driver.rules"), lambda r: r["id"].isNotNull()),
         lambda r: F.named_struct(
@@ -61,9 +76,10 @@ def sarif_rows(parsed: DataFrame, run_ts, use_rule_level: bool = False,
             F.lit("cwe"), cwe_from_tags(r["properties"]["tags"]),
         ),
     )
+    carried = [READABLE] if keep_reports else []
     results = runs.select(
-        "path", "run_idx", rules.alias("rules"),
-        F.posexplode(F.col("run.results")).alias("res_idx", "r"))
+        "path", *carried, "run_idx", rules.alias("rules"),
+        explode(F.col("run.results")).alias("res_idx", "r"))
     # The rule a result refers to: the last rule of the run with that id,
     # looked up once per result into its own column.
     results = results.withColumn(
@@ -95,13 +111,19 @@ def sarif_rows(parsed: DataFrame, run_ts, use_rule_level: bool = False,
         F.lit(None).cast("string").alias("installed_version"),
         F.lit(None).cast("string").alias("fixed_version"),
         _ts(run_ts).alias("detected_at"),
+        *carried,
     )
 
 
 def grype_rows(parsed: DataFrame, run_ts, use_cwes: bool = False,
-               normalize: bool = False) -> DataFrame:
-    """Findings of already parsed dependency-match reports (see :func:`grype_findings`)."""
-    m = parsed.select("path", F.posexplode(F.col("doc.matches")).alias("finding_seq", "m"))
+               normalize: bool = False, keep_reports: bool = False) -> DataFrame:
+    """Findings of already parsed dependency-match reports (see :func:`grype_findings`).
+
+    ``keep_reports`` works as in :func:`sarif_rows`.
+    """
+    extra = [F.col("doc").isNotNull().alias(READABLE)] if keep_reports else []
+    m = parsed.select("path", *extra,
+                      _explode(keep_reports)(F.col("doc.matches")).alias("finding_seq", "m"))
     vuln, art = F.col("m.vulnerability"), F.col("m.artifact")
     cwe = F.get(vuln["cweIds"], 0)
     if use_cwes:
@@ -124,6 +146,7 @@ def grype_rows(parsed: DataFrame, run_ts, use_cwes: bool = False,
         F.coalesce(art["version"], F.lit("")).alias("installed_version"),
         F.get(vuln["fix"]["versions"], 0).alias("fixed_version"),
         _ts(run_ts).alias("detected_at"),
+        *([READABLE] if keep_reports else []),
     )
 
 
@@ -240,6 +263,17 @@ def grype_ledger(parsed: DataFrame) -> DataFrame:
     return _ledger(parsed, "grype", F.col("doc").isNotNull(), n, F.lit(_NOT_ONE_OBJECT))
 
 
+def ledger_from_report_rows(rows: DataFrame, step: str) -> DataFrame:
+    """Ledger rows of one report kind from rows made with ``keep_reports=True``.
+
+    ``n_rows`` counts the report's findings; readability comes from the same
+    parse, so the reports are not parsed again.
+    """
+    per_file = rows.groupBy("path").agg(
+        F.max(READABLE).alias("ok"), F.count("finding_seq").alias("n"))
+    return _ledger(per_file, step, F.col("ok"), F.col("n"), F.lit(_NOT_ONE_OBJECT))
+
+
 def syft_ledger(salvaged: DataFrame) -> DataFrame:
     """Ledger rows for salvaged bill-of-materials outputs; n_rows = artifacts.
 

@@ -17,17 +17,18 @@ from scanlake.operators import findings_reports as fr
 from scanlake.operators.ledger import run_summary
 from scanlake.operators.ordering import with_position
 from scanlake.operators.parse import (
-    grype_ledger,
+    READABLE,
     grype_rows,
+    ledger_from_report_rows,
     json_salvage,
     packages_from_salvaged,
     parsed_grype,
     parsed_sarif,
-    sarif_ledger,
     sarif_rows,
     syft_ledger,
 )
 from scanlake.schemas import DATASET_FIELDS, FINDING_IDENTITY, STEP_FIELDS
+from scanlake.session import work_root
 from scanlake.sources.dataset import iso_text, write_envelope
 
 
@@ -57,8 +58,16 @@ def scan_dataset_build(sarif_reports: DataFrame, grype_reports: DataFrame, syft_
     ``deduplicate=True`` keeps one row per distinct finding (all dataset
     fields but the detection time), the one from the first report path.
     """
+    spark = sarif_reports.sparkSession
+    work_root(spark)
+    # One parse of every report feeds both the findings and the ingest ledger:
+    # the rows keep one marker row per report without findings, and are
+    # checkpointed so neither use parses again.
     ps, pg = parsed_sarif(sarif_reports), parsed_grype(grype_reports)
-    findings = sarif_rows(ps, run_ts).unionByName(grype_rows(pg, run_ts))
+    staged = (sarif_rows(ps, run_ts, keep_reports=True).withColumn("_step", F.lit("codeql"))
+              .unionByName(grype_rows(pg, run_ts, keep_reports=True).withColumn("_step", F.lit("grype")))
+              ).checkpoint(eager=True)
+    findings = staged.where(F.col("finding_seq").isNotNull()).drop(READABLE, "_step")
     if deduplicate:
         keys = list(FINDING_IDENTITY)
         first = F.min(F.struct("path", "finding_seq", "detected_at")).alias("_first")
@@ -70,17 +79,18 @@ def scan_dataset_build(sarif_reports: DataFrame, grype_reports: DataFrame, syft_
     numbered = with_position(findings, order)
     findings_dir = os.path.join(out_dir, "findings")
     numbered.write.mode("errorifexists").parquet(findings_dir)
-    written = findings.sparkSession.read.parquet(findings_dir)
+    written = spark.read.parquet(findings_dir)
 
-    ingest = (sarif_ledger(ps).unionByName(grype_ledger(pg))
+    ingest = (ledger_from_report_rows(staged.where(F.col("_step") == "codeql"), "codeql")
+              .unionByName(ledger_from_report_rows(staged.where(F.col("_step") == "grype"), "grype"))
               .unionByName(syft_ledger(json_salvage(syft_outputs))))
     steps = step_ledger.select(*STEP_FIELDS).unionByName(ingest.select(*STEP_FIELDS))
     steps_dir = os.path.join(out_dir, "steps")
     steps.write.mode("errorifexists").parquet(steps_dir)
-    steps_written = findings.sparkSession.read.parquet(steps_dir)
+    steps_written = spark.read.parquet(steps_dir)
 
     total = written.count()
-    finished = findings.sparkSession.sql("SELECT current_timestamp() AS t").first()["t"]
+    finished = spark.sql("SELECT current_timestamp() AS t").first()["t"]
     summary = _summary_row(steps_written, total, run_ts, finished)
     summary.write.mode("errorifexists").parquet(os.path.join(out_dir, "summary"))
 

@@ -86,6 +86,13 @@ def test_scan_dataset_build_writes_all_tables(spark, tmp_dir):
     steps = spark.read.parquet(os.path.join(out, "steps"))
     files = sum(read_table(spark, tables, t).count() for t in ("sarif_reports", "grype_reports", "syft_outputs"))
     assert steps.count() == read_table(spark, tables, "step_ledger").count() + files
+    # the ingest rows written by the one-parse build equal the ingest ledger's
+    cols = ["repo_name", "step_name", "status", "output_path"]
+    ingest = parse.ingest_ledger(read_table(spark, tables, "sarif_reports"),
+                                 read_table(spark, tables, "grype_reports"),
+                                 read_table(spark, tables, "syft_outputs")).select(*cols)
+    written_ingest = steps.join(ingest.select("repo_name").distinct(), "repo_name", "left_semi").select(*cols)
+    assert set(map(tuple, ingest.collect())) <= set(map(tuple, written_ingest.collect()))
     summary = spark.read.parquet(os.path.join(out, "summary")).collect()
     assert len(summary) == 1 and summary[0].total_vulnerabilities == found.count()
     doc = json.loads(read_envelope_text(os.path.join(out, "envelope")))

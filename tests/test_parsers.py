@@ -175,3 +175,16 @@ def test_corrected_findings_match_python(spark, size):
                            *(r for p, b in _bodies(size, "grype_reports") for r in bf.corrected_grype_rows(p, b))])
     assert len(got) == len(want)
     assert got == want
+
+
+@pytest.mark.parametrize("size", SIZES)
+def test_ledger_from_kept_report_rows_equals_ingest_ledger(spark, size):
+    tables = os.path.join(data_root(), size)
+    ps = parse.parsed_sarif(read_table(spark, tables, "sarif_reports"))
+    pg = parse.parsed_grype(read_table(spark, tables, "grype_reports"))
+    one_pass = parse.ledger_from_report_rows(parse.sarif_rows(ps, RUN_TS, keep_reports=True), "codeql").unionByName(
+        parse.ledger_from_report_rows(parse.grype_rows(pg, RUN_TS, keep_reports=True), "grype"))
+    direct = parse.sarif_ledger(ps).unionByName(parse.grype_ledger(pg))
+    assert _spark(one_pass, one_pass.columns) == _spark(direct, one_pass.columns)
+    kept = parse.sarif_rows(ps, RUN_TS, keep_reports=True).where("finding_seq IS NOT NULL").drop(parse.READABLE)
+    assert _spark(kept, FINDING_COLS) == _spark(parse.sarif_rows(ps, RUN_TS), FINDING_COLS)
