@@ -32,12 +32,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     labels = nodes.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
     for _ in range(max_rounds):
         key_labels = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("label"))
-        offered = edges.join(key_labels, "key").select("node", "label")
-        updated = (labels.unionByName(offered).groupBy("node")
-                   .agg(F.min("label").alias("label"))).checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = updated
+        no_old = F.lit(None).cast(labels.schema["label"].dataType)
+        offered = edges.join(key_labels, "key").select("node", "label", no_old.alias("old"))
+        current = labels.select("node", "label", F.col("label").alias("old"))
+        # one grouped pass gives each node its new label and whether it dropped
+        updated = (current.unionByName(offered).groupBy("node")
+                   .agg(F.min("label").alias("label"), F.max("old").alias("old"))).checkpoint()
+        changed = updated.where(F.col("label") < F.col("old")).limit(1).count()
+        labels = updated.select("node", "label")
         if changed == 0:
             return labels
     raise RuntimeError(f"labels still changing after {max_rounds} rounds")
