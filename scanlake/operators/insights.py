@@ -45,3 +45,26 @@ def ecosystem_exposure(scan: DataFrame) -> DataFrame:
         F.countDistinct("package_name", "installed_version").alias("packages"),
         F.countDistinct("repository").alias("repositories"),
         F.countDistinct("vulnerability_id").alias("advisories"))
+
+
+def rescan_cadence(*report_tables: DataFrame) -> DataFrame:
+    """Per repository and report kind: reports landed, first and last landing, mean days between.
+
+    Only ``path`` and ``landed_at`` are read, so report bodies stay on disk.
+    The mean gap is (last - first) / (reports - 1), an aggregation rather
+    than an ordered window, so a repository with very many reports is still
+    pre-aggregated map-side; null for a single report.
+    """
+    from scanlake.functions.names import report_kind, report_repository
+
+    meta = None
+    for t in report_tables:
+        part = t.select(report_repository("path").alias("repository"), report_kind("path").alias("kind"),
+                        "landed_at")
+        meta = part if meta is None else meta.unionByName(part)
+    agg = meta.groupBy("repository", "kind").agg(
+        F.count(F.lit(1)).alias("reports"), F.min("landed_at").alias("first_landed"),
+        F.max("landed_at").alias("last_landed"))
+    span_days = (F.unix_micros("last_landed") - F.unix_micros("first_landed")) / 86_400_000_000
+    return agg.withColumn(
+        "mean_days_between", F.when(F.col("reports") > 1, span_days / (F.col("reports") - 1)))

@@ -305,6 +305,11 @@ def eligible_steps(spark, d):
     return ledger.eligible_steps(_t(spark, d, "scan_runs"), _t(spark, d, "step_ledger"))
 
 
+def rescan_cadence(spark, d):
+    return insights.rescan_cadence(_t(spark, d, "sarif_reports"), _t(spark, d, "grype_reports"),
+                                   _t(spark, d, "syft_outputs"))
+
+
 def step_durations(spark, d):
     return insights.step_durations(_t(spark, d, "step_ledger"))
 
