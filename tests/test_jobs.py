@@ -191,3 +191,27 @@ def test_rule_catalog_matches_python(spark, size):
                     cwes[rid].add(c)
     want = {k: (len(v), sorted(levels[k]), sorted(cwes[k])) for k, v in reports.items()}
     assert got == want
+
+
+def test_report_bundles_hold_their_component_reports(spark):
+    import json
+
+    from scanlake.operators.ledger import run_summary
+    from scanlake.plans import jobs
+
+    t = _tables("sf0.01")
+    exports = read_table(spark, t, "finding_exports")
+    bundle = jobs.dashboard_metrics(exports, read_table(spark, t, "step_ledger"), read_table(spark, t, "scan_runs"))
+    sections = defaultdict(list)
+    for r in bundle.collect():
+        sections[r.section].append(json.loads(r.row))
+    assert len(sections["severity_counts"]) == fr.severity_counts(exports).count()
+    assert sections["headline_metrics"][0]["total"] == exports.count()
+    assert len(sections["recent_findings"]) == 10
+    assert len(sections["run_summary"]) == run_summary(read_table(spark, t, "scan_runs"),
+                                                       read_table(spark, t, "step_ledger")).count()
+    notebook = jobs.notebook_reports(exports)
+    names = {r.section for r in notebook.select("section").distinct().collect()}
+    assert names == {"severity_tool_crosstab", "dependency_repo_ranking", "top_repo_severity_crosstab",
+                     "priority_risk_by_repo", "critical_detail"}
+    assert notebook.where(F.col("section") == "critical_detail").count() == fr.critical_detail(exports).count()
