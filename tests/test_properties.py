@@ -64,3 +64,46 @@ def test_corrupt_report_changes_no_other_rows(spark):
     assert {r.path for r in ledger.where(F.col("status") == "failed").collect()} >= {
         "data/results/run-9/codeql/broken-a.sarif", "data/results/run-9/codeql/broken-b.sarif",
         "data/results/run-9/codeql/broken-c.sarif"}
+
+
+def test_reports_on_empty_input(spark):
+    empty = read_table(spark, _tables(), "finding_exports").limit(0)
+    assert [tuple(r) for r in fr.headline_metrics(empty).collect()] == [(0, 0, 0, 0)]
+    assert [tuple(r) for r in fr.summary_report(empty).collect()] == [("total", None, 0, 1)]
+    for name in ("severity_counts", "tool_counts", "repo_counts", "type_counts", "repo_severity_matrix",
+                 "severity_tool_crosstab", "dependency_repo_ranking", "top_repo_severity_crosstab",
+                 "in_top_repos", "priority_risk_by_repo", "canonical_order", "top_repositories",
+                 "top_packages", "recent_findings", "critical_detail", "distinct_findings", "cwe_counts",
+                 "daily_severity_trend", "fix_availability", "vulnerability_spread", "rule_counts",
+                 "approx_repos_per_vulnerability", "approx_findings_quantiles"):
+        assert getattr(fr, name)(empty).count() == 0, name
+
+
+def test_version_ranges_match_python_on_generated_cases(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from scanlake.functions.versions import parse_constraint, parse_version, range_status
+    from tests import brute_force as bf
+
+    part = st.integers(min_value=0, max_value=30).map(str)
+    version = st.one_of(
+        st.lists(part, min_size=1, max_size=4).map(".".join),
+        st.lists(part, min_size=1, max_size=3).map(lambda p: "v" + ".".join(p)),
+        st.sampled_from(["", "3f2a9c1", "1.x", "1..2", "v"]))
+    op = st.sampled_from(["<", "<=", ">", ">=", "=", "= "])
+    comparator = st.tuples(op, version).map(lambda t: t[0] + t[1])
+    constraint = st.tuples(st.lists(comparator, min_size=1, max_size=3).map(",".join),
+                           st.sampled_from(["", " (python)", " (unknown)"])).map("".join)
+    cases = []
+
+    @settings(max_examples=300, deadline=None)
+    @given(version, constraint)
+    def collect(v, c):
+        cases.append((v, c))
+
+    collect()
+    df = spark.createDataFrame(cases, "installed string, constraint string")
+    got = [r.s for r in df.select(range_status(parse_version("installed"),
+                                               parse_constraint("constraint")).alias("s")).collect()]
+    assert got == [bf.range_status(v, c) for v, c in cases]
