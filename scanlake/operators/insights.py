@@ -68,3 +68,45 @@ def rescan_cadence(*report_tables: DataFrame) -> DataFrame:
     span_days = (F.unix_micros("last_landed") - F.unix_micros("first_landed")) / 86_400_000_000
     return agg.withColumn(
         "mean_days_between", F.when(F.col("reports") > 1, span_days / (F.col("reports") - 1)))
+
+
+EXPORT_IDENTITY = ("source_tool", "vulnerability_id", "location", "package_name", "installed_version")
+
+
+def export_changes(findings: DataFrame) -> DataFrame:
+    """Findings that appeared ('new') or disappeared ('resolved') between each repository's two
+    latest export files.
+
+    A repository's files are ordered by the latest detection time of its rows
+    in each file, ties by file name. A finding is identified within the
+    repository by lower-cased source tool, vulnerability id, location,
+    package and installed version; each identity appears once. Repositories
+    with fewer than two files are absent. The two files are picked with
+    grouped maxima, not a window, so a repository with very many files is
+    pre-aggregated map-side.
+    """
+    from scanlake.operators.findings_reports import detected_instant
+
+    rows = findings.where(F.col("repository").isNotNull()).select(
+        "repository", "dataset_file", detected_instant("detected_at").alias("ts"),
+        F.lower("source_tool").alias("source_tool"), *EXPORT_IDENTITY[1:])
+    files = rows.groupBy("repository", "dataset_file").agg(
+        F.max("ts").alias("t")).select("repository", F.struct("t", "dataset_file").alias("k"))
+    last = files.groupBy("repository").agg(F.max("k").alias("last"))
+    pairs = (files.join(last, "repository").where(F.col("k") < F.col("last"))
+             .groupBy("repository").agg(F.max("k").alias("prev"), F.first("last").alias("last")))
+    sides = pairs.select("repository", F.col("last.dataset_file").alias("dataset_file"),
+                         F.lit(True).alias("is_last"), F.col("last.dataset_file").alias("latest_file"),
+                         F.col("prev.dataset_file").alias("previous_file")).unionByName(
+        pairs.select("repository", F.col("prev.dataset_file").alias("dataset_file"),
+                     F.lit(False).alias("is_last"), F.col("last.dataset_file").alias("latest_file"),
+                     F.col("prev.dataset_file").alias("previous_file")))
+    keyed = rows.join(sides, ["repository", "dataset_file"])
+    keys = ["repository", *EXPORT_IDENTITY]
+    flags = keyed.groupBy(*keys).agg(
+        F.max("is_last").alias("in_last"), F.min("is_last").alias("only_last"),
+        F.first("latest_file").alias("latest_file"), F.first("previous_file").alias("previous_file"))
+    # in_last and not in previous -> every row came from the latest file
+    return flags.where(F.col("in_last") == F.col("only_last")).select(
+        *keys, F.when(F.col("in_last"), F.lit("new")).otherwise(F.lit("resolved")).alias("change"),
+        "latest_file", "previous_file")

@@ -305,6 +305,10 @@ def eligible_steps(spark, d):
     return ledger.eligible_steps(_t(spark, d, "scan_runs"), _t(spark, d, "step_ledger"))
 
 
+def export_changes(spark, d):
+    return insights.export_changes(_exports(spark, d))
+
+
 def rescan_cadence(spark, d):
     return insights.rescan_cadence(_t(spark, d, "sarif_reports"), _t(spark, d, "grype_reports"),
                                    _t(spark, d, "syft_outputs"))

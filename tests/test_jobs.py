@@ -215,3 +215,32 @@ def test_report_bundles_hold_their_component_reports(spark):
     assert names == {"severity_tool_crosstab", "dependency_repo_ranking", "top_repo_severity_crosstab",
                      "priority_risk_by_repo", "critical_detail"}
     assert notebook.where(F.col("section") == "critical_detail").count() == fr.critical_detail(exports).count()
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_export_changes_match_pandas(spark, size):
+    from scanlake.operators import insights
+
+    got = _rows(insights.export_changes(read_table(spark, _tables(size), "finding_exports")))
+    df = pd.read_parquet(os.path.join(_tables(size), "finding_exports.parquet"))
+    df = df[df["repository"].notna()].copy()
+    df["ts"] = pd.to_datetime(df["detected_at"], utc=True, errors="coerce", format="ISO8601")
+    df["source_tool"] = df["source_tool"].str.lower()
+    ident = ["source_tool", "vulnerability_id", "location", "package_name", "installed_version"]
+    want = []
+    for repo, g in df.groupby("repository"):
+        files = g.groupby("dataset_file")["ts"].max().reset_index()
+        files["tk"] = files["ts"].map(lambda t: (0, None) if pd.isna(t) else (1, t))
+        order = sorted(zip(files["tk"], files["dataset_file"]))
+        if len(order) < 2:
+            continue
+        last, prev = order[-1][1], order[-2][1]
+
+        def idents(f):
+            sub = g[g["dataset_file"] == f][ident]
+            return {tuple(None if pd.isna(x) else x for x in row) for row in sub.itertuples(index=False)}
+
+        a, b = idents(last), idents(prev)
+        want += [(repo, *i, "new", last, prev) for i in a - b]
+        want += [(repo, *i, "resolved", last, prev) for i in b - a]
+    assert got == normalize_rows(want)
