@@ -39,7 +39,9 @@ def _summary_row(steps: DataFrame, total: int, started_at, finished_at) -> DataF
     return flags.agg(
         F.count(F.when(F.col("s") & ~F.col("f"), 1)).alias("repos_processed"),
         F.count(F.when(F.col("f"), 1)).alias("repos_failed"),
-    ).select("repos_processed", "repos_failed", F.lit(total).cast("bigint").alias("total_vulnerabilities"),
+        F.count(F.when(~F.col("s") & ~F.col("f"), 1)).alias("repos_neither"),
+    ).select("repos_processed", "repos_failed", "repos_neither",
+             F.lit(total).cast("bigint").alias("total_vulnerabilities"),
              F.lit(started_at).cast("timestamp").alias("started_at"),
              F.lit(finished_at).cast("timestamp").alias("finished_at"))
 
@@ -102,7 +104,7 @@ def scan_dataset_build(sarif_reports: DataFrame, grype_reports: DataFrame, syft_
 
 
 def _summary_json_row(summary: DataFrame) -> DataFrame:
-    return summary.select("repos_processed", "repos_failed", "total_vulnerabilities",
+    return summary.select("repos_processed", "repos_failed", "repos_neither", "total_vulnerabilities",
                           iso_text(F.col("started_at")).alias("started_at"),
                           iso_text(F.col("finished_at")).alias("finished_at"))
 
@@ -134,8 +136,8 @@ def dataset_export(finding_exports: DataFrame, step_ledger: DataFrame, scan_runs
     total = written.count()
     summary = run_summary(scan_runs.where(F.col("run_id") == F.lit(run_id)),
                           step_ledger.where(F.col("run_id") == F.lit(run_id))).select(
-        "repos_processed", "repos_failed", F.lit(total).cast("bigint").alias("total_vulnerabilities"),
-        "started_at", "finished_at")
+        "repos_processed", "repos_failed", "repos_neither",
+        F.lit(total).cast("bigint").alias("total_vulnerabilities"), "started_at", "finished_at")
     summary.write.mode("errorifexists").parquet(os.path.join(out_dir, "summary"))
     step_rows = with_position(steps_written, [F.asc(c) for c in STEP_FIELDS])
     write_envelope(written, step_rows, _summary_json_row(summary), os.path.join(out_dir, "envelope"))
