@@ -56,17 +56,18 @@ def _explode(keep_reports: bool):
 
 
 def sarif_rows(parsed: DataFrame, run_ts, use_rule_level: bool = False,
-               normalize: bool = False, keep_reports: bool = False) -> DataFrame:
+               normalize: bool = False, keep_reports: bool = False, carry: tuple = ()) -> DataFrame:
     """Findings of already parsed SARIF reports (see :func:`sarif_findings`).
 
     With ``keep_reports`` every report also yields a row without a finding
     (``finding_seq`` null) when it has no results or is unreadable, and a
     ``report_readable`` column tells the two apart; one pass then feeds both
-    the findings and the per-file ledger.
+    the findings and the per-file ledger. ``carry`` names further columns of
+    ``parsed`` (such as ``landed_at``) to keep on every row.
     """
     # An unreadable report has a null document, whose runs explode to nothing.
     explode = _explode(keep_reports)
-    extra = [F.col("doc").isNotNull().alias(READABLE)] if keep_reports else []
+    extra = ([F.col("doc").isNotNull().alias(READABLE)] if keep_reports else []) + list(carry)
     runs = parsed.select("path", *extra, explode(F.col("doc.runs")).alias("run_idx", "run"))
     rules = F.transform(
         F.filter(F.col("run.tool.driver.rules"), lambda r: r["id"].isNotNull()),
@@ -76,7 +77,7 @@ def sarif_rows(parsed: DataFrame, run_ts, use_rule_level: bool = False,
             F.lit("cwe"), cwe_from_tags(r["properties"]["tags"]),
         ),
     )
-    carried = [READABLE] if keep_reports else []
+    carried = ([READABLE] if keep_reports else []) + list(carry)
     results = runs.select(
         "path", *carried, "run_idx", rules.alias("rules"),
         explode(F.col("run.results")).alias("res_idx", "r"))
@@ -116,12 +117,12 @@ def sarif_rows(parsed: DataFrame, run_ts, use_rule_level: bool = False,
 
 
 def grype_rows(parsed: DataFrame, run_ts, use_cwes: bool = False,
-               normalize: bool = False, keep_reports: bool = False) -> DataFrame:
+               normalize: bool = False, keep_reports: bool = False, carry: tuple = ()) -> DataFrame:
     """Findings of already parsed dependency-match reports (see :func:`grype_findings`).
 
-    ``keep_reports`` works as in :func:`sarif_rows`.
+    ``keep_reports`` and ``carry`` work as in :func:`sarif_rows`.
     """
-    extra = [F.col("doc").isNotNull().alias(READABLE)] if keep_reports else []
+    extra = ([F.col("doc").isNotNull().alias(READABLE)] if keep_reports else []) + list(carry)
     m = parsed.select("path", *extra,
                       _explode(keep_reports)(F.col("doc.matches")).alias("finding_seq", "m"))
     vuln, art = F.col("m.vulnerability"), F.col("m.artifact")
@@ -146,7 +147,7 @@ def grype_rows(parsed: DataFrame, run_ts, use_cwes: bool = False,
         F.coalesce(art["version"], F.lit("")).alias("installed_version"),
         F.get(vuln["fix"]["versions"], 0).alias("fixed_version"),
         _ts(run_ts).alias("detected_at"),
-        *([READABLE] if keep_reports else []),
+        *([READABLE] if keep_reports else []), *carry,
     )
 
 

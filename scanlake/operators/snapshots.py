@@ -6,6 +6,10 @@ aggregations over narrow (repository, landed_at, path) rows -- max of a
 struct -- rather than with a window partitioned by repository, so a
 repository with a large share of the reports is pre-aggregated map-side
 instead of landing in one task.
+
+Each report is parsed once: its rows (findings, or one marker row for a
+report without findings) carry readability and landing time, are
+checkpointed, and both the choice of reports and the findings come from them.
 """
 
 from __future__ import annotations
@@ -16,11 +20,27 @@ from pyspark.sql import functions as F
 from scanlake.functions.names import report_repository
 from scanlake.functions.severity import cwe_from_tags
 from scanlake.operators.parse import (
+    READABLE,
     grype_rows,
     parsed_grype,
     parsed_sarif,
     sarif_rows,
 )
+from scanlake.session import work_root
+
+
+def _report_rows(parsed: DataFrame, rows, run_ts) -> DataFrame:
+    """Every report's rows from one parse, with readability and landing time, checkpointed."""
+    work_root(parsed.sparkSession)
+    return rows(parsed, run_ts, keep_reports=True, carry=("landed_at",)).checkpoint(eager=True)
+
+
+def _found(report_rows: DataFrame) -> DataFrame:
+    return report_rows.where(F.col("finding_seq").isNotNull()).drop(READABLE, "landed_at")
+
+
+def _meta_from_rows(report_rows: DataFrame) -> DataFrame:
+    return report_rows.where(F.col(READABLE)).select("path", "repository", "landed_at").distinct()
 
 
 def _readable_meta(parsed: DataFrame) -> DataFrame:
@@ -28,16 +48,18 @@ def _readable_meta(parsed: DataFrame) -> DataFrame:
         "path", report_repository("path").alias("repository"), "landed_at")
 
 
-def latest_reports(parsed: DataFrame) -> DataFrame:
+def latest_reports(parsed: DataFrame, meta: DataFrame | None = None) -> DataFrame:
     """(repository, path) of each repository's latest readable report; ties by greatest path."""
-    latest = _readable_meta(parsed).groupBy("repository").agg(
+    meta = _readable_meta(parsed) if meta is None else meta
+    latest = meta.groupBy("repository").agg(
         F.max(F.struct("landed_at", "path")).alias("last"))
     return latest.select("repository", F.col("last.path").alias("path"))
 
 
-def last_two_reports(parsed: DataFrame) -> DataFrame:
+def last_two_reports(parsed: DataFrame, meta: DataFrame | None = None) -> DataFrame:
     """(repository, last_path, previous_path) for repositories with two or more readable reports."""
-    meta = _readable_meta(parsed).select("repository", F.struct("landed_at", "path").alias("k"))
+    meta = _readable_meta(parsed) if meta is None else meta
+    meta = meta.select("repository", F.struct("landed_at", "path").alias("k"))
     last = meta.groupBy("repository").agg(F.max("k").alias("last"))
     previous = (
         meta.join(last, "repository")
@@ -58,8 +80,9 @@ def current_findings(sarif_reports: DataFrame, grype_reports: DataFrame, run_ts)
     out = []
     for parsed, rows in ((parsed_sarif(sarif_reports), sarif_rows),
                          (parsed_grype(grype_reports), grype_rows)):
-        keep = latest_reports(parsed).select("path")
-        out.append(rows(parsed.join(keep, "path", "left_semi"), run_ts))
+        report_rows = _report_rows(parsed, rows, run_ts)
+        keep = latest_reports(None, _meta_from_rows(report_rows)).select("path")
+        out.append(_found(report_rows).join(keep, "path", "left_semi"))
     return out[0].unionByName(out[1])
 
 
@@ -75,10 +98,11 @@ def new_and_resolved_findings(sarif_reports: DataFrame, grype_reports: DataFrame
     parts = []
     for kind, parsed, rows in (("codeql", parsed_sarif(sarif_reports), sarif_rows),
                                ("grype", parsed_grype(grype_reports), grype_rows)):
-        pairs = last_two_reports(parsed)
+        report_rows = _report_rows(parsed, rows, run_ts)
+        pairs = last_two_reports(None, _meta_from_rows(report_rows))
         paths = pairs.select(F.col("last_path").alias("path"), F.lit("last").alias("side")).unionByName(
             pairs.select(F.col("previous_path").alias("path"), F.lit("prev").alias("side")))
-        found = rows(parsed.join(paths.select("path"), "path", "left_semi"), run_ts).join(paths, "path")
+        found = _found(report_rows).join(paths, "path")
         ident = found.select(
             "repository", F.lit(kind).alias("kind"), "vulnerability_id", "location",
             (F.col("package_name") if kind == "grype" else F.lit(None).cast("string")).alias("package_name"),
