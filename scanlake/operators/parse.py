@@ -188,6 +188,20 @@ def report_findings(sarif_reports: DataFrame, grype_reports: DataFrame, run_ts,
         grype_findings(grype_reports, run_ts, corrected, corrected))
 
 
+def single_repo_findings(sarif_reports: DataFrame, grype_reports: DataFrame, repo: str,
+                         run_ts) -> DataFrame:
+    """Findings of both report kinds for one repository (exact name), as a run limited to it.
+
+    The repository is read from each report's file name, so other
+    repositories' reports are dropped before any of them is parsed. An
+    unknown name gives no rows.
+    """
+    def mine(df: DataFrame) -> DataFrame:
+        return df.where(report_repository("path") == F.lit(repo))
+
+    return report_findings(mine(sarif_reports), mine(grype_reports), run_ts)
+
+
 # ---------------------------------------------------------------------------
 # Bills of materials
 

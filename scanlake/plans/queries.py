@@ -287,9 +287,8 @@ def busiest_report_repository(spark, d) -> str | None:
 def single_repo_build(spark, d):
     """Findings of both report kinds for one repository only (here the one with most reports)."""
     repo = busiest_report_repository(spark, d)
-    sarif = _t(spark, d, "sarif_reports")
-    grype = _t(spark, d, "grype_reports")
-    return parse.report_findings(sarif, grype, REPORT_TIME).where(F.col("repository") == F.lit(repo))
+    return parse.single_repo_findings(_t(spark, d, "sarif_reports"), _t(spark, d, "grype_reports"),
+                                      repo, REPORT_TIME)
 
 
 def scan_dataset_build(spark, d):

@@ -58,3 +58,17 @@ def test_dataset_build_deduplicates_on_request(spark, tmp_dir):
                                       deduplicate=True)
     ident = [c for c in kept.columns if c not in ("path", "finding_seq", "detected_at", "position")]
     assert deduped.count() == kept.select(*ident).distinct().count() < kept.count()
+
+
+def test_single_repo_findings_equal_the_filtered_build(spark):
+    from pyspark.sql import functions as F
+
+    tables = os.path.join(data_root(), "odd")
+    sarif, grype = read_table(spark, tables, "sarif_reports"), read_table(spark, tables, "grype_reports")
+    everything = parse.report_findings(sarif, grype, "2026-08-01T00:00:00Z")
+    repo = everything.groupBy("repository").count().orderBy(F.desc("count")).first()["repository"]
+    one = parse.single_repo_findings(sarif, grype, repo, "2026-08-01T00:00:00Z")
+    want = everything.where(F.col("repository") == repo)
+    assert one.count() == want.count() > 0
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, want.collect()))
+    assert parse.single_repo_findings(sarif, grype, "no-such-repository", "2026-08-01T00:00:00Z").count() == 0
