@@ -308,7 +308,8 @@ PYTHON_MARKERS = ("pyproject.toml", "setup.py", "requirements.txt", "Pipfile")
 MAVEN_MARKERS = ("pom.xml",)
 GRADLE_WRAPPER_MARKERS = ("gradlew", "gradlew.bat")
 GRADLE_MARKERS = ("build.gradle", "build.gradle.kts")
-QUERY_SUITE = "{language}-code-scanning.qls"
+# Name of the analysis query suite for a language: <language> + this suffix.
+QUERY_SUITE_SUFFIX = "-code-scanning.qls"
 
 
 def _root_flags(checkout_files: DataFrame) -> DataFrame:
@@ -327,21 +328,21 @@ def _root_flags(checkout_files: DataFrame) -> DataFrame:
         any_of(GRADLE_MARKERS).alias("gradle"))
 
 
-def _language(flags) -> Column:
+def _language() -> Column:
     return (F.when(F.col("java"), F.lit("java"))
             .when(F.col("python"), F.lit("python")))
 
 
 def repo_language(checkout_files: DataFrame) -> DataFrame:
     """Analysis language of each checkout from its root marker files, and its query suite."""
-    lang = _language(None)
-    suite = F.concat(lang, F.lit(QUERY_SUITE.replace("{language}", "")))
+    lang = _language()
+    suite = F.concat(lang, F.lit(QUERY_SUITE_SUFFIX))
     return _root_flags(checkout_files).select("repository", lang.alias("language"), suite.alias("suite"))
 
 
 def repo_build_system(checkout_files: DataFrame) -> DataFrame:
     """Build system of each Java checkout by marker priority: maven, gradle wrapper, gradle."""
-    lang = _language(None)
+    lang = _language()
     java_build = (F.when(F.col("maven"), F.lit("maven"))
                   .when(F.col("gradle_wrapper"), F.lit("gradle_wrapper"))
                   .when(F.col("gradle"), F.lit("gradle")))
