@@ -24,9 +24,7 @@ from scanlake.functions.severity import (
     normalize_cwe,
     sarif_severity,
 )
-from scanlake.schemas import GRYPE_REPORT, PARSED_FINDINGS, SARIF_REPORT, SBOM_DOCUMENT
-
-FINDING_COLUMNS = [f.name for f in PARSED_FINDINGS.fields]
+from scanlake.schemas import GRYPE_REPORT, SARIF_REPORT, SBOM_DOCUMENT
 
 # Static-analysis result index space per run: finding_seq = run * 2^32 + result.
 RUN_STRIDE = 1 << 32
@@ -245,9 +243,6 @@ def sbom_packages(outputs: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Ingest ledger
 
-INGEST_STEPS = {"sarif": "codeql", "grype": "grype", "syft": "syft"}
-
-
 def _ledger(df: DataFrame, step: str, readable: Column, n_rows: Column, error: Column) -> DataFrame:
     return df.select(
         "path",
@@ -309,7 +304,3 @@ def ingest_ledger(sarif_reports: DataFrame, grype_reports: DataFrame,
         .unionByName(grype_ledger(parsed_grype(grype_reports)))
         .unionByName(syft_ledger(json_salvage(syft_outputs)))
     )
-
-
-def empty_findings(spark) -> DataFrame:
-    return spark.createDataFrame([], PARSED_FINDINGS)
