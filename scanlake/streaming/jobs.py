@@ -4,8 +4,12 @@ Sinks are folders of Parquet files:
 
 * append sinks use Spark's file sink, whose commit log makes each batch
   appear exactly once;
-* ``foreachBatch`` sinks write each micro-batch to ``batch=<id>`` with
-  overwrite, so a batch replayed after a failure replaces its own output;
+* ``foreachBatch`` sinks write each attempt of a micro-batch to a new folder
+  ``batch=<id>/attempt=<unique>`` and never delete anything; a batch
+  replayed after a failure has the same input (its files are fixed in the
+  offset log), so readers keep one committed attempt per batch
+  (:func:`read_batches`) and a half-written attempt, which Spark leaves
+  uncommitted, is never read;
 * running aggregates use update mode and write the changed rows of each
   batch; the current value of a key is its row from the latest batch
   (:func:`latest_values`).
@@ -16,6 +20,7 @@ Checkpoint and sink folders must be on shared storage.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +37,7 @@ from scanlake.operators.parse import (
 from scanlake.schemas import FINDING_IDENTITY, REPORT_TABLE
 
 BATCH_COLUMN = "batch"
+ATTEMPT_COLUMN = "attempt"
 
 
 def source_location(path: str) -> tuple[str, str]:
@@ -64,12 +70,21 @@ def _run(writer, available_now: bool = True, timeout: float | None = None):
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(os.path.join(path, f"{BATCH_COLUMN}={batch_id}"))
+    attempt = f"a{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(
+        os.path.join(path, f"{BATCH_COLUMN}={batch_id}", f"{ATTEMPT_COLUMN}={attempt}"))
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Rows written by a ``foreachBatch`` sink: one committed attempt per batch, with ``batch``."""
+    log = spark.read.parquet(path)
+    first = log.groupBy(BATCH_COLUMN).agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
+    return log.join(first, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi").drop(ATTEMPT_COLUMN)
 
 
 def latest_values(path: str, spark: SparkSession, keys: list[str]) -> DataFrame:
     """Current rows of an update-mode changelog: each key's row from its latest batch."""
-    log = spark.read.parquet(path)
+    log = read_batches(spark, path)
     value_cols = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), F.col(BATCH_COLUMN)).alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in value_cols])
@@ -118,7 +133,7 @@ def incremental_report_ingest(spark: SparkSession, sarif_path: str, grype_path:
 
 def ingested_findings(spark: SparkSession, sink_dir: str) -> DataFrame:
     """The findings appended so far by :func:`incremental_report_ingest`."""
-    return spark.read.parquet(os.path.join(sink_dir, "findings")).drop(BATCH_COLUMN)
+    return read_batches(spark, os.path.join(sink_dir, "findings")).drop(BATCH_COLUMN)
 
 
 def streaming_severity_counts(spark: SparkSession, sarif_path: str, grype_path: str, sink_dir: str,

@@ -66,7 +66,7 @@ def test_incremental_ingest_restarts_without_loss_or_repeats(spark, tmp_dir):
                                   read_table(spark, _tables(), "grype_reports"), RUN_TS)
     assert 0 < first < got.count()
     assert _rows(got.select(*batch.columns)) == _rows(batch)
-    failed = spark.read.parquet(os.path.join(sink, "ledger"))
+    failed = stream.read_batches(spark, os.path.join(sink, "ledger"))
     want_failed = parse.ingest_ledger(read_table(spark, _tables(), "sarif_reports"),
                                       read_table(spark, _tables(), "grype_reports"),
                                       read_table(spark, _tables(), "syft_outputs")).where(
@@ -121,3 +121,16 @@ def test_export_stream_emits_each_finding_once(spark, tmp_dir):
     batch = read_table(spark, _tables(), "finding_exports").select(*FINDING_IDENTITY).distinct()
     assert got.count() == batch.count()
     assert _rows(got) == _rows(batch)
+
+
+def test_a_replayed_batch_is_read_once(spark, tmp_dir):
+    from scanlake.streaming.jobs import _write_batch
+
+    sink = os.path.join(tmp_dir, "sink")
+    # made-up rows standing for one micro-batch written twice, as after a crash before the commit
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long")
+    _write_batch(rows, sink, 0)
+    _write_batch(rows, sink, 0)
+    _write_batch(rows.limit(1), sink, 1)
+    got = sorted(tuple(r) for r in stream.read_batches(spark, sink).select("k", "n", "batch").collect())
+    assert got == [("a", 1, 0), ("a", 1, 1), ("b", 2, 0)]
