@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+
+import pytest
 import os
 
 from scanlake.operators import findings_reports as fr
@@ -72,3 +74,27 @@ def test_single_repo_findings_equal_the_filtered_build(spark):
     assert one.count() == want.count() > 0
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, want.collect()))
     assert parse.single_repo_findings(sarif, grype, "no-such-repository", "2026-08-01T00:00:00Z").count() == 0
+
+
+def test_manifest_json_reader(spark, tmp_dir):
+    from pyspark.errors import AnalysisException
+
+    from scanlake.operators.ledger import manifest_load
+    from scanlake.sources.manifest import read_manifest_json
+
+    # made-up manifest: a repeated entry, a trailing slash and a hidden name
+    doc = {"repositories": [{"url": "https://example.invalid/a.git", "path": "data/repos/a"},
+                            {"url": "https://example.invalid/a.git", "path": "data/repos/a"},
+                            {"url": "https://example.invalid/b.c.git", "path": "data/repos/b.c/"},
+                            {"url": None, "path": "data/repos/.github"}]}
+    good = os.path.join(tmp_dir, "repos.json")
+    with open(good, "w", encoding="utf-8") as fh:
+        json.dump(doc, fh, indent=2)
+    rows = manifest_load(read_manifest_json(spark, good)).collect()
+    assert sorted(r.repository for r in rows) == [".github", "a", "a", "b.c"]
+    empty = os.path.join(tmp_dir, "other.json")
+    with open(empty, "w", encoding="utf-8") as fh:
+        json.dump({"something": []}, fh)
+    assert read_manifest_json(spark, empty).count() == 0
+    with pytest.raises(AnalysisException):
+        read_manifest_json(spark, os.path.join(tmp_dir, "missing.json")).count()
