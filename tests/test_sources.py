@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import json
+import os
 
 import pytest
-import os
 
 from scanlake.operators import findings_reports as fr
 from scanlake.operators import parse
