@@ -52,15 +52,22 @@ def findings_upsert(rows: DataFrame) -> DataFrame:
     return findings_master(findings_state(rows))
 
 
-def merge_into_table(spark: SparkSession, table_dir: str, batch: DataFrame, version: int) -> str:
-    """Merge ``batch`` into the master state stored under ``table_dir``; returns the new version's path.
-
-    Each merge writes a new version folder (``v<version>``) and never rewrites
-    the one it reads, so a failed merge leaves the previous version intact.
+def merge_versioned(spark: SparkSession, table_dir: str, batch: DataFrame, version: int,
+                    to_state, merge) -> str:
+    """Merge ``batch`` into the state stored under ``table_dir``; returns the new version's path.
+
+    ``to_state`` turns rows into a state and ``merge`` merges rows into a
+    state. Each merge writes a new version folder (``v<version>``) and never
+    rewrites the one it reads, so a failed merge leaves the previous version
+    intact and readers of a version never see a half-written one.
     """
     prev = os.path.join(table_dir, f"v{version - 1}")
     out = os.path.join(table_dir, f"v{version}")
-    state = (merge_findings_state(spark.read.parquet(prev), batch) if version > 0
-             else findings_state(batch))
+    state = merge(spark.read.parquet(prev), batch) if version > 0 else to_state(batch)
     state.write.mode("errorifexists").parquet(out)
     return out
+
+
+def merge_into_table(spark: SparkSession, table_dir: str, batch: DataFrame, version: int) -> str:
+    """Merge exported findings into the master table under ``table_dir`` (see :func:`merge_versioned`)."""
+    return merge_versioned(spark, table_dir, batch, version, findings_state, merge_findings_state)

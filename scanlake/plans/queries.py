@@ -183,8 +183,9 @@ def dataset_load(spark, d):
 
 
 def findings_upsert(spark, d):
-    """One master row per finding identity from all exported findings."""
-    return upsert.findings_upsert(_exports(spark, d))
+    """Merge the exported findings into a keyed master table and return its rows."""
+    table = upsert.merge_into_table(spark, new_work_dir(spark, "findings-master"), _exports(spark, d), 0)
+    return upsert.findings_master(spark.read.parquet(table))
 
 
 def shared_vulnerability_clusters(spark, d):
@@ -385,8 +386,10 @@ def failure_breakdown(spark, d):
 
 
 def ledger_upsert(spark, d):
-    """One current row per (run, repository, step) from all arriving ledger rows."""
-    return ledger.ledger_upsert(_t(spark, d, "step_ledger"))
+    """Merge the arriving ledger rows into a keyed current table and return its rows."""
+    table = upsert.merge_versioned(spark, new_work_dir(spark, "ledger-current"), _t(spark, d, "step_ledger"), 0,
+                                   ledger.ledger_state, ledger.merge_ledger_state)
+    return ledger.ledger_view(spark.read.parquet(table))
 
 
 def repo_step_status(spark, d):

@@ -244,3 +244,13 @@ def test_export_changes_match_pandas(spark, size):
         want += [(repo, *i, "new", last, prev) for i in a - b]
         want += [(repo, *i, "resolved", last, prev) for i in b - a]
     assert got == normalize_rows(want)
+
+
+def test_ledger_merges_into_a_versioned_table(spark, tmp_dir):
+    rows = read_table(spark, _tables("odd"), "step_ledger")
+    parts = rows.randomSplit([1.0, 1.0], seed=3)
+    path = None
+    for v, part in enumerate(parts):
+        path = upsert.merge_versioned(spark, tmp_dir, part, v, ledger.ledger_state, ledger.merge_ledger_state)
+    assert _rows(ledger.ledger_view(spark.read.parquet(path))) == _rows(ledger.ledger_upsert(rows))
+    assert os.path.isdir(os.path.join(tmp_dir, "v0"))  # the earlier version stays readable
