@@ -203,7 +203,7 @@ def dashboard_metrics(spark, d):
     return jobs.dashboard_metrics(_exports(spark, d), _t(spark, d, "step_ledger"), _t(spark, d, "scan_runs"))
 
 
-def latest_run_id(spark, d) -> int | None:
+def _latest_run_id(spark, d) -> int | None:
     """The run that started last (ties by larger id); None without runs."""
     row = _t(spark, d, "scan_runs").select(F.max(F.struct("started_at", "run_id")).alias("m")).first()
     return None if row is None or row["m"] is None else row["m"]["run_id"]
@@ -211,7 +211,7 @@ def latest_run_id(spark, d) -> int | None:
 
 def dataset_export(spark, d):
     """Write the exported findings, the latest run's steps and its summary for hand-over."""
-    run_id = latest_run_id(spark, d)
+    run_id = _latest_run_id(spark, d)
     return jobs.dataset_export(_exports(spark, d), _t(spark, d, "step_ledger"), _t(spark, d, "scan_runs"),
                                run_id if run_id is not None else -1, new_work_dir(spark, "dataset-export"))
 
@@ -275,7 +275,7 @@ def ingest_ledger(spark, d):
                                _t(spark, d, "syft_outputs"))
 
 
-def busiest_report_repository(spark, d) -> str | None:
+def _busiest_report_repository(spark, d) -> str | None:
     """The repository with most report files of both kinds (ties by name)."""
     from scanlake.functions.names import report_repository
 
@@ -287,7 +287,7 @@ def busiest_report_repository(spark, d) -> str | None:
 
 def single_repo_build(spark, d):
     """Findings of both report kinds for one repository only (here the one with most reports)."""
-    repo = busiest_report_repository(spark, d)
+    repo = _busiest_report_repository(spark, d)
     return parse.single_repo_findings(_t(spark, d, "sarif_reports"), _t(spark, d, "grype_reports"),
                                       repo, REPORT_TIME)
 

@@ -98,3 +98,16 @@ def test_manifest_json_reader(spark, tmp_dir):
     assert read_manifest_json(spark, empty).count() == 0
     with pytest.raises(AnalysisException):
         read_manifest_json(spark, os.path.join(tmp_dir, "missing.json")).count()
+
+
+def test_command_line_runs_a_named_query(spark, tmp_dir, capsys):
+    from scanlake.__main__ import main, query_names
+
+    assert "severity_counts" in query_names() and "_busiest_report_repository" not in query_names()
+    out = os.path.join(tmp_dir, "out")
+    assert main(["severity_counts", os.path.join(data_root(), "sf0.001"), out, "--format", "json"]) == 0
+    written = spark.read.json(out)
+    assert written.count() == fr.severity_counts(
+        read_table(spark, os.path.join(data_root(), "sf0.001"), "finding_exports")).count()
+    assert main(["--list"]) == 0
+    assert "headline_metrics" in capsys.readouterr().out
