@@ -1,7 +1,8 @@
 """Run one named query over a tables folder and write its result.
 
-    spark-submit --conf spark.checkpoint.dir=<shared folder> -m scanlake \\
-        <query> <tables_dir> <out_dir> [--format parquet|json|csv]
+    spark-submit --conf spark.checkpoint.dir=<shared folder> --py-files scanlake.zip \\
+        scanlake/__main__.py <query> <tables_dir> <out_dir> [--format parquet|json|csv]
+    python -m scanlake <query> <tables_dir> <out_dir>      (local PySpark)
 
 ``<query>`` is any function of ``scanlake.plans.queries`` that takes
 ``(spark, tables_dir)``; ``--list`` prints them. The output folder must not
