@@ -73,3 +73,19 @@ def test_advisories_broadcast_only_under_the_bound(spark):
     assert hinted(adv.advisory_scan(packages, advisories))
     # above the bound no broadcast is forced; Spark's own size-based choice decides
     assert not hinted(adv.advisory_scan(packages, advisories, broadcast_rows=10))
+
+
+@pytest.mark.parametrize("report", ["distinct_findings", "vulnerability_spread", "repo_severity_matrix",
+                                    "cwe_counts", "fix_availability", "rule_counts"])
+def test_hot_keys_are_pre_aggregated_before_the_shuffle(spark, report):
+    exports = spark.read.parquet(os.path.join(_tables(), "finding_exports.parquet"))
+    assert re.search(r"functions=\[partial_", _plan(getattr(fr, report)(exports)))
+
+
+def test_merge_states_are_pre_aggregated(spark):
+    from scanlake.operators import upsert
+
+    exports = spark.read.parquet(os.path.join(_tables(), "finding_exports.parquet"))
+    assert re.search(r"functions=\[partial_", _plan(upsert.findings_state(exports)))
+    rows = spark.read.parquet(os.path.join(_tables(), "step_ledger.parquet"))
+    assert re.search(r"functions=\[partial_", _plan(ledger.ledger_state(rows)))
