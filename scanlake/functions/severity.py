@@ -96,7 +96,7 @@ def normalize_cwe(cwe: Column | str) -> Column:
 def cwe_from_tags(tags: Column) -> Column:
     """First tag starting with 'external/cwe/' or 'CWE-', with 'external/cwe/' replaced by 'CWE-'.
 
-    ``external/cwe/cwe-078`` becomes ``CWE-cwe-078``, as the scanner wrapper
+    ``external/cwe/cwe-078`` becomes ``CWE-cwe-078``, as the findings dataset
     writes it; null when no tag qualifies.
     """
     hit = F.get(

@@ -171,7 +171,7 @@ def grype_findings(reports: DataFrame, run_ts, use_cwes: bool = False,
                    normalize_cwe_ids: bool = False) -> DataFrame:
     """One finding per ``matches[]`` element of every readable dependency-match report.
 
-    Defaults follow the scanner wrapper: id and severity 'unknown' when
+    Defaults for missing fields: id and severity 'unknown' when
     absent (severity is only lower-cased), location 'unknown' for a missing or
     empty path, package texts '' when absent, first fix version and first
     ``cweIds`` entry or null. ``use_cwes`` falls back to ``cwes[].cwe``.

@@ -56,7 +56,7 @@ def scan_dataset_build(sarif_reports: DataFrame, grype_reports: DataFrame, syft_
     are recorded as failed), ``summary`` (one row) and ``envelope`` (the JSON
     hand-over document). Returns the findings table.
 
-    Duplicates are kept by default, as the scanner wrapper keeps them;
+    Duplicates are kept by default (two results can flatten to the same row);
     ``deduplicate=True`` keeps one row per distinct finding (all dataset
     fields but the detection time), the one from the first report path.
     """

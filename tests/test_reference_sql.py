@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns the same rows as that SQL, on two table sizes."""
+"""Each query with reference SQL returns the same rows as that SQL, on two sizes and the odd tables."""
 
 from __future__ import annotations
 
