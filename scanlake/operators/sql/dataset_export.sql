@@ -1,6 +1,6 @@
 WITH f AS (
   SELECT * REPLACE (coalesce(
-           strftime(TRY_CAST(detected_at AS TIMESTAMPTZ), '%Y-%m-%dT%H:%M:%S')
+           strftime(timezone('UTC', TRY_CAST(detected_at AS TIMESTAMPTZ)), '%Y-%m-%dT%H:%M:%S')
            || CASE WHEN microsecond(TRY_CAST(detected_at AS TIMESTAMPTZ)) % 1000000 = 0 THEN ''
                    ELSE '.' || lpad(CAST(microsecond(TRY_CAST(detected_at AS TIMESTAMPTZ)) % 1000000 AS VARCHAR), 6, '0') END
            || '+00:00', detected_at) AS detected_at)
