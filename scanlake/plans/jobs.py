@@ -170,7 +170,7 @@ def _bundle(parts: list[tuple[str, DataFrame]]) -> DataFrame:
         pos = F.col("position") if "position" in df.columns else F.lit(None).cast("bigint")
         cols = [c for c in df.columns if c != "position"]
         piece = df.select(F.lit(name).alias("section"), pos.alias("position"),
-                          F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("row"))
+                          F.to_json(F.struct(*cols), {"ignoreNullFields": "false", "timeZone": "UTC"}).alias("row"))
         out = piece if out is None else out.unionByName(piece)
     return out
 

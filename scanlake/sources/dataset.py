@@ -104,7 +104,7 @@ def iso_text(ts_col) -> F.Column:
 
 def _json_lines(rows: DataFrame, section: int, cols: list[str]) -> DataFrame:
     """JSON text of each row, comma-prefixed except the first (by ``position``)."""
-    js = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+    js = F.to_json(F.struct(*cols), {"ignoreNullFields": "false", "timeZone": "UTC"})
     return rows.select(F.lit(section).alias("section"), F.col("position").alias("pos"),
                        F.when(F.col("position") == 1, js).otherwise(F.concat(F.lit(","), js))
                        .alias("value"))
@@ -118,7 +118,7 @@ def write_envelope(findings: DataFrame, steps: DataFrame, summary: DataFrame, ou
     document order.
     """
     spark = findings.sparkSession
-    summary_json = summary.select(F.to_json(F.struct(*summary.columns), {"ignoreNullFields": "false"})
+    summary_json = summary.select(F.to_json(F.struct(*summary.columns), {"ignoreNullFields": "false", "timeZone": "UTC"})
                                   .alias("s"))
     fixed = spark.createDataFrame(
         [(0, 0, '{"vulnerabilities":['), (2, 0, '],"steps":[')], "section int, pos long, value string")
