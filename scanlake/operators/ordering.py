@@ -4,9 +4,10 @@
 index inside the partition, and checkpoints that (so the counting pass and
 the numbering pass see exactly the same partitions, and lineage is cut). It
 then counts each partition (one small row per partition reaches the driver)
-and adds the partition's offset to each row's index. ``top_k`` is for short results: Spark plans
-``orderBy(...).limit(k)`` as a top-k per partition, and only the k survivors
-are numbered.
+and adds the partition's offset to each row's index.
+
+``top_k`` is for short results: Spark plans ``orderBy(...).limit(k)`` as a
+top-k per partition, and only the k survivors are numbered.
 """
 
 from __future__ import annotations
