@@ -1,10 +1,11 @@
 """Clusters of repositories linked through shared vulnerable dependencies.
 
 Repositories and (vulnerability id, package) keys form a bipartite graph.
-Connected components are found by min-label propagation: each key takes the
-smallest label of its repositories, each repository the smallest label of its
-keys, until no label changes. Every step is a join plus a grouped minimum, so
-no pairs of repositories are ever listed, and a key shared by a very large
+Each node points at a smaller node of its component. A round lets every node see
+the smallest label reachable over its keys, hands that label to the node it points
+at as well, and follows pointers two steps at once, so the number of rounds grows
+with the logarithm of the longest chain. Every step is a join plus a grouped
+minimum: no pairs of repositories are ever listed, and a key shared by a very large
 number of repositories is an ordinary (partially aggregated) group. Labels are
 checkpointed each round to keep the lineage short.
 """
@@ -16,12 +17,8 @@ from pyspark.sql import functions as F
 
 from scanlake.session import work_root
 
-# Rounds after which propagation stops even if labels still change; the
-# loop raises rather than return a partial answer.
-MAX_ROUNDS = 200
 
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, label) where label is the smallest node of the node's component.
 
     ``nodes`` has a ``node`` column; ``edges`` links a ``node`` to a ``key``.
@@ -30,19 +27,21 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     work_root(nodes.sparkSession)  # makes sure a checkpoint folder is set
     edges = edges.select("node", "key").distinct().checkpoint()
     labels = nodes.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        key_labels = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("label"))
+    while True:
+        tops = labels.select(F.col("node").alias("label"), F.col("label").alias("top"))
+        pointed = labels.join(tops, "label")
+        key_lows = edges.join(pointed, "node").groupBy("key").agg(F.min("top").alias("low"))
+        lows = edges.join(key_lows, "key").groupBy("node").agg(F.min("low").alias("low"))
+        reached = pointed.join(lows, "node", "left").withColumn("low", F.least("top", "low"))
         no_old = F.lit(None).cast(labels.schema["label"].dataType)
-        offered = edges.join(key_labels, "key").select("node", "label", no_old.alias("old"))
-        current = labels.select("node", "label", F.col("label").alias("old"))
+        own = reached.select("node", F.col("low").alias("label"), F.col("label").alias("old"))
+        handed = reached.select(F.col("label").alias("node"), F.col("low").alias("label"), no_old.alias("old"))
         # one grouped pass gives each node its new label and whether it dropped
-        updated = (current.unionByName(offered).groupBy("node")
+        updated = (own.unionByName(handed).groupBy("node")
                    .agg(F.min("label").alias("label"), F.max("old").alias("old"))).checkpoint()
-        changed = updated.where(F.col("label") < F.col("old")).limit(1).count()
         labels = updated.select("node", "label")
-        if changed == 0:
+        if updated.where(F.col("label") < F.col("old")).isEmpty():
             return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
 
 
 def shared_vulnerability_clusters(findings: DataFrame) -> DataFrame:
