@@ -13,13 +13,14 @@ are then paired with each other.
 
 from __future__ import annotations
 
-from itertools import chain, count
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from scanlake.llm.bloom import keep_possible
 from scanlake.operators.graph import connected_components
@@ -44,7 +45,7 @@ def shingle_set(text: str | None) -> np.ndarray:
     words = (text or "").encode().lower().split()
     if not words:
         return np.empty(0, np.int64)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    hashes = np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)  # Spark gives all workers one hash seed
     size = min(SHINGLE_WORDS, len(words))
     count = len(words) - size + 1
     mixed = np.full(count, size, np.uint64)
@@ -57,48 +58,59 @@ def shingle_set(text: str | None) -> np.ndarray:
     return ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])]
 
 
+def _set_id(shingles: bytes) -> int | None:
+    return xxhash.xxh3_64_intdigest(shingles) - (1 << 63) if shingles else None
+
+
 def _profiles(docs: DataFrame) -> DataFrame:
-    """doc_id, n, set_id (hash of the set, null if empty) and the set's size in slices of the hash range."""
-    id_type = docs.schema["doc_id"].dataType.simpleString()
+    """One pass over the texts, with two kinds of rows.
+
+    One for each document: doc_id, n, set_id (hash of the set, null if empty) and the set's
+    size in slices of the hash range. One, with a null n, for each shingle that several
+    documents of a task share: shingle and times.
+    """
+    id_type = docs.schema["doc_id"].dataType
     edges = np.linspace(-(2.0**63), 2.0**63, SLICES + 1)[1:-1].astype(np.int64)
+    schema = pa.schema(
+        [("doc_id", to_arrow_type(id_type)), ("n", pa.int64()), ("set_id", pa.int64()), ("slices", pa.list_(pa.int32())), ("shingle", pa.int64()), ("times", pa.int64())]
+    )
+
+    def rows(**columns) -> pa.RecordBatch:
+        size = len(next(iter(columns.values())))
+        filled = [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type) for f in schema]
+        return pa.RecordBatch.from_arrays(filled, schema=schema)
+
+    def shared(sets: list[np.ndarray]) -> pa.RecordBatch:
+        ordered = np.sort(np.concatenate([np.empty(0, np.int64), *sets]))
+        first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)])
+        times = np.diff(first, append=len(ordered))
+        return rows(shingle=ordered[first[times > 1]], times=times[times > 1])
 
     def profile(batches):
+        held, size = [], 0
         for batch in batches:
-            sizes, ids, slices = [], [], []
-            for text in batch.column(1):
-                own = shingle_set(text.as_py())
-                sizes.append(len(own))
-                ids.append(xxhash.xxh3_64_intdigest(own.tobytes()) - (1 << 63) if len(own) else None)
-                slices.append(np.diff(np.searchsorted(own, edges), prepend=0, append=len(own)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(slices, pa.list_(pa.int32()))],
-                ["doc_id", "n", "set_id", "slices"],
-            )
+            sets = [shingle_set(text.as_py()) for text in batch.column(1)]
+            slices = [np.diff(np.searchsorted(s, edges), prepend=0, append=len(s)) for s in sets]
+            ids = [_set_id(s.tobytes()) for s in sets]
+            yield rows(doc_id=batch.column(0), n=list(map(len, sets)), set_id=ids, slices=slices)
+            held += sets
+            size += sum(map(len, sets))
+            if size > COUNTED_TOGETHER:
+                yield shared(held)
+                held, size = [], 0
+        yield shared(held)
 
-    return docs.select("doc_id", "text").mapInArrow(profile, f"doc_id {id_type}, n long, set_id long, slices array<int>")
+    return docs.select("doc_id", "text").mapInArrow(
+        profile, f"doc_id {id_type.simpleString()}, n long, set_id long, slices array<int>, shingle long, times long"
+    )
 
 
-def _frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent shingles, sorted, and how often they were seen.
+def _frequent_shingles(profiles: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles seen most often as shared, sorted, and how often.
 
-    Counts what several documents of a task share. The order of the shingles decides how
-    many candidates there are, never what is found.
+    They decide how many candidates there are, never what is found.
     """
-
-    def count_shared(batches):
-        held, size = [], 0
-        for text in chain((t for batch in batches for t in batch.column(0)), [None]):
-            if text is not None:
-                held.append(shingle_set(text.as_py()))
-                size += len(held[-1])
-            if held and (text is None or size > COUNTED_TOGETHER):
-                ordered = np.sort(np.concatenate(held))
-                first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[: len(ordered)])
-                times = np.diff(first, append=len(ordered))
-                yield pa.RecordBatch.from_arrays([pa.array(ordered[first[times > 1]]), pa.array(times[times > 1])], ["shingle", "times"])
-                held, size = [], 0
-
-    counted = docs.select("text").mapInArrow(count_shared, "shingle long, times long").groupBy("shingle").agg(F.sum("times").alias("times"))
+    counted = profiles.where("n is null").groupBy("shingle").agg(F.sum("times").alias("times"))
     top = counted.orderBy(F.desc("times"), "shingle").limit(FREQUENT_SHINGLES).toArrow()
     order = np.argsort(top["shingle"].to_numpy())
     return top["shingle"].to_numpy()[order], top["times"].to_numpy()[order]
@@ -121,7 +133,7 @@ def _prefixes(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataF
                     at = np.minimum(np.searchsorted(known, own), len(known) - 1)
                     count = np.where(known[at] == own, times[at], 0)
                 first = np.argsort(count, kind="stable")[: len(own) - -(-PERCENT * len(own) // 100) + 1]
-                set_id = xxhash.xxh3_64_intdigest(own.tobytes()) - (1 << 63)
+                set_id = _set_id(own.tobytes())
                 parts.append(np.stack([own[first], np.full(len(first), set_id), np.full(len(first), len(own)), np.arange(len(first))]))
             if parts:
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, np.concatenate(parts, axis=1))), ["shingle", "set_id", "n", "place"])
@@ -136,8 +148,7 @@ def _sets(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for begin in range(0, batch.num_rows, PACKED_TOGETHER):
                 packed = [shingle_set(text.as_py()).tobytes() for text in batch.column(0).slice(begin, PACKED_TOGETHER)]
-                ids = [xxhash.xxh3_64_intdigest(p) - (1 << 63) for p in packed]
-                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(packed, pa.binary())], ["set_id", "shingles"])
+                yield pa.RecordBatch.from_arrays([pa.array(map(_set_id, packed), pa.int64()), pa.array(packed, pa.binary())], ["set_id", "shingles"])
 
     packed = docs.select("text").mapInArrow(pack, "set_id long, shingles binary")
     return packed.groupBy("set_id").agg(F.first("shingles").alias("shingles"))
@@ -219,15 +230,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rows that repeat a doc_id keep a row each.
     """
     work_root(docs.sparkSession)  # makes sure a checkpoint folder is set
-    profiles = _profiles(docs).checkpoint()
+    seen = _profiles(docs).checkpoint()
+    profiles = seen.where("n is not null").select("doc_id", "n", "set_id", "slices")
     firsts = [F.min("doc_id").alias("first"), F.first("slices").alias("slices")]
     classes = profiles.where("set_id is not null").groupBy("set_id").agg(*firsts).checkpoint()
 
-    prefixes = _prefixes(docs, _frequent_shingles(docs))
+    prefixes = _prefixes(docs, _frequent_shingles(seen))
     ends = prefixes.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
     met = ends.where("low < high").select("shingle").checkpoint()
     possible = keep_possible(prefixes, "shingle", met, met.count())
-    rows = possible.join(met, "shingle", "left_semi").distinct().checkpoint()
+    rows = possible.join(met, "shingle").distinct().checkpoint()
 
     paired = classes.join(rows.select("set_id").distinct(), "set_id", "left_semi").select("set_id", "first").checkpoint()
     sets = _sets(keep_possible(docs.select("doc_id", "text"), "doc_id", paired.select("first"), paired.count())).checkpoint()
