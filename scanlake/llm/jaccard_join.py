@@ -18,7 +18,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -30,7 +30,7 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 FREQUENT_SHINGLES = 1 << 20
 COUNTED_TOGETHER = 4_000_000
-SLICES = 16
+SLICE_BITS = 9
 PACKED_TOGETHER = 256
 PAIRS_PER_ROW = 8
 
@@ -65,15 +65,11 @@ def _set_id(shingles: bytes) -> int | None:
 def _profiles(docs: DataFrame) -> DataFrame:
     """One pass over the texts, with two kinds of rows.
 
-    One for each document: doc_id, n, set_id (hash of the set, null if empty) and the set's
-    size in slices of the hash range. One, with a null n, for each shingle that several
-    documents of a task share: shingle and times.
+    One for each document: doc_id, n and set_id (hash of the set, null if empty). One, with
+    a null n, for each shingle that several documents of a task share: shingle and times.
     """
     id_type = docs.schema["doc_id"].dataType
-    edges = np.linspace(-(2.0**63), 2.0**63, SLICES + 1)[1:-1].astype(np.int64)
-    schema = pa.schema(
-        [("doc_id", to_arrow_type(id_type)), ("n", pa.int64()), ("set_id", pa.int64()), ("slices", pa.list_(pa.int32())), ("shingle", pa.int64()), ("times", pa.int64())]
-    )
+    schema = pa.schema([("doc_id", to_arrow_type(id_type)), *((name, pa.int64()) for name in ("n", "set_id", "shingle", "times"))])
 
     def rows(**columns) -> pa.RecordBatch:
         size = len(next(iter(columns.values())))
@@ -90,9 +86,8 @@ def _profiles(docs: DataFrame) -> DataFrame:
         held, size = [], 0
         for batch in batches:
             sets = [shingle_set(text.as_py()) for text in batch.column(1)]
-            slices = [np.diff(np.searchsorted(s, edges), prepend=0, append=len(s)) for s in sets]
             ids = [_set_id(s.tobytes()) for s in sets]
-            yield rows(doc_id=batch.column(0), n=list(map(len, sets)), set_id=ids, slices=slices)
+            yield rows(doc_id=batch.column(0), n=list(map(len, sets)), set_id=ids)
             held += sets
             size += sum(map(len, sets))
             if size > COUNTED_TOGETHER:
@@ -101,7 +96,7 @@ def _profiles(docs: DataFrame) -> DataFrame:
         yield shared(held)
 
     return docs.select("doc_id", "text").mapInArrow(
-        profile, f"doc_id {id_type.simpleString()}, n long, set_id long, slices array<int>, shingle long, times long"
+        profile, f"doc_id {id_type.simpleString()}, n long, set_id long, shingle long, times long"
     )
 
 
@@ -142,45 +137,52 @@ def _prefixes(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataF
 
 
 def _sets(docs: DataFrame) -> DataFrame:
-    """set_id and shingles (packed 64-bit hashes) of each distinct set."""
+    """set_id, shingles (packed 64-bit hashes) and outline (how many lie in each slice of the hash range)."""
 
     def pack(batches):
         for batch in batches:
             for begin in range(0, batch.num_rows, PACKED_TOGETHER):
-                packed = [shingle_set(text.as_py()).tobytes() for text in batch.column(0).slice(begin, PACKED_TOGETHER)]
-                yield pa.RecordBatch.from_arrays([pa.array(map(_set_id, packed), pa.int64()), pa.array(packed, pa.binary())], ["set_id", "shingles"])
+                sets = [shingle_set(text.as_py()) for text in batch.column(0).slice(begin, PACKED_TOGETHER)]
+                packed = [s.tobytes() for s in sets]
+                outlines = [np.bincount(s.view(np.uint64) >> np.uint64(64 - SLICE_BITS), minlength=1 << SLICE_BITS) for s in sets]
+                columns = [pa.array(map(_set_id, packed), pa.int64()), pa.array(packed, pa.binary())]
+                columns.append(pa.array([o.astype(np.uint32).tobytes() if o.max() > 255 else o.astype(np.uint8).tobytes() for o in outlines], pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, ["set_id", "shingles", "outline"])
 
-    packed = docs.select("text").mapInArrow(pack, "set_id long, shingles binary")
-    return packed.groupBy("set_id").agg(F.first("shingles").alias("shingles"))
+    return docs.select("text").mapInArrow(pack, "set_id long, shingles binary, outline binary")
 
 
-def _reaches(shared: Column) -> Column:
-    """Whether so many common shingles are enough for sets of the sizes n_a and n_b."""
-    return 100 * shared >= PERCENT * (F.col("n_a") + F.col("n_b") - shared)
+def _reaches(shared, n_a, n_b):
+    """Whether so many common shingles are enough for sets of these sizes."""
+    return 100 * shared >= PERCENT * (n_a + n_b - shared)
 
 
-def _similar(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the distinct pairs (a, b) of sets that are similar."""
-    for side in "ab":
-        own = classes.select(F.col("set_id").alias(side), F.col("slices").alias(f"slices_{side}"))
-        pairs = pairs.join(own, side)
-    # The suffix filter, for all slices at once: two sets share at most the smaller count of each.
-    common = F.aggregate(F.zip_with("slices_a", "slices_b", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
-    pairs = pairs.where(_reaches(common)).select("a", "b")
-    for side in "ab":
-        pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col("shingles").alias(f"shingles_{side}")), side)
+def _may_reach(a: bytes, b: bytes) -> bool:
+    """Suffix filter, for all parts of the order at once: each slice shares at most its smaller count."""
+    a, b = (np.frombuffer(x, np.uint8 if len(x) == 1 << SLICE_BITS else np.uint32).astype(np.int64) for x in (a, b))
+    return _reaches(np.minimum(a, b).sum(), a.sum(), b.sum())
 
-    def verify(batches):
-        for batch in batches:
-            chosen = []
-            for row, packed in enumerate(zip(batch.column(2), batch.column(3), strict=True)):
-                both = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in packed]))
-                shared = np.count_nonzero(both[1:] == both[:-1])
-                if 100 * shared >= PERCENT * (len(both) - shared):
-                    chosen.append(row)
-            yield batch.select(["a", "b"]).take(pa.array(chosen, pa.int64()))
 
-    return pairs.select("a", "b", "shingles_a", "shingles_b").mapInArrow(verify, "a long, b long")
+def _is_similar(a: bytes, b: bytes) -> bool:
+    a, b = np.frombuffer(a, np.int64), np.frombuffer(b, np.int64)
+    both = np.sort(np.concatenate([a, b]))
+    return _reaches(np.count_nonzero(both[1:] == both[:-1]), len(a), len(b))
+
+
+def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of the distinct pairs (a, b) of sets that are similar: first by outline, then whole."""
+    for column, test in (("outline", _may_reach), ("shingles", _is_similar)):
+        for side in "ab":
+            pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col(column).alias(f"of_{side}")), side)
+
+        def keep(batches, test=test):
+            for batch in batches:
+                sides = zip(batch.column(2), batch.column(3), strict=True)
+                chosen = [row for row, (a, b) in enumerate(sides) if test(a.as_buffer(), b.as_buffer())]
+                yield batch.select(["a", "b"]).take(pa.array(chosen, pa.int64()))
+
+        pairs = pairs.select("a", "b", "of_a", "of_b").mapInArrow(keep, "a long, b long")
+    return pairs
 
 
 def _side(rows: DataFrame, name: str) -> DataFrame:
@@ -193,8 +195,8 @@ def _star_pairs(rows: DataFrame, star: int) -> DataFrame:
     leader = F.min(F.struct(F.xxhash64("set_id", F.lit(star)), *rows.columns)).alias("leader")
     leaders = rows.groupBy("shingle").agg(leader).select("leader.*").select(rows.columns)
     met = _side(rows, "a").join(_side(leaders, "b"), "shingle").where("label_a <> label_b")
-    ordered = met.where(_reaches(F.least("n_a", "n_b"))).select("n_a", "n_b", F.least("a", "b").alias("low"), F.greatest("a", "b").alias("b"))
-    return ordered.select(F.col("low").alias("a"), "b", F.least("n_a", "n_b").alias("n_a"), F.greatest("n_a", "n_b").alias("n_b")).distinct()
+    met = met.where(_reaches(F.least("n_a", "n_b"), F.col("n_a"), F.col("n_b")))
+    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _apart(rows: DataFrame) -> DataFrame:
@@ -212,13 +214,13 @@ def _remaining_pairs(rows: DataFrame, apart: DataFrame) -> DataFrame:
     """
     outside = rows.join(apart.select("shingle", "main"), "shingle").where("label <> main")
     met = _side(outside, "a").join(_side(rows, "b"), "shingle").where("label_a <> label_b and (label_b = main_a or a < b)")
-    met = met.where(_reaches(F.least("n_a", "n_b")))
+    met = met.where(_reaches(F.least("n_a", "n_b"), F.col("n_a"), F.col("n_b")))
     flip = F.col("a") > F.col("b")
     pair = [F.when(flip, F.col(f"{c}{y}")).otherwise(F.col(f"{c}{x}")).alias(f"{c}{x}") for c in ("", "n_", "place_") for x, y in ("ab", "ba")]
     # All common prefix shingles of the pair are here; what else is common follows the last of them.
     rest = F.least(F.col("n_a") - F.max("place_a"), F.col("n_b") - F.max("place_b")) - 1
     counted = met.select(pair).groupBy("a", "b", "n_a", "n_b").agg((F.count("*") + rest).alias("most"))
-    return counted.where(_reaches(F.col("most"))).drop("most")
+    return counted.where(_reaches(F.col("most"), F.col("n_a"), F.col("n_b"))).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -231,9 +233,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     work_root(docs.sparkSession)  # makes sure a checkpoint folder is set
     seen = _profiles(docs).checkpoint()
-    profiles = seen.where("n is not null").select("doc_id", "n", "set_id", "slices")
-    firsts = [F.min("doc_id").alias("first"), F.first("slices").alias("slices")]
-    classes = profiles.where("set_id is not null").groupBy("set_id").agg(*firsts).checkpoint()
+    profiles = seen.where("n is not null").select("doc_id", "n", "set_id")
+    classes = profiles.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first")).checkpoint()
 
     prefixes = _prefixes(docs, _frequent_shingles(seen))
     ends = prefixes.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
@@ -252,7 +253,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         work = apart.agg(F.sum("pairs")).first()[0] or 0
         last = work <= PAIRS_PER_ROW * size
         left = labelled.join(apart.select("shingle"), "shingle", "left_semi")
-        found = _similar(_remaining_pairs(left, apart) if last else _star_pairs(left, star), classes, sets).checkpoint()
+        found = _similar(_remaining_pairs(left, apart) if last else _star_pairs(left, star), sets).checkpoint()
         if links is not None:
             found = links.unionByName(found)
         links = found
