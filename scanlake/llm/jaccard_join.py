@@ -32,7 +32,7 @@ FREQUENT_SHINGLES = 1 << 20
 COUNTED_TOGETHER = 4_000_000
 SLICE_BITS = 9
 PACKED_TOGETHER = 256
-PAIRS_PER_ROW = 8
+PAIRS_PER_ROW = 50
 
 _FACTORS = np.cumprod(np.full(SHINGLE_WORDS, 0x9E3779B97F4A7C15, np.uint64))
 
@@ -245,15 +245,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     paired = classes.join(rows.select("set_id").distinct(), "set_id", "left_semi").select("set_id", "first").checkpoint()
     sets = _sets(keep_possible(docs.select("doc_id", "text"), "doc_id", paired.select("first"), paired.count())).checkpoint()
 
-    links, size = None, rows.count()
+    links, size, stuck = None, rows.count(), False
     labelled = rows.withColumn("label", F.col("set_id"))
     nodes = paired.select(F.col("set_id").alias("node"))
     for star in count():
         apart = _apart(labelled).checkpoint()
         work = apart.agg(F.sum("pairs")).first()[0] or 0
-        last = work <= PAIRS_PER_ROW * size
+        last = work <= PAIRS_PER_ROW * size or stuck
         left = labelled.join(apart.select("shingle"), "shingle", "left_semi")
         found = _similar(_remaining_pairs(left, apart) if last else _star_pairs(left, star), sets).checkpoint()
+        stuck = found.isEmpty()
         if links is not None:
             found = links.unionByName(found)
         links = found
