@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from scanlake.functions.text import strip_ws
 
@@ -71,10 +71,10 @@ def with_parsed_object(df: DataFrame, text: str, schema: StructType, out: str) -
 
 def is_single_json_value(text: Column | str) -> Column:
     """True when ``text`` is exactly one valid JSON value (object, array, string, number...)."""
-    t = _col(text)
-    parsed = F.try_parse_json(F.concat(F.lit("["), t, F.lit(",0]")))
-    elements = F.try_variant_get(parsed, "$", "array<variant>")
-    return F.coalesce(F.size(elements) == 2, F.lit(False))
+    wrapped = F.concat(F.lit("["), _col(text), F.lit(f',"{_SENTINEL}"]'))
+    parsed = F.from_json(wrapped, ArrayType(StringType()), _JSON_OPTIONS)
+    single = F.transform(F.array(parsed), lambda p: (F.size(p) == 2) & (F.get(p, 1) == _SENTINEL))
+    return F.coalesce(F.get(single, 0), F.lit(False))
 
 
 def clean_tool_output(text: Column | str) -> Column:

@@ -23,11 +23,14 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_version(version: Column | str) -> Column:
-    """array<bigint> of the version's parts, or null when it is not evaluable."""
+    """The version's parts as array<struct<size, digits>>, or null when it is not evaluable.
+
+    Without leading zeros, numbers of any length compare by size, then as text.
+    """
     v = F.regexp_replace(_col(version), r"^v", "")
-    parts = F.transform(F.split(v, r"\."), lambda p: p.try_cast("bigint"))
-    valid = v.rlike(_VERSION) & F.forall(parts, lambda p: p.isNotNull())
-    return F.when(valid, parts)
+    digits = F.transform(F.split(v, r"\."), lambda p: F.regexp_replace(p, r"^0+(?=.)", ""))
+    parts = F.transform(digits, lambda p: F.struct(F.length(p).alias("size"), p.alias("digits")))
+    return F.when(v.rlike(_VERSION), parts)
 
 
 def parse_constraint(constraint: Column | str) -> Column:
@@ -49,7 +52,8 @@ def parse_constraint(constraint: Column | str) -> Column:
 
 
 def _pad(a: Column, b: Column) -> Column:
-    return F.concat(a, F.array_repeat(F.lit(0).cast("bigint"), F.greatest(F.size(b) - F.size(a), F.lit(0))))
+    zero = F.struct(F.lit(1).alias("size"), F.lit("0").alias("digits"))
+    return F.concat(a, F.array_repeat(zero, F.greatest(F.size(b) - F.size(a), F.lit(0))))
 
 
 def _holds(installed: Column, op: Column, bound: Column) -> Column:

@@ -38,13 +38,9 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     ).checkpoint(eager=True)
     counts = tagged.groupBy(_PID).count().collect()
     sizes = dict((r[_PID], r["count"]) for r in counts)
-    pids = sorted(sizes)
-    offsets = [0] + list(accumulate(sizes[p] for p in pids))[:-1]
-    if pids:
-        offset_map = F.create_map(*[F.lit(x) for p, o in zip(pids, offsets) for x in (p, o)])
-        offset = F.element_at(offset_map, F.col(_PID))
-    else:
-        offset = F.lit(0)
+    # Rows before each partition, looked up by its number; partitions may be empty.
+    offsets = [0, *accumulate(sizes.get(p, 0) for p in range(max(sizes, default=0)))]
+    offset = F.get(F.lit(offsets).cast("array<bigint>"), F.col(_PID))
     # monotonically_increasing_id puts the partition id in the upper 31 bits.
     index = F.col(_MID) - F.shiftleft(F.col(_PID).cast("bigint"), 33)
     return tagged.withColumn(name, (offset + index + 1).cast("bigint")).drop(_PID, _MID)
