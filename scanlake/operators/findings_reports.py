@@ -72,9 +72,9 @@ def by_severity(findings: DataFrame, severities, ignore_case: bool = True) -> Da
 
 # Column selections and display names of the dashboard's detail tables.
 RECENT_COLUMNS = {"repository": "Repositorio", "package_name": "Paquete", "severity": "Severidad",
-                  "description": "Descripción", "detected_at": "Detectado"}
-STEP_COLUMNS = {"repo_name": "Repositorio", "step_name": "Paso", "status": "Estado",
-                "error_message": "Error"}
+                  "description": "Descripción", "detected_at": "Detectado en"}
+STEP_COLUMNS = {"repo_name": "Nombre del Repo", "step_name": "Nombre del Paso", "status": "Estado",
+                "output_path": "Ruta de Salida", "error_message": "Mensaje de Error"}
 
 
 def display_columns(df: DataFrame, columns: dict) -> DataFrame:

@@ -111,3 +111,12 @@ def test_command_line_runs_a_named_query(spark, tmp_dir, capsys):
         read_table(spark, os.path.join(data_root(), "sf0.001"), "finding_exports")).count()
     assert main(["--list"]) == 0
     assert "headline_metrics" in capsys.readouterr().out
+
+
+def test_detail_tables_carry_the_dashboards_labels(spark):
+    steps = spark.createDataFrame([], "run_id long, " + ", ".join(f"{c} string" for c in fr.STEP_COLUMNS))
+    recent = spark.createDataFrame([], ", ".join(f"{c} string" for c in fr.RECENT_COLUMNS))
+    assert fr.display_columns(steps, fr.STEP_COLUMNS).columns == [
+        "Nombre del Repo", "Nombre del Paso", "Estado", "Ruta de Salida", "Mensaje de Error"]
+    assert fr.display_columns(recent, fr.RECENT_COLUMNS).columns == [
+        "Repositorio", "Paquete", "Severidad", "Descripción", "Detectado en"]
