@@ -30,6 +30,7 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 FREQUENT_SHINGLES = 1 << 20
 COUNTED_TOGETHER = 4_000_000
+OFTEN = 3
 SLICE_BITS = 9
 PACKED_TOGETHER = 256
 PAIRS_PER_ROW = 50
@@ -66,7 +67,7 @@ def _profiles(docs: DataFrame) -> DataFrame:
     """One pass over the texts, with two kinds of rows.
 
     One for each document: doc_id, n and set_id (hash of the set, null if empty). One, with
-    a null n, for each shingle that several documents of a task share: shingle and times.
+    a null n, for each shingle that ``OFTEN`` documents of a task share: shingle and times.
     """
     id_type = docs.schema["doc_id"].dataType
     schema = pa.schema([("doc_id", to_arrow_type(id_type)), *((name, pa.int64()) for name in ("n", "set_id", "shingle", "times"))])
@@ -80,7 +81,7 @@ def _profiles(docs: DataFrame) -> DataFrame:
         ordered = np.sort(np.concatenate([np.empty(0, np.int64), *sets]))
         first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)])
         times = np.diff(first, append=len(ordered))
-        return rows(shingle=ordered[first[times > 1]], times=times[times > 1])
+        return rows(shingle=ordered[first[times >= OFTEN]], times=times[times >= OFTEN])
 
     def profile(batches):
         held, size = [], 0
@@ -170,10 +171,16 @@ def _is_similar(a: bytes, b: bytes) -> bool:
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the distinct pairs (a, b) of sets that are similar: first by outline, then whole."""
+    """Those of the distinct pairs (a, b) of sets that are similar: first by outline, then whole.
+
+    Only sets that occur in the pairs travel.
+    """
     for column, test in (("outline", _may_reach), ("shingles", _is_similar)):
+        pairs = left = pairs.checkpoint()
+        count = left.count()
         for side in "ab":
-            pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col(column).alias(f"of_{side}")), side)
+            own = sets.select(F.col("set_id").alias(side), F.col(column).alias(f"of_{side}"))
+            pairs = pairs.join(keep_possible(own, side, left.select(side), count), side)
 
         def keep(batches, test=test):
             for batch in batches:
@@ -191,12 +198,15 @@ def _side(rows: DataFrame, name: str) -> DataFrame:
 
 
 def _star_pairs(rows: DataFrame, star: int) -> DataFrame:
-    """Each set with one leader per shingle, unless they are in one component already."""
+    """Each set (a) with one leader per shingle (b), unless they are in one component already.
+
+    The hashes that choose leaders put all sets in one order, so no pair comes both ways.
+    """
     leader = F.min(F.struct(F.xxhash64("set_id", F.lit(star)), *rows.columns)).alias("leader")
     leaders = rows.groupBy("shingle").agg(leader).select("leader.*").select(rows.columns)
     met = _side(rows, "a").join(_side(leaders, "b"), "shingle").where("label_a <> label_b")
     met = met.where(_reaches(F.least("n_a", "n_b"), F.col("n_a"), F.col("n_b")))
-    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return met.select("a", "b").distinct()
 
 
 def _apart(rows: DataFrame) -> DataFrame:
@@ -236,7 +246,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     profiles = seen.where("n is not null").select("doc_id", "n", "set_id")
     classes = profiles.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first")).checkpoint()
 
-    prefixes = _prefixes(docs, _frequent_shingles(seen))
+    one_each = keep_possible(docs.select("doc_id", "text"), "doc_id", classes.select("first"), classes.count())
+    prefixes = _prefixes(one_each, _frequent_shingles(seen))
     ends = prefixes.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
     met = ends.where("low < high").select("shingle").checkpoint()
     possible = keep_possible(prefixes, "shingle", met, met.count())
