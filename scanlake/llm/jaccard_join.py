@@ -13,6 +13,7 @@ are then paired with each other.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import count
 
 import numpy as np
@@ -137,20 +138,30 @@ def _prefixes(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataF
     return docs.select("text").mapInArrow(prefix, "shingle long, set_id long, n long, place long")
 
 
-def _sets(docs: DataFrame) -> DataFrame:
-    """set_id, shingles (packed 64-bit hashes) and outline (how many lie in each slice of the hash range)."""
+def _outline(shingles: np.ndarray) -> bytes:
+    """How many shingles lie in each slice of the hash range."""
+    counts = np.bincount(shingles.view(np.uint64) >> np.uint64(64 - SLICE_BITS), minlength=1 << SLICE_BITS)
+    return counts.astype(np.uint32 if counts.max() > 255 else np.uint8).tobytes()
+
+
+def _sets(docs: DataFrame, form: Callable[[np.ndarray], bytes]) -> DataFrame:
+    """set_id and content (the set in the given form); a task gives each set once."""
 
     def pack(batches):
+        sent = set()
         for batch in batches:
             for begin in range(0, batch.num_rows, PACKED_TOGETHER):
-                sets = [shingle_set(text.as_py()) for text in batch.column(0).slice(begin, PACKED_TOGETHER)]
-                packed = [s.tobytes() for s in sets]
-                outlines = [np.bincount(s.view(np.uint64) >> np.uint64(64 - SLICE_BITS), minlength=1 << SLICE_BITS) for s in sets]
-                columns = [pa.array(map(_set_id, packed), pa.int64()), pa.array(packed, pa.binary())]
-                columns.append(pa.array([o.astype(np.uint32).tobytes() if o.max() > 255 else o.astype(np.uint8).tobytes() for o in outlines], pa.binary()))
-                yield pa.RecordBatch.from_arrays(columns, ["set_id", "shingles", "outline"])
+                ids, contents = [], []
+                for text in batch.column(0).slice(begin, PACKED_TOGETHER):
+                    shingles = shingle_set(text.as_py())
+                    set_id = _set_id(shingles.tobytes())
+                    if set_id is not None and set_id not in sent:
+                        sent.add(set_id)
+                        ids.append(set_id)
+                        contents.append(form(shingles))
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(contents, pa.binary())], ["set_id", "content"])
 
-    return docs.select("text").mapInArrow(pack, "set_id long, shingles binary, outline binary")
+    return docs.select("text").mapInArrow(pack, "set_id long, content binary")
 
 
 def _reaches(shared, n_a, n_b):
@@ -170,26 +181,32 @@ def _is_similar(a: bytes, b: bytes) -> bool:
     return _reaches(np.count_nonzero(both[1:] == both[:-1]), len(a), len(b))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the distinct pairs (a, b) of sets that are similar: first by outline, then whole.
+def _passing(pairs: DataFrame, sets: DataFrame, test: Callable[[bytes, bytes], bool]) -> DataFrame:
+    """The pairs (a, b) whose contents pass; only sets that occur in them travel."""
+    count, met = pairs.count(), pairs
+    for side in "ab":
+        own = sets.select(F.col("set_id").alias(side), F.col("content").alias(f"of_{side}"))
+        met = met.join(keep_possible(own, side, pairs.select(side), count), side)
 
-    Only sets that occur in the pairs travel.
-    """
-    for column, test in (("outline", _may_reach), ("shingles", _is_similar)):
-        pairs = left = pairs.checkpoint()
-        count = left.count()
-        for side in "ab":
-            own = sets.select(F.col("set_id").alias(side), F.col(column).alias(f"of_{side}"))
-            pairs = pairs.join(keep_possible(own, side, left.select(side), count), side)
+    def keep(batches):
+        for batch in batches:
+            sides = zip(batch.column(2), batch.column(3), strict=True)
+            chosen = [row for row, (a, b) in enumerate(sides) if test(a.as_buffer(), b.as_buffer())]
+            yield batch.select(["a", "b"]).take(pa.array(chosen, pa.int64()))
 
-        def keep(batches, test=test):
-            for batch in batches:
-                sides = zip(batch.column(2), batch.column(3), strict=True)
-                chosen = [row for row, (a, b) in enumerate(sides) if test(a.as_buffer(), b.as_buffer())]
-                yield batch.select(["a", "b"]).take(pa.array(chosen, pa.int64()))
+    return met.select("a", "b", "of_a", "of_b").mapInArrow(keep, "a long, b long")
 
-        pairs = pairs.select("a", "b", "of_a", "of_b").mapInArrow(keep, "a long, b long")
-    return pairs
+
+def _similar(pairs: DataFrame, outlines: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Those of the distinct pairs (a, b) of sets that are similar.
+
+    Outlines rule most others out; the whole sets of the rest are made from their texts again.
+    """
+    near = _passing(pairs.checkpoint(), outlines, _may_reach).checkpoint()
+    compared = near.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    first = classes.join(compared, "set_id", "left_semi").select("first").checkpoint()
+    sets = _sets(keep_possible(docs, "doc_id", first, first.count()), np.ndarray.tobytes).checkpoint()
+    return _passing(near, sets, _is_similar)
 
 
 def _side(rows: DataFrame, name: str) -> DataFrame:
@@ -246,7 +263,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     profiles = seen.where("n is not null").select("doc_id", "n", "set_id")
     classes = profiles.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first")).checkpoint()
 
-    one_each = keep_possible(docs.select("doc_id", "text"), "doc_id", classes.select("first"), classes.count())
+    docs = docs.select("doc_id", "text")
+    one_each = keep_possible(docs, "doc_id", classes.select("first"), classes.count())
     prefixes = _prefixes(one_each, _frequent_shingles(seen))
     ends = prefixes.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
     met = ends.where("low < high").select("shingle").checkpoint()
@@ -254,7 +272,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rows = possible.join(met, "shingle").distinct().checkpoint()
 
     paired = classes.join(rows.select("set_id").distinct(), "set_id", "left_semi").select("set_id", "first").checkpoint()
-    sets = _sets(keep_possible(docs.select("doc_id", "text"), "doc_id", paired.select("first"), paired.count())).checkpoint()
+    outlines = _sets(keep_possible(docs, "doc_id", paired.select("first"), paired.count()), _outline).checkpoint()
 
     links, size, stuck = None, rows.count(), False
     labelled = rows.withColumn("label", F.col("set_id"))
@@ -264,7 +282,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         work = apart.agg(F.sum("pairs")).first()[0] or 0
         last = work <= PAIRS_PER_ROW * size or stuck
         left = labelled.join(apart.select("shingle"), "shingle", "left_semi")
-        found = _similar(_remaining_pairs(left, apart) if last else _star_pairs(left, star), sets).checkpoint()
+        pairs = _remaining_pairs(left, apart) if last else _star_pairs(left, star)
+        found = _similar(pairs, outlines, paired, docs).checkpoint()
         stuck = found.isEmpty()
         if links is not None:
             found = links.unionByName(found)
