@@ -7,7 +7,7 @@ at as well, and follows pointers two steps at once, so the number of rounds grow
 with the logarithm of the longest chain. Every step is a join plus a grouped
 minimum: no pairs of repositories are ever listed, and a key shared by a very large
 number of repositories is an ordinary (partially aggregated) group. Labels are
-checkpointed each round to keep the lineage short.
+written each round to keep the lineage short.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanlake.session import work_root
+from scanlake.session import written
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -24,9 +24,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``nodes`` has a ``node`` column; ``edges`` links a ``node`` to a ``key``.
     Nodes sharing a key are connected; a node without edges is alone.
     """
-    work_root(nodes.sparkSession)  # makes sure a checkpoint folder is set
-    edges = edges.select("node", "key").distinct().checkpoint()
-    labels = nodes.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
+    edges = written(edges.select("node", "key").distinct())
+    labels = written(nodes.select("node").distinct().select("node", F.col("node").alias("label")))
     while True:
         tops = labels.select(F.col("node").alias("label"), F.col("label").alias("top"))
         pointed = labels.join(tops, "label")
@@ -37,8 +36,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         own = reached.select("node", F.col("low").alias("label"), F.col("label").alias("old"))
         handed = reached.select(F.col("label").alias("node"), F.col("low").alias("label"), no_old.alias("old"))
         # one grouped pass gives each node its new label and whether it dropped
-        updated = (own.unionByName(handed).groupBy("node")
-                   .agg(F.min("label").alias("label"), F.max("old").alias("old"))).checkpoint()
+        updated = written(own.unionByName(handed).groupBy("node")
+                          .agg(F.min("label").alias("label"), F.max("old").alias("old")))
         labels = updated.select("node", "label")
         if updated.where(F.col("label") < F.col("old")).isEmpty():
             return labels

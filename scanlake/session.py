@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings the jobs are designed for: UTC times, adaptive execution
 # (partition coalescing and skew-join splitting) and RocksDB streaming state.
@@ -69,3 +69,15 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under :func:`work_root` for one run of a job."""
     return os.path.join(work_root(spark).rstrip("/"), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written under :func:`work_root` and read back, for the results of a loop.
+
+    A checkpoint keeps the size that its plan was estimated at. Each join multiplies such
+    estimates, so after some rounds planning takes longer than the work. Files have their
+    true size.
+    """
+    path = new_work_dir(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
