@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from scanlake.llm.bloom import keep_possible
 from scanlake.operators.graph import connected_components
-from scanlake.session import work_root
+from scanlake.session import work_root, written
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -202,10 +202,10 @@ def _similar(pairs: DataFrame, outlines: DataFrame, classes: DataFrame, docs: Da
 
     Outlines rule most others out; the whole sets of the rest are made from their texts again.
     """
-    near = _passing(pairs.checkpoint(), outlines, _may_reach).checkpoint()
+    near = written(_passing(written(pairs), outlines, _may_reach))
     compared = near.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    first = classes.join(compared, "set_id", "left_semi").select("first").checkpoint()
-    sets = _sets(keep_possible(docs, "doc_id", first, first.count()), np.ndarray.tobytes).checkpoint()
+    first = written(classes.join(compared, "set_id", "left_semi").select("first"))
+    sets = written(_sets(keep_possible(docs, "doc_id", first, first.count()), np.ndarray.tobytes))
     return _passing(near, sets, _is_similar)
 
 
@@ -278,12 +278,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     labelled = rows.withColumn("label", F.col("set_id"))
     nodes = paired.select(F.col("set_id").alias("node"))
     for star in count():
-        apart = _apart(labelled).checkpoint()
+        apart = written(_apart(labelled))
         work = apart.agg(F.sum("pairs")).first()[0] or 0
         last = work <= PAIRS_PER_ROW * size or stuck
         left = labelled.join(apart.select("shingle"), "shingle", "left_semi")
         pairs = _remaining_pairs(left, apart) if last else _star_pairs(left, star)
-        found = _similar(pairs, outlines, paired, docs).checkpoint()
+        found = written(_similar(pairs, outlines, paired, docs))
         stuck = found.isEmpty()
         if links is not None:
             found = links.unionByName(found)
@@ -292,7 +292,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         labels = connected_components(nodes, keyed)
         if last:
             break
-        labelled = rows.join(labels.select(F.col("node").alias("set_id"), "label"), "set_id").checkpoint()
+        labelled = written(rows.join(labels.select(F.col("node").alias("set_id"), "label"), "set_id"))
 
     merged = labels.join(paired, F.col("node") == F.col("set_id"))
     lowest = merged.groupBy("label").agg(F.min("first").alias("lowest"))
