@@ -15,7 +15,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 WORD_START = "▁"
-TRIE_NODES = 300_000
+TRIE_NODES = 1_000_000
 TRIE_DEPTH = 64
 
 
