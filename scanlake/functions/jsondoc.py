@@ -64,6 +64,19 @@ def parse_object(text: Column | str, schema: StructType) -> Column:
     return _object_from_wrapped(t, _wrapped_parse(t, schema))
 
 
+def parse_array(text: Column | str, element: StructType) -> Column:
+    """Parse ``text`` as exactly one JSON array of objects; null if it is not one."""
+    t = _col(text)
+    ended = StructType([*element.fields, StructField(_SENTINEL, IntegerType())])
+    parsed = F.from_json(F.concat(F.lit("["), t, F.lit(f',[{{"{_SENTINEL}":1}}]]')), ArrayType(ArrayType(ended)), _JSON_OPTIONS)
+
+    def pick(p: Column) -> Column:
+        ok = (F.size(p) == 2) & (F.get(F.get(p, 1), 0)[_SENTINEL] == 1)
+        return F.when(ok, F.transform(F.get(p, 0), lambda x: x.dropFields(_SENTINEL)))
+
+    return F.when(t.rlike(r"^[ \t\r\n]*\["), F.get(F.transform(F.array(parsed), pick), 0))
+
+
 def with_parsed_object(df: DataFrame, text: str, schema: StructType, out: str) -> DataFrame:
     """``df`` plus column ``out``: ``text`` parsed as exactly one JSON object, else null."""
     return df.withColumn(out, parse_object(F.col(text), schema))

@@ -24,7 +24,8 @@ from scanlake.functions.severity import (
     normalize_cwe,
     sarif_severity,
 )
-from scanlake.schemas import GRYPE_REPORT, SARIF_REPORT, SBOM_DOCUMENT
+from scanlake.functions.text import strip_ws
+from scanlake.schemas import GRYPE_REPORT, LICENSED_SBOM, SARIF_REPORT, SBOM_DOCUMENT
 
 # Static-analysis result index space per run: finding_seq = run * 2^32 + result.
 RUN_STRIDE = 1 << 32
@@ -240,6 +241,26 @@ def sbom_packages(outputs: DataFrame) -> DataFrame:
     return packages_from_salvaged(json_salvage(outputs))
 
 
+def license_inventory(outputs: DataFrame) -> DataFrame:
+    """Licenses named for each package version in bills of materials, for license review.
+
+    An entry names its SPDX expression or, without one, its declared text. ``licenses`` are
+    the distinct names in order, ``unlicensed`` counts artifacts that name none. Artifacts
+    without a type or name are left out; a missing version is a version of its own.
+    """
+    arts = with_parsed_object(json_salvage(outputs), "json", LICENSED_SBOM, "doc").select(
+        "repository", F.explode("doc.artifacts").alias("a")).where("a.type is not null and a.name is not null")
+    named = F.transform("a.licenses", lambda x: F.coalesce(
+        F.nullif(strip_ws(x["spdxExpression"]), F.lit("")), F.nullif(strip_ws(x["value"]), F.lit(""))))
+    names = F.coalesce(F.array_sort(F.array_distinct(F.filter(named, lambda x: x.isNotNull()))), F.array().cast("array<string>"))
+    rows = arts.select(F.col("a.type").alias("ecosystem"), F.col("a.name").alias("package_name"),
+                       F.col("a.version").alias("installed_version"), "repository", names.alias("names"))
+    return rows.groupBy("ecosystem", "package_name", "installed_version").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("names")))).alias("licenses"),
+        F.count_distinct("repository").alias("repositories"), F.count("*").alias("occurrences"),
+        F.count_if(F.size("names") == 0).alias("unlicensed"))
+
+
 # ---------------------------------------------------------------------------
 # Ingest ledger
 

@@ -28,8 +28,8 @@ from scanlake.operators.parse import (
     syft_ledger,
 )
 from scanlake.schemas import DATASET_FIELDS, FINDING_IDENTITY, STEP_FIELDS
-from scanlake.session import work_root
-from scanlake.sources.dataset import iso_text, write_envelope
+from scanlake.session import work_root, written as write_step
+from scanlake.sources.dataset import Dataset, iso_text, parsed_datasets, write_envelope
 
 
 def _summary_row(steps: DataFrame, total: int, started_at, finished_at) -> DataFrame:
@@ -52,8 +52,8 @@ def scan_dataset_build(sarif_reports: DataFrame, grype_reports: DataFrame, syft_
 
     Writes under ``out_dir``: ``findings`` (every finding of every readable
     report, duplicates kept, numbered in canonical order), ``steps`` (the
-    ledger rows plus one ingest row per report file, so unreadable reports
-    are recorded as failed), ``summary`` (one row) and ``envelope`` (the JSON
+    ledger rows plus one ingest row per report file, without run_id and
+    recorded_at, so unreadable reports are recorded as failed), ``summary`` (one row) and ``envelope`` (the JSON
     hand-over document). Returns the findings table.
 
     Duplicates are kept by default (two results can flatten to the same row);
@@ -86,7 +86,8 @@ def scan_dataset_build(sarif_reports: DataFrame, grype_reports: DataFrame, syft_
     ingest = (ledger_from_report_rows(staged.where(F.col("_step") == "codeql"), "codeql")
               .unionByName(ledger_from_report_rows(staged.where(F.col("_step") == "grype"), "grype"))
               .unionByName(syft_ledger(json_salvage(syft_outputs))))
-    steps = step_ledger.select(*STEP_FIELDS).unionByName(ingest.select(*STEP_FIELDS))
+    steps = step_ledger.select("run_id", *STEP_FIELDS, "recorded_at").unionByName(
+        ingest.select(*STEP_FIELDS), allowMissingColumns=True)
     steps_dir = os.path.join(out_dir, "steps")
     steps.write.mode("errorifexists").parquet(steps_dir)
     steps_written = spark.read.parquet(steps_dir)
@@ -144,6 +145,29 @@ def dataset_export(finding_exports: DataFrame, step_ledger: DataFrame, scan_runs
     return written
 
 
+def dataset_files_load(files: DataFrame, out_dir: str) -> Dataset:
+    """Load exported dataset documents (path, body) whole, unreadable ones set apart.
+
+    Writes under ``out_dir``: ``findings`` (one row per listed finding, repeats kept, with
+    its place in the list), ``steps``, ``summaries`` and ``failures`` (paths of documents
+    that are not one JSON dataset). Returns the first three. Each document is parsed once.
+    """
+    docs = write_step(parsed_datasets(files))
+    listed = docs.select("path", F.posexplode("vulnerabilities").alias("finding_seq", "v"))
+    typed = [F.col(f"v.{c}") for c in DATASET_FIELDS[:-1]] + [F.col("v.detected_at").try_cast("timestamp").alias("detected_at")]
+    totals = ["repos_processed", "repos_failed", "total_vulnerabilities", "started_at", "finished_at"]
+    tables = {
+        "findings": listed.select("path", F.col("finding_seq").cast("long").alias("finding_seq"), *typed),
+        "steps": docs.select("path", F.inline("summary.step_results")),
+        "summaries": docs.where("summary is not null").select("path", *[f"summary.{c}" for c in totals]),
+        "failures": docs.where("vulnerabilities is null").select("path"),
+    }
+    for name, table in tables.items():
+        table.write.mode("errorifexists").parquet(os.path.join(out_dir, name))
+    read = files.sparkSession.read
+    return Dataset(*[read.parquet(os.path.join(out_dir, name)) for name in ("findings", "steps", "summaries")])
+
+
 def sbom_inventory_build(syft_outputs: DataFrame, out_dir: str) -> DataFrame:
     """Recover every bill-of-materials output, write packages, documents and a ledger.
 

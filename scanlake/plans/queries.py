@@ -216,6 +216,11 @@ def dataset_export(spark, d):
                                run_id if run_id is not None else -1, new_work_dir(spark, "dataset-export"))
 
 
+def dataset_files_load(spark, d):
+    """Findings of all exported dataset documents; steps, summaries and failures are written beside them."""
+    return jobs.dataset_files_load(_t(spark, d, "dataset_files"), new_work_dir(spark, "dataset-files")).findings
+
+
 # ---------------------------------------------------------------------------
 # Reports and parsing
 
@@ -269,6 +274,11 @@ def sbom_packages(spark, d):
     return _packages(spark, d)
 
 
+def license_inventory(spark, d):
+    """Licenses that the bills of materials name for each package version."""
+    return parse.license_inventory(_t(spark, d, "sbom_history"))
+
+
 def ingest_ledger(spark, d):
     """One row per report file of the three kinds: readable ('success') or not ('failed')."""
     return parse.ingest_ledger(_t(spark, d, "sarif_reports"), _t(spark, d, "grype_reports"),

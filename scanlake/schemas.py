@@ -102,6 +102,11 @@ SBOM_ARTIFACT = _s(
 
 SBOM_DOCUMENT = _s(_f("artifacts", ArrayType(SBOM_ARTIFACT)))
 
+# The part of a bill of materials that names licenses.
+LICENSED_SBOM = _s(_f("artifacts", ArrayType(_s(
+    _f("name", STR), _f("version", STR), _f("type", STR),
+    _f("licenses", ArrayType(_s(_f("value", STR), _f("spdxExpression", STR))))))))
+
 # Columns of a findings dataset, in export order.
 DATASET_FIELDS = [
     "vulnerability_id",

@@ -1,24 +1,26 @@
 """Findings datasets: load with a column check, and write for hand-over.
 
 The hand-over format is three tables (findings, steps, a one-row summary) plus
-one JSON envelope ``{"vulnerabilities": [...], "steps": [...], "summary":
-{...}}`` with explicit nulls. The envelope is written in parallel as ordered
+one JSON envelope ``{"vulnerabilities": [...], "summary": {"step_results":
+[...], ...}}`` with explicit nulls. The envelope is written in parallel as ordered
 part files whose concatenation, in part order, is the document: every row is
 one line of JSON, and the header, separators and footer are lines of their
-own. ``read_envelope_text`` joins them back for a consumer that needs a
-single file.
+own. ``read_envelope`` reads the folder back in parallel; ``read_envelope_text``
+joins the parts for a consumer that needs a single file.
 """
 
 from __future__ import annotations
 
 import glob
 import os
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from scanlake.schemas import DATASET_FIELDS
+from scanlake.functions.jsondoc import parse_array, parse_object
+from scanlake.schemas import DATASET_FIELDS, STEP_FIELDS
 
 REQUIRED_COLUMNS = tuple(DATASET_FIELDS)
 
@@ -50,8 +52,7 @@ def dataset_load(findings: DataFrame) -> DataFrame:
 
 
 _FINDING_STRUCT = StructType([StructField(c, StringType()) for c in DATASET_FIELDS])
-_STEP_STRUCT = StructType([StructField(c, StringType()) for c in
-                           ("repo_name", "step_name", "status", "output_path", "error_message")])
+_STEP_STRUCT = StructType([StructField(c, StringType()) for c in STEP_FIELDS])
 _SUMMARY_STRUCT = StructType([
     StructField("step_results", ArrayType(_STEP_STRUCT)),
     StructField("repos_processed", LongType()), StructField("repos_failed", LongType()),
@@ -75,6 +76,29 @@ def read_dataset_json(spark: SparkSession, path: str) -> DataFrame:
     return from_env.unionByName(bare)
 
 
+class Dataset(NamedTuple):
+    """A findings dataset: its findings, scan steps and run summary."""
+
+    findings: DataFrame
+    steps: DataFrame
+    summary: DataFrame
+
+
+_DOCUMENT = StructType([StructField("vulnerabilities", ArrayType(_FINDING_STRUCT)), StructField("summary", _SUMMARY_STRUCT)])
+
+
+def parsed_datasets(files: DataFrame) -> DataFrame:
+    """``path`` and the parsed ``vulnerabilities`` and ``summary`` of each document in ``body``.
+
+    A document is one JSON object with a list of vulnerabilities, or a bare array of
+    findings. For any other text ``vulnerabilities`` is null.
+    """
+    doc = files.select("path", parse_object("body", _DOCUMENT).alias("doc"), parse_array("body", _FINDING_STRUCT).alias("bare"))
+    listed = F.col("doc.vulnerabilities")
+    return doc.select("path", F.coalesce(listed, "bare").alias("vulnerabilities"),
+                      F.when(listed.isNotNull(), F.col("doc.summary")).alias("summary"))
+
+
 def utc_date(ts_col) -> F.Column:
     """UTC calendar date of an instant, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts_col) / 86_400_000_000).cast("int"))
@@ -118,22 +142,39 @@ def write_envelope(findings: DataFrame, steps: DataFrame, summary: DataFrame, ou
     document order.
     """
     spark = findings.sparkSession
-    summary_json = summary.select(F.to_json(F.struct(*summary.columns), {"ignoreNullFields": "false", "timeZone": "UTC"})
-                                  .alias("s"))
     fixed = spark.createDataFrame(
-        [(0, 0, '{"vulnerabilities":['), (2, 0, '],"steps":[')], "section int, pos long, value string")
-    footer = summary_json.select(F.lit(4).alias("section"), F.lit(0).cast("long").alias("pos"),
-                                 F.concat(F.lit('],"summary":'), F.col("s"), F.lit("}")).alias("value"))
+        [(0, 0, '{"vulnerabilities":['), (2, 0, '],"summary":{"step_results":['), (4, 0, "],"), (6, 0, "}}")],
+        "section int, pos long, value string")
+    totals = F.to_json(F.struct(*summary.columns), {"ignoreNullFields": "false", "timeZone": "UTC"})
+    members = summary.select(F.lit(5).alias("section"), F.lit(0).cast("long").alias("pos"),
+                             F.regexp_replace(totals, r"^\{|\}$", "").alias("value"))
     lines = (fixed.unionByName(_json_lines(findings, 1, DATASET_FIELDS))
-             .unionByName(_json_lines(steps, 3, [c for c in steps.columns if c != "position"]))
-             .unionByName(footer))
+             .unionByName(_json_lines(steps, 3, STEP_FIELDS))
+             .unionByName(members))
     lines.orderBy("section", "pos").select("value").write.mode("errorifexists").option(
         "encoding", "UTF-8").text(out_dir)
 
 
+def read_envelope(spark: SparkSession, out_dir: str) -> Dataset:
+    """Findings, steps and summary of a folder written by :func:`write_envelope`.
+
+    Every row is a line of its own, told by its first field, so parts are read in parallel.
+    """
+    lines = spark.read.text(out_dir)
+
+    def rows(first_field: str, text: Column, schema: StructType) -> DataFrame:
+        own = lines.where(F.col("value").rlike(rf'^,?\{{?"{first_field}":'))
+        return own.select(F.from_json(text, schema).alias("row")).select("row.*")
+
+    element = F.regexp_replace("value", "^,", "")
+    totals = StructType([f for f in _SUMMARY_STRUCT if f.name != "step_results"])
+    return Dataset(rows(DATASET_FIELDS[0], element, _FINDING_STRUCT), rows(STEP_FIELDS[0], element, _STEP_STRUCT),
+                   rows("repos_processed", F.concat(F.lit("{"), "value", F.lit("}")), totals))
+
+
 def read_envelope_text(out_dir: str) -> str:
     """The envelope document written by :func:`write_envelope` (part files in order)."""
-    parts = sorted(glob.glob(os.path.join(out_dir, "part-*")))
+    parts = sorted(glob.glob(os.path.join(out_dir, "part-*")), key=lambda p: int(os.path.basename(p).split("-")[1]))
     chunks = []
     for p in parts:
         with open(p, encoding="utf-8") as fh:

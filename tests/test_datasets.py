@@ -14,6 +14,7 @@ from scanlake.sources.dataset import (
     MissingColumnsError,
     dataset_load,
     read_dataset_json,
+    read_envelope,
     read_envelope_text,
 )
 from scanlake.sources.tables import read_table
@@ -51,8 +52,14 @@ def test_dataset_export_round_trip(spark, tmp_dir):
     ranks = [{"critical": 0, "high": 1, "medium": 2, "low": 3}.get(v["severity"], 4)
              for v in doc["vulnerabilities"]]
     assert ranks == sorted(ranks)
-    assert len(doc["steps"]) == read_table(spark, tables, "step_ledger").where(
-        F.col("run_id") == run_id).count()
+    steps = read_table(spark, tables, "step_ledger").where(F.col("run_id") == run_id)
+    assert len(doc["summary"]["step_results"]) == steps.count()
+    # the folder reads back in parallel
+    back = read_envelope(spark, os.path.join(out, "envelope"))
+    assert back.findings.exceptAll(written.drop("position")).isEmpty() and back.findings.count() == exports.count()
+    assert back.steps.exceptAll(steps.select(back.steps.columns)).isEmpty() and back.steps.count() == steps.count()
+    totals = {k: v for k, v in doc["summary"].items() if k in back.summary.columns}
+    assert [r.asDict() for r in back.summary.collect()] == [totals]
     # the envelope reads back through the dataset reader
     env_file = os.path.join(tmp_dir, "envelope.json")
     with open(env_file, "w", encoding="utf-8") as fh:
@@ -182,3 +189,36 @@ def test_dataset_reader_accepts_a_bare_array(spark, tmp_dir):
     df = read_dataset_json(spark, path)
     assert df.count() == 2
     assert dataset_load(df).where("detected_at IS NOT NULL").count() == 2
+
+
+def test_dataset_documents_load_whole_and_bad_ones_stand_apart(spark, tmp_dir):
+    # made-up documents: an envelope, a bare array, and texts that are not one dataset
+    found = {"vulnerability_id": "py/x", "repository": "r", "detected_at": "2026-01-01T02:00:00+02:00"}
+    step = {"repo_name": "r", "step_name": "grype", "status": "success"}
+    whole = json.dumps({"vulnerabilities": [found, found], "summary": {"step_results": [step], "repos_processed": 1}})
+    bare = json.dumps([{"vulnerability_id": "py/y", "detected_at": "soon"}])
+    bodies = {"whole": whole, "bare": f" {bare}\n", "none": "[]", "no_summary": '{"vulnerabilities": []}', "cut": whole[:-1],
+              "tail": whole + " x", "array_tail": bare + "]", "two": f"{bare},{bare}", "blank": " ", "null": None,
+              "no_list": '{"summary": {"repos_processed": 1}}', "text": '"x"'}
+    files = spark.createDataFrame(list(bodies.items()), "path string, body string")
+    got = jobs.dataset_files_load(files, os.path.join(tmp_dir, "load"))
+    seconds = F.unix_seconds("detected_at").alias("at")
+    rows = got.findings.select("path", "finding_seq", "vulnerability_id", "repository", seconds).orderBy("path", "finding_seq")
+    assert list(map(tuple, rows.collect())) == [
+        ("bare", 0, "py/y", None, None), ("whole", 0, "py/x", "r", 1767225600), ("whole", 1, "py/x", "r", 1767225600)]
+    assert list(map(tuple, got.steps.collect())) == [("whole", "r", "grype", "success", None, None)]
+    assert list(map(tuple, got.summary.collect())) == [("whole", 1, None, None, None, None)]
+    failures = spark.read.parquet(os.path.join(tmp_dir, "load", "failures")).collect()
+    assert {r.path for r in failures} == set(bodies) - {"whole", "bare", "none", "no_summary"}
+
+
+def test_license_inventory_joins_the_names_of_all_reports(spark):
+    # made-up bills of materials
+    first = [{"name": "p", "version": "1", "type": "npm", "licenses": [{"value": " MIT License ", "spdxExpression": "MIT"}, {"value": " Own "}]},
+             {"name": "p", "version": "1", "type": "npm", "licenses": [{"value": None, "spdxExpression": " "}]},
+             {"name": "p", "type": "npm"}, {"name": None, "type": "npm"}]
+    second = [{"name": "p", "version": "1", "type": "npm", "licenses": [{"value": "Apache", "spdxExpression": ""}, {"spdxExpression": "MIT"}]}]
+    outputs = [(f"x/{name}.json", "log " + json.dumps({"artifacts": a})) for name, a in (("a", first), ("b", second))]
+    rows = parse.license_inventory(spark.createDataFrame([*outputs, ("x/c.json", "{")], "path string, body string"))
+    assert sorted(map(tuple, rows.collect()), key=str) == [
+        ("npm", "p", "1", ["Apache", "MIT", "Own"], 2, 3, 1), ("npm", "p", None, [], 1, 1, 1)]
