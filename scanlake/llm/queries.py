@@ -71,7 +71,7 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines of documents that state a known license."""
+    """Passages of documents that state a known license or are its text."""
     return licenses.find_notices(_table(spark, tables_dir, "documents"), licenses.notice_templates(spark))
 
 
