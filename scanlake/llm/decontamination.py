@@ -132,14 +132,14 @@ class Phrases:
     by_length: dict[int, tuple[np.ndarray, list[list[str]]]]
 
     @classmethod
-    def of(cls, items: list[tuple[str, str]]) -> Phrases:
+    def of(cls, items: list[tuple[str | None, str]]) -> Phrases:
         vocabulary: dict[bytes, int] = {}
         holders: dict[tuple[int, ...], set[str]] = {}
         for item, text in items:
             numbers = [vocabulary.setdefault(w, len(vocabulary) + _FIRST_WORD) for w in words_of(text)]
             size = min(WINDOW_WORDS, len(numbers))
             for at in range(len(numbers) - size + 1 if size else 0):
-                holders.setdefault(tuple(numbers[at : at + size]), set()).add(item)
+                holders.setdefault(tuple(numbers[at : at + size]), set()).update([] if item is None else [item])
         by_length = {}
         for size in sorted({len(w) for w in holders}):
             own = [w for w in holders if len(w) == size]
@@ -213,13 +213,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     A span (begin, end) counts words of the whole text from 0, end exclusive; it covers
     words inside any occurrence of 13 consecutive words of a benchmark item (item_id,
     text), or of a whole shorter item. items holds the ids, as strings in order, of the
-    items that occur. Null texts have no words; benchmark rows without an id or a word are
-    left out. Rows that repeat a doc_id stay separate.
+    items that occur. Null texts have no words; benchmark rows without a word are left out,
+    those without an id only from items. Rows that repeat a doc_id stay separate.
 
     The benchmark is searched in blocks of about ``BLOCK_WORDS`` words, one pass over the
     documents for each, so what a task holds is bounded.
     """
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").dropna()
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = size // (6 * BLOCK_WORDS) + 1
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
