@@ -22,14 +22,15 @@ from scanlake.llm.queries import GOOD_QUALITY, with_contamination
 from scanlake.session import new_work_dir
 from scanlake.sources.tables import table_path
 
-#: Posterior of the likeliest language below which a text counts as being in none.
-SURE_LANGUAGE = 0.5
+#: Likeness to the likeliest language below which a text counts as being in none. Paragraphs in
+#: languages of the table have -1.9 and more, those in others -2.1 and less, random letters about -4.
+LEAST_LIKENESS = -2.1
 
 
 def recognised_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose text is recognisably in one of the languages of the table."""
     model = language_id.fit(docs)
-    return docs.where(language_id.language(model, F.col("text"))["score"] >= SURE_LANGUAGE)
+    return docs.where(language_id.likeness(model, F.col("text")) >= LEAST_LIKENESS)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

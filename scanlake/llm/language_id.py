@@ -41,17 +41,32 @@ def _has_letter(text: str | None) -> bool:
 class LanguageModel:
     languages: list[str]
     log_probability: np.ndarray  # (buckets, languages), float32
+    typical: np.ndarray  # mean log-probability of an n-gram in the training texts of each language
 
     def predict(self, text: str | None) -> tuple[str, float]:
         if not self.languages or not _has_letter(text):
             return UNDETERMINED, 0.0
-        total = np.zeros(len(self.languages))
-        for buckets in gram_buckets(_letter_codes(text), LONGEST_GRAM, BUCKET_BITS):
-            total += self.log_probability.take(buckets, axis=0).sum(axis=0, dtype=np.float64)
+        total = self._totals(text)[0]
         odds = np.exp(total - total.max())
         best = int(odds.argmax())
         return self.languages[best], float(odds[best] / odds.sum())
 
+    def likeness(self, text: str | None) -> float:
+        """Mean log-probability of the text's n-grams less what is typical of its likeliest language."""
+        if not self.languages or not _has_letter(text):
+            return -np.inf
+        total, grams = self._totals(text)
+        best = int(total.argmax())
+        return float(total[best] / grams - self.typical[best])
+
+    def _totals(self, text: str) -> tuple[np.ndarray, int]:
+        """Log-probability of the text in each language, and its number of n-grams."""
+        total, grams = np.zeros(len(self.languages)), 0
+        for buckets in gram_buckets(_letter_codes(text), LONGEST_GRAM, BUCKET_BITS):
+            total += self.log_probability.take(buckets, axis=0).sum(axis=0, dtype=np.float64)
+            grams += len(buckets)
+        return total, grams
+
 
 def fit(training: DataFrame, rows_per_language: int = 20_000) -> LanguageModel:
     """Fit on rows of (text, lang); rows with a null in either are left out.
@@ -63,7 +78,7 @@ def fit(training: DataFrame, rows_per_language: int = 20_000) -> LanguageModel:
     rows = training.select("text", "lang").where("text is not null and lang is not null")
     sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:
-        return LanguageModel([], np.zeros((1 << BUCKET_BITS, 0), np.float32))
+        return LanguageModel([], np.zeros((1 << BUCKET_BITS, 0), np.float32), np.zeros(0))
     large = {lang: rows_per_language / n for lang, n in sizes.items() if n > rows_per_language}
     if large:
         share = F.create_map(*[F.lit(x) for pair in large.items() for x in pair])
@@ -88,7 +103,9 @@ def fit(training: DataFrame, rows_per_language: int = 20_000) -> LanguageModel:
     languages = sorted(sizes)
     counts = np.ones((1 << BUCKET_BITS, len(languages)))
     counts[table["bucket"], table["lang"].map(languages.index)] += table["n"]
-    return LanguageModel(languages, np.log(counts / counts.sum(axis=0)).astype(np.float32))
+    share = counts / counts.sum(axis=0)
+    seen = (counts - 1) / np.maximum((counts - 1).sum(axis=0), 1)
+    return LanguageModel(languages, np.log(share).astype(np.float32), (seen * np.log(share)).sum(axis=0))
 
 
 def language(model: LanguageModel, text: Column) -> Column:
@@ -103,3 +120,17 @@ def language(model: LanguageModel, text: Column) -> Column:
         return pd.DataFrame([model.predict(t) for t in texts], columns=["lang", "score"])
 
     return predict.asNondeterministic()(text)
+
+
+def likeness(model: LanguageModel, text: Column) -> Column:
+    """How well a text column fits its likeliest language: about 0 for texts like the training's, less for others.
+
+    Unlike the posterior, it doesn't depend on the length. Null texts and texts without a
+    letter give minus infinity.
+    """
+
+    @F.pandas_udf("double")
+    def measure(texts: pd.Series) -> pd.Series:
+        return pd.Series([model.likeness(t) for t in texts], dtype="float64")
+
+    return measure.asNondeterministic()(text)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import corpus_pipeline
+from scanlake.llm import language_id
 
 
 def test_every_stage_keeps_its_promise(spark):
@@ -18,3 +19,17 @@ def test_every_stage_keeps_its_promise(spark):
         docs = kept
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_texts_in_no_learned_language_are_told_apart(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    model = language_id.fit(docs)
+    # random letters made up for the test, and the first article of the declaration of human rights
+    others = [
+        "xq zvkj wpfh gbx qqzr mjvk xwtp hzkq vbnx jrqw kzxp",
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.",
+        "Все люди рождаются свободными и равными в своем достоинстве и правах.",
+    ]
+    known = "All human beings are born free and equal in dignity and rights. They are endowed with reason and conscience"
+    assert all(model.likeness(text) < corpus_pipeline.LEAST_LIKENESS for text in others)
+    assert model.likeness(known) >= corpus_pipeline.LEAST_LIKENESS
