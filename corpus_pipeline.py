@@ -6,8 +6,8 @@ packed into training sequences. Each stage works on the written result of the on
 it, so a stopped run loses one stage at most.
 
 ``run(spark, tables_dir)`` applies them to ``documents``; ``labels`` and ``benchmark`` lie
-in the same folder. All stages but the last return the columns of their input. Rows that
-share a doc_id stay or go together.
+in the same folder. All stages but the last return the columns of their input. Each row
+stays or goes by its own text, also if others share its doc_id or it has none.
 """
 
 from __future__ import annotations
@@ -39,17 +39,31 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     return docs.where(quality.quality(model, F.col("text")) >= GOOD_QUALITY)
 
 
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """Number the rows; the same rows get the same numbers again if docs is a written table."""
+    return docs.withColumn("row_key", F.monotonically_increasing_id())
+
+
+def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return rows.join(keys, "row_key", "left_anti").drop("row_key")
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of exact and near copies, the document with the smallest id."""
-    copies = jaccard_join.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = _with_row_key(docs)
+    groups = jaccard_join.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"))
+    members = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(rows.select("row_key", "doc_id"), "row_key")
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))
+    kept = members.groupBy("component_id").agg(smallest.alias("kept")).select("kept.row_key")
+    return _without(rows, members.select("row_key").join(kept, "row_key", "left_anti")).select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that benchmark passages don't make up a twentieth of."""
-    found = decontamination.find_passages(docs, spark.read.parquet(table_path(tables_dir, "benchmark")))
-    contaminated = with_contamination(found).where("contaminated").select("doc_id")
-    return docs.join(contaminated, "doc_id", "left_anti").select(docs.columns)
+    rows = _with_row_key(docs)
+    found = decontamination.find_passages(rows.select(F.col("row_key").alias("doc_id"), "text"), spark.read.parquet(table_path(tables_dir, "benchmark")))
+    contaminated = with_contamination(found).where("contaminated").select(F.col("doc_id").alias("row_key"))
+    return _without(rows, contaminated).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

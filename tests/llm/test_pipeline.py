@@ -33,3 +33,12 @@ def test_texts_in_no_learned_language_are_told_apart(spark):
     known = "All human beings are born free and equal in dignity and rights. They are endowed with reason and conscience"
     assert all(model.likeness(text) < corpus_pipeline.LEAST_LIKENESS for text in others)
     assert model.likeness(known) >= corpus_pipeline.LEAST_LIKENESS
+
+
+def test_rows_go_by_their_text_whatever_their_ids(spark):
+    # made-up texts
+    copy, other = (" ".join(f"{word}{i}" for i in range(40)) for word in ("copy", "other"))
+    rows = [(1, copy), (1, copy), (2, copy), (2, other), (None, copy)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").checkpoint()
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert sorted(map(tuple, kept.collect())) == [(1, copy), (2, other)]
