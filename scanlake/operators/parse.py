@@ -276,7 +276,7 @@ def _ledger(df: DataFrame, step: str, readable: Column, n_rows: Column, error: C
     )
 
 
-_NOT_ONE_OBJECT = "report is not exactly one JSON object (empty, truncated or trailing text)"
+NOT_ONE_OBJECT = "report is not exactly one JSON object (empty, truncated or trailing text)"
 
 
 def sarif_ledger(parsed: DataFrame) -> DataFrame:
@@ -285,13 +285,13 @@ def sarif_ledger(parsed: DataFrame) -> DataFrame:
                     lambda acc, r: acc + F.coalesce(F.size(r["results"]), F.lit(0)).cast("bigint"))
     n = F.when(F.col("doc.runs").isNull(), F.lit(0)).otherwise(n)
     return _ledger(parsed, "codeql", F.col("doc").isNotNull(), F.greatest(n, F.lit(0)),
-                   F.lit(_NOT_ONE_OBJECT))
+                   F.lit(NOT_ONE_OBJECT))
 
 
 def grype_ledger(parsed: DataFrame) -> DataFrame:
     """Ledger rows for parsed dependency-match reports; n_rows = matches."""
     n = F.greatest(F.coalesce(F.size(F.col("doc.matches")), F.lit(0)), F.lit(0))
-    return _ledger(parsed, "grype", F.col("doc").isNotNull(), n, F.lit(_NOT_ONE_OBJECT))
+    return _ledger(parsed, "grype", F.col("doc").isNotNull(), n, F.lit(NOT_ONE_OBJECT))
 
 
 def ledger_from_report_rows(rows: DataFrame, step: str) -> DataFrame:
@@ -302,7 +302,7 @@ def ledger_from_report_rows(rows: DataFrame, step: str) -> DataFrame:
     """
     per_file = rows.groupBy("path").agg(
         F.max(READABLE).alias("ok"), F.count("finding_seq").alias("n"))
-    return _ledger(per_file, step, F.col("ok"), F.col("n"), F.lit(_NOT_ONE_OBJECT))
+    return _ledger(per_file, step, F.col("ok"), F.col("n"), F.lit(NOT_ONE_OBJECT))
 
 
 def syft_ledger(salvaged: DataFrame) -> DataFrame:

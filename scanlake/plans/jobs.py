@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanlake.functions.severity import severity_rank
@@ -17,6 +17,7 @@ from scanlake.operators import findings_reports as fr
 from scanlake.operators.ledger import run_summary
 from scanlake.operators.ordering import with_position
 from scanlake.operators.parse import (
+    NOT_ONE_OBJECT,
     READABLE,
     grype_rows,
     ledger_from_report_rows,
@@ -30,6 +31,7 @@ from scanlake.operators.parse import (
 from scanlake.schemas import DATASET_FIELDS, FINDING_IDENTITY, STEP_FIELDS
 from scanlake.session import work_root, written as write_step
 from scanlake.sources.dataset import Dataset, iso_text, parsed_datasets, write_envelope
+from scanlake.sources.reports import report_files
 
 
 def _summary_row(steps: DataFrame, total: int, started_at, finished_at) -> DataFrame:
@@ -168,6 +170,23 @@ def dataset_files_load(files: DataFrame, out_dir: str) -> Dataset:
     return Dataset(*[read.parquet(os.path.join(out_dir, name)) for name in ("findings", "steps", "summaries")])
 
 
+def report_folder_build(spark: SparkSession, folder: str, run_ts, out_dir: str) -> DataFrame:
+    """Findings of all static-analysis and dependency-match reports in a folder tree.
+
+    Writes ``findings`` and ``failures`` under ``out_dir``; failures are the files, empty
+    ones included, that aren't exactly one JSON object. Returns the findings, whose ``path``
+    is the file's path below ``folder``. See :func:`~scanlake.sources.reports.report_files`.
+    """
+    static = sarif_rows(parsed_sarif(report_files(spark, folder, "codeql")), run_ts, keep_reports=True)
+    matches = grype_rows(parsed_grype(report_files(spark, folder, "vulnerabilities")), run_ts, keep_reports=True)
+    rows = write_step(static.unionByName(matches))
+    failures = rows.where(~F.col(READABLE)).select("path", F.lit(NOT_ONE_OBJECT).alias("error_message"))
+    failures.write.mode("errorifexists").parquet(os.path.join(out_dir, "failures"))
+    findings_dir = os.path.join(out_dir, "findings")
+    rows.where("finding_seq is not null").drop(READABLE).write.mode("errorifexists").parquet(findings_dir)
+    return spark.read.parquet(findings_dir)
+
+
 def sbom_inventory_build(syft_outputs: DataFrame, out_dir: str) -> DataFrame:
     """Recover every bill-of-materials output, write packages, documents and a ledger.
 

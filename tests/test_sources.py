@@ -15,30 +15,54 @@ from scanlake.sources.tables import read_table
 from tests.conftest import data_root
 
 
-def test_report_files_keep_hidden_empty_and_escaped_names(spark, tmp_dir):
-    folder = os.path.join(tmp_dir, "codeql")
-    os.makedirs(folder)
-    # made-up reports, one per odd file name
-    report = {"runs": [{"results": [{"ruleId": "py/x"}]}]}
-    files = {".github.sarif": json.dumps(report), "_private.sarif": json.dumps(report),
-             "a b+c.sarif": json.dumps(report), "empty.sarif": "", "notes.txt": "x"}
+# made-up report and file names; the values say which files count as static-analysis reports
+REPORT = json.dumps({"runs": [{"results": [{"ruleId": "py/x"}]}]})
+REPORT_TREE = {
+    "codeql/plain.sarif": True, "run-1/codeql/.github.sarif": True, "run-1/codeql/_private.sarif": True,
+    "run 1/codeql/a b+c%20 é.sarif": True, ".cache/_x/codeql/deep.sarif": True, "codeql/[x]{y}*.sarif": True,
+    "codeql/notes.txt": False, "codeql/sub/x.sarif": False, "sboms/x.sarif": False, "codeql/x.json": False,
+}
+
+
+def _write(folder: str, files: dict[str, str]) -> None:
     for name, text in files.items():
-        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+        path = os.path.join(folder, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as fh:
             fh.write(text)
-    df = report_files(spark, folder, "*.sarif")
-    got = {os.path.basename(r.path): r.body for r in df.collect()}
-    assert got == {k: v for k, v in files.items() if k.endswith(".sarif")}
-    assert df.where("landed_at IS NULL").count() == 0
-    repos = sorted(r.repository for r in parse.sarif_findings(df, "2026-08-01 00:00:00").collect())
-    assert repos == [".github", "_private", "a b+c"]
-    ledger = {r.repo_name: r.status for r in parse.sarif_ledger(parse.parsed_sarif(df)).collect()}
-    assert ledger["empty"] == "failed"
-
-
-def test_report_files_of_missing_or_empty_folder(spark, tmp_dir):
-    assert report_files(spark, os.path.join(tmp_dir, "missing")).count() == 0
-    os.makedirs(os.path.join(tmp_dir, "empty"))
-    assert report_files(spark, os.path.join(tmp_dir, "empty")).count() == 0
+
+
+@pytest.mark.parametrize("scheme", ["", "file://", "viewfs://store"])
+def test_reports_of_a_folder_tree_keep_their_names(spark, tmp_dir, scheme):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.store.link./tmp", "file:///tmp")
+    folder = os.path.join(tmp_dir, "a [b] $c")
+    _write(folder, dict.fromkeys(REPORT_TREE, REPORT) | {"codeql/empty.sarif": "", "codeql/.empty.sarif": ""})
+    rows = report_files(spark, scheme + folder + "/", "codeql").collect()
+    want = {name: REPORT for name, counts in REPORT_TREE.items() if counts} | {"codeql/empty.sarif": "", "codeql/.empty.sarif": ""}
+    assert {r.path: r.body for r in rows} == want and len(rows) == len(want)
+    assert all(r.landed_at for r in rows)
+
+
+def test_missing_folders_have_no_reports_but_unreachable_storage_fails(spark, tmp_dir):
+    assert report_files(spark, os.path.join(tmp_dir, "missing"), "codeql").count() == 0
+    assert report_files(spark, tmp_dir, "codeql").count() == 0
+    with pytest.raises(Exception, match="nowhere"):
+        report_files(spark, "nowhere://reports/x", "codeql")
+    with pytest.raises(Exception, match="no-such-host"):
+        report_files(spark, "hdfs://no-such-host.invalid:1/x", "codeql")
+
+
+def test_broken_files_of_a_folder_become_failures(spark, tmp_dir):
+    # made-up reports: two good ones, one cut short, one empty
+    match = json.dumps({"matches": [{"vulnerability": {"id": "GHSA-1"}}, {}]})
+    _write(os.path.join(tmp_dir, "in"), {"codeql/a.sarif": REPORT, "vulnerabilities/.b.json": match, "codeql/_cut.sarif": REPORT[:-1], "vulnerabilities/none.json": ""})
+    out = os.path.join(tmp_dir, "out")
+    found = jobs.report_folder_build(spark, os.path.join(tmp_dir, "in"), "2026-08-01T00:00:00Z", out)
+    assert sorted((r.path, r.finding_seq, r.repository) for r in found.collect()) == [
+        ("codeql/a.sarif", 0, "a"), ("vulnerabilities/.b.json", 0, ".b"), ("vulnerabilities/.b.json", 1, ".b")]
+    failures = spark.read.parquet(os.path.join(out, "failures"))
+    assert sorted(r.path for r in failures.collect()) == ["codeql/_cut.sarif", "vulnerabilities/none.json"]
+    assert jobs.report_folder_build(spark, os.path.join(tmp_dir, "none"), "2026-08-01T00:00:00Z", os.path.join(tmp_dir, "o2")).count() == 0
 
 
 def test_filters_and_display_columns(spark):
