@@ -16,8 +16,8 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from scanlake.functions.text import strip_ws
 
 _SENTINEL = "__scanlake_end"
-# Strict JSON: no single-quoted strings (Python's json module rejects them).
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+# Strict JSON: neither single-quoted strings nor numbers such as NaN.
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # ANSI colour/control sequences: ESC, '[', digits and ';', one final letter.
 ANSI_ESCAPE = r"\x1b\[[0-9;]*[A-Za-z]"
@@ -113,25 +113,15 @@ def with_salvaged_json(df: DataFrame, text: str, status_out: str = "status",
     these that is exactly one JSON value wins, unchanged: the whole text, the
     text from the first '{' to the last '}', from the first '[' to the last
     ']' (status 'ok', ``json`` set). If none is, status 'unrecoverable'.
-    Each step is its own column, so every candidate is built and validated
-    once.
+    A candidate is built and validated only if those before it failed.
     """
-    c, o, a = "__salvage_clean", "__salvage_obj", "__salvage_arr"
-    vc, vo, va = "__salvage_ok_clean", "__salvage_ok_obj", "__salvage_ok_arr"
-    staged = (
-        df.withColumn(c, clean_tool_output(F.col(text)))
-        .withColumn(o, _between(F.col(c), "{", "}"))
-        .withColumn(a, _between(F.col(c), "[", "]"))
-        .withColumn(vc, is_single_json_value(F.col(c)))
-        .withColumn(vo, F.col(o).isNotNull() & is_single_json_value(F.col(o)))
-        .withColumn(va, F.col(a).isNotNull() & is_single_json_value(F.col(a)))
-    )
-    json_text = (F.when(F.col(vc), F.col(c)).when(F.col(vo), F.col(o)).when(F.col(va), F.col(a)))
-    status = (
-        F.when(F.col(c).isNull() | (F.col(c) == ""), F.lit("empty"))
-        .when(F.col(vc) | F.col(vo) | F.col(va), F.lit("ok"))
-        .otherwise(F.lit("unrecoverable"))
-    )
-    return (staged.withColumn(status_out, status)
-            .withColumn(json_out, F.when(F.col(status_out) == "ok", json_text))
-            .drop(c, o, a, vc, vo, va))
+    def valid(candidate: Column) -> Column:
+        # filtering a one-element array builds the candidate once for the check and the result
+        return F.get(F.filter(F.array(candidate), is_single_json_value), 0)
+
+    clean, found = "__salvage_clean", "__salvage_found"
+    text_left = F.nullif(F.col(clean), F.lit(""))
+    staged = df.withColumn(clean, clean_tool_output(F.col(text))).withColumn(found, F.when(text_left.isNotNull(), F.coalesce(
+        valid(F.col(clean)), valid(_between(F.col(clean), "{", "}")), valid(_between(F.col(clean), "[", "]")))))
+    status = F.when(F.col(found).isNotNull(), "ok").when(text_left.isNull(), "empty").otherwise("unrecoverable")
+    return staged.withColumn(status_out, status).withColumn(json_out, F.col(found)).drop(clean, found)

@@ -33,6 +33,14 @@ def parse_version(version: Column | str) -> Column:
     return F.when(v.rlike(_VERSION), parts)
 
 
+def version_order(version: Column | str) -> Column:
+    """The version's parts without zeros at the end, null when it is not evaluable.
+
+    These compare directly, and are equal for versions written differently such as 1.2 and 1.2.0.
+    """
+    return parse_version(F.regexp_replace(_col(version), r"(\.0+)+$", ""))
+
+
 def parse_constraint(constraint: Column | str) -> Column:
     """array<struct<op, version>> of a comparator list; parts are ANDed.
 

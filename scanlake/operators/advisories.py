@@ -2,37 +2,35 @@
 
 ``advisory_scan`` joins catalogued packages to advisories on (ecosystem,
 package name) and evaluates each advisory's version range on the joined rows.
-The advisory side is small and of bounded size; it is broadcast only after
-its row count is checked, otherwise Spark shuffles both sides (AQE splits a
-skewed package key).
+Spark broadcasts the advisories if their size in bytes allows it, else it
+shuffles both sides (adaptive execution splits a skewed package key).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanlake.functions.versions import parse_constraint, parse_version, range_status
+from scanlake.functions.severity import severity_rank
+from scanlake.functions.versions import parse_constraint, parse_version, range_status, version_order
+from scanlake.operators.inventories import inventories, latest_inventories
 
-# Largest advisory table that is broadcast to the package join.
-ADVISORY_BROADCAST_ROWS = 2_000_000
+PACKAGE = ("ecosystem", "package_name")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
-def prepared_advisories(advisories: DataFrame) -> DataFrame:
-    """Distinct advisory ranges with their comparators parsed once."""
+def prepared_advisories(advisories: DataFrame, *more: str) -> DataFrame:
+    """Distinct advisory ranges with their comparators parsed once; ``more`` columns to keep."""
     adv = advisories.select(
         "vulnerability_id", "ecosystem", "package_name", "version_constraint",
-        F.lower("severity").alias("severity"), "fixed_version").distinct()
+        F.lower("severity").alias("severity"), "fixed_version", *more).distinct()
     return adv.withColumn("_range", parse_constraint(F.col("version_constraint")))
 
 
-def advisory_scan(packages: DataFrame, advisories: DataFrame,
-                  broadcast_rows: int = ADVISORY_BROADCAST_ROWS) -> DataFrame:
+def _status() -> Column:
+    return range_status(F.col("_v"), F.col("_range"))
+
+
+def advisory_scan(packages: DataFrame, advisories: DataFrame) -> DataFrame:
     """Package occurrences inside an advisory's version range ('affected') or not decidable
     ('unevaluated'); pairs outside the range are absent.
 
@@ -40,19 +38,63 @@ def advisory_scan(packages: DataFrame, advisories: DataFrame,
     joined by ',' (all must hold) with an optional trailing ' (...)' note;
     versions compare as dotted numbers after removing one leading 'v'.
     """
-    adv = bounded_broadcast(prepared_advisories(advisories), broadcast_rows)
     pkgs = packages.select("path", "artifact_seq", "repository", "ecosystem", "package_name",
                            "installed_version",
                            parse_version(F.col("installed_version")).alias("_v"))
-    pairs = pkgs.join(adv, ["ecosystem", "package_name"])
-    status = range_status(F.col("_v"), F.col("_range"))
+    pairs = pkgs.join(prepared_advisories(advisories), [*PACKAGE])
     return pairs.select(
         "path", "artifact_seq", "repository", "ecosystem", "package_name", "installed_version",
         "vulnerability_id", "version_constraint", "severity", "fixed_version",
-        status.alias("status"),
+        _status().alias("status"),
     ).where(F.col("status").isNotNull())
 
 
+def upgrade_targets(advisories: DataFrame) -> DataFrame:
+    """Per package: fixed versions that none of its advisories covers, lowest first.
+
+    Only the advisories of one package are compared with each other.
+    """
+    known = prepared_advisories(advisories).groupBy(*PACKAGE).agg(
+        F.collect_set("_range").alias("ranges"), F.collect_set("fixed_version").alias("versions"))
+    versions = F.transform("versions", lambda v: F.struct(version_order(v).alias("order"), v.alias("version")))
+
+    def safe(v: Column) -> Column:
+        return v["order"].isNotNull() & ~F.exists("ranges", lambda r: F.coalesce(range_status(v["order"], r) == "affected", F.lit(False)))
+
+    return known.select(*PACKAGE, F.array_sort(F.filter(versions, safe)).alias("targets"))
+
+
+def upgrade_plan(packages: DataFrame, advisories: DataFrame) -> DataFrame:
+    """Per affected package version of a repository: its advisories and the version to upgrade to.
+
+    ``target_version`` is the lowest fixed version above the installed one that no advisory
+    of the package covers, null if there is none.
+    """
+    affected = advisory_scan(packages, advisories).where("status = 'affected'").groupBy("repository", *PACKAGE, "installed_version").agg(
+        F.count_distinct("vulnerability_id").alias("advisories"))
+    installed = affected.withColumn("_order", version_order("installed_version"))
+    higher = F.filter("targets", lambda t: t["order"] > F.col("_order"))
+    return installed.join(upgrade_targets(advisories), [*PACKAGE], "left").select(
+        "repository", *PACKAGE, "installed_version", "advisories", F.get(higher, 0)["version"].alias("target_version"))
+
+
+def late_advisory_alerts(outputs: DataFrame, advisories: DataFrame) -> DataFrame:
+    """Packages hit by advisories published after their repository's latest bill of materials.
+
+    ``outputs`` are raw tool outputs (path, body, landed_at). Only the latest usable output of
+    a repository counts. An alert has the most severe of its advisories and the earliest
+    publication.
+    """
+    latest = latest_inventories(inventories(outputs))
+    packages = latest.select("repository", F.col("landed_at").alias("scanned_at"), F.inline("packages")).distinct()
+    pairs = packages.withColumn("_v", parse_version("installed_version")).join(prepared_advisories(advisories, "published_at"), [*PACKAGE])
+    hits = pairs.where((F.col("published_at") > F.col("scanned_at")) & (_status() == "affected"))
+    worst = F.min(F.struct(severity_rank("severity").alias("rank"), "severity"))["severity"]
+    return hits.groupBy("repository", *PACKAGE, "installed_version", "vulnerability_id", "scanned_at").agg(
+        worst.alias("severity"), F.min("published_at").alias("published_at")).select(
+        "repository", *PACKAGE, "installed_version", "vulnerability_id", "severity", "published_at", "scanned_at")
+
+
 def advisory_scan_agreement(matcher_findings: DataFrame, scan: DataFrame) -> DataFrame:
     """Per repository: identities found by both the external matcher and the advisory scan,
     by only one of them, and those the scan could not evaluate.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from scanlake.functions.names import STEP_OUTPUTS, checkout_name, report_repository
 from scanlake.functions.text import error_excerpt, error_signature
+from scanlake.operators.upsert import KeyedTable
 
 SCAN_STEPS = ("clone", "codeql_db", "codeql_analyze", "syft", "grype")
 
@@ -161,16 +162,26 @@ def ledger_state(rows: DataFrame) -> DataFrame:
         F.max("v").alias("v"), F.count(F.lit(1)).alias("received"))
 
 
-def merge_ledger_state(state: DataFrame, rows: DataFrame) -> DataFrame:
-    """Merge new ledger rows into a state from :func:`ledger_state` (or an earlier merge).
+def combined_ledger(states: DataFrame) -> DataFrame:
+    """One state from several, such as a stored one and that of a new batch.
 
     The winner rule is a maximum and ``received`` a sum, so the result does not
     depend on batch order and re-merging a batch only raises ``received``.
     """
-    return state.unionByName(ledger_state(rows)).groupBy(*LEDGER_KEY).agg(
+    return states.groupBy(*LEDGER_KEY).agg(
         F.max("v").alias("v"), F.sum("received").cast("bigint").alias("received"))
 
 
+def merge_ledger_state(state: DataFrame, rows: DataFrame) -> DataFrame:
+    """Merge new ledger rows into a state from :func:`ledger_state` (or an earlier merge)."""
+    return combined_ledger(state.unionByName(ledger_state(rows)))
+
+
+def ledger_table(folder: str) -> KeyedTable:
+    """The stored current ledger; merge states from :func:`ledger_state` into it."""
+    return KeyedTable(folder, LEDGER_KEY, combined_ledger)
+
+
 def ledger_view(state: DataFrame) -> DataFrame:
     """The current ledger table from a merge state."""
     return state.select(*LEDGER_KEY, F.col("v.status").alias("status"),

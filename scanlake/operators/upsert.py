@@ -1,4 +1,4 @@
-"""Keyed merge of exported findings into a master table.
+"""Keyed merges into stored tables, and the master table of exported findings.
 
 The master holds one row per finding identity -- repository, source tool
 (lower-cased), vulnerability id, location, package and installed version --
@@ -10,12 +10,17 @@ only ``sightings``.
 
 from __future__ import annotations
 
-import os
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scanlake.operators.findings_reports import detected_instant
+from scanlake.session import written
 
 FINDING_KEY = ("repository", "source_tool", "vulnerability_id", "location", "package_name",
                "installed_version")
@@ -34,13 +39,18 @@ def findings_state(rows: DataFrame) -> DataFrame:
         F.max("latest").alias("latest"), F.count(F.lit(1)).alias("sightings"))
 
 
-def merge_findings_state(state: DataFrame, rows: DataFrame) -> DataFrame:
-    """Merge a batch of exported findings into an existing state."""
-    return state.unionByName(findings_state(rows)).groupBy(*FINDING_KEY).agg(
+def combined_findings(states: DataFrame) -> DataFrame:
+    """One state from several, such as a stored one and that of a new batch."""
+    return states.groupBy(*FINDING_KEY).agg(
         F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
         F.max("latest").alias("latest"), F.sum("sightings").cast("bigint").alias("sightings"))
 
 
+def merge_findings_state(state: DataFrame, rows: DataFrame) -> DataFrame:
+    """Merge a batch of exported findings into an existing state."""
+    return combined_findings(state.unionByName(findings_state(rows)))
+
+
 def findings_master(state: DataFrame) -> DataFrame:
     """The master table's rows from a state."""
     return state.select(*FINDING_KEY, *[F.col(f"latest.{a}").alias(a) for a in ATTRIBUTES],
@@ -52,22 +62,63 @@ def findings_upsert(rows: DataFrame) -> DataFrame:
     return findings_master(findings_state(rows))
 
 
-def merge_versioned(spark: SparkSession, table_dir: str, batch: DataFrame, version: int,
-                    to_state, merge) -> str:
-    """Merge ``batch`` into the state stored under ``table_dir``; returns the new version's path.
+@dataclass(frozen=True)
+class KeyedTable:
+    """A stored table with one row per key, split into parts by a hash of the key.
 
-    ``to_state`` turns rows into a state and ``merge`` merges rows into a
-    state. Each merge writes a new version folder (``v<version>``) and never
-    rewrites the one it reads, so a failed merge leaves the previous version
-    intact and readers of a version never see a half-written one.
+    ``combine`` reduces rows of the same key to one. A merge rewrites only the parts that hold
+    keys of the batch. It writes them to a new folder and then adds one small file to
+    ``versions``, which says where each part now lies. So readers see a merge whole or not at
+    all, and a failed one changes nothing. Merges into one table must not run at the same time.
+    Old files stay; parts that ``versions`` no longer points to can be removed.
     """
-    prev = os.path.join(table_dir, f"v{version - 1}")
-    out = os.path.join(table_dir, f"v{version}")
-    state = merge(spark.read.parquet(prev), batch) if version > 0 else to_state(batch)
-    state.write.mode("errorifexists").parquet(out)
-    return out
-
 
-def merge_into_table(spark: SparkSession, table_dir: str, batch: DataFrame, version: int) -> str:
-    """Merge exported findings into the master table under ``table_dir`` (see :func:`merge_versioned`)."""
-    return merge_versioned(spark, table_dir, batch, version, findings_state, merge_findings_state)
+    folder: str
+    key: tuple[str, ...]
+    combine: Callable[[DataFrame], DataFrame]
+    parts: int = 64
+
+    def _versions(self, spark: SparkSession) -> DataFrame | None:
+        try:
+            return spark.read.parquet(f"{self.folder}/versions")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    def part_folders(self, spark: SparkSession) -> dict[int, str]:
+        """Where each non-empty part lies now."""
+        versions = self._versions(spark)
+        if versions is None:
+            return {}
+        last = versions.groupBy("part").agg(F.max(F.struct("version", "folder"))["folder"].alias("folder"))
+        return {r.part: f"{self.folder}/{r.folder}/part={r.part}" for r in last.collect()}
+
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The table's rows; none before the first merge."""
+        folders = self.part_folders(spark).values()
+        return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+    def merge(self, batch: DataFrame) -> DataFrame:
+        """Merge rows into the table and return it as it is then."""
+        spark, part = batch.sparkSession, F.pmod(F.xxhash64(*self.key), F.lit(self.parts)).cast("int")
+        batch = written(batch)
+        touched = [r.part for r in batch.select(part.alias("part")).distinct().collect()]
+        if touched:
+            folders = self.part_folders(spark)
+            stored = [folders[p] for p in touched if p in folders]
+            rows = self.combine(batch.unionByName(spark.read.schema(batch.schema).parquet(*stored))) if stored else batch
+            version, folder = self._next_version(spark), f"rows-{uuid.uuid4().hex[:12]}"
+            rows.withColumn("part", part).repartition(len(touched), "part").write.partitionBy("part").parquet(f"{self.folder}/{folder}")
+            entries = spark.createDataFrame([(version, p, folder) for p in touched], "version long, part int, folder string")
+            entries.coalesce(1).write.mode("append").parquet(f"{self.folder}/versions")
+        return self.read(spark, batch.schema)
+
+    def _next_version(self, spark: SparkSession) -> int:
+        versions = self._versions(spark)
+        return 0 if versions is None else versions.agg(F.max("version")).first()[0] + 1
+
+
+def findings_table(folder: str) -> KeyedTable:
+    """The stored master table of findings; merge states from :func:`findings_state` into it."""
+    return KeyedTable(folder, FINDING_KEY, combined_findings)

@@ -25,6 +25,7 @@ from scanlake.operators.parse import (
     packages_from_salvaged,
     parsed_grype,
     parsed_sarif,
+    report_findings,
     sarif_rows,
     syft_ledger,
 )
@@ -170,6 +171,38 @@ def dataset_files_load(files: DataFrame, out_dir: str) -> Dataset:
     return Dataset(*[read.parquet(os.path.join(out_dir, name)) for name in ("findings", "steps", "summaries")])
 
 
+def run_datasets_export(scan_runs: DataFrame, step_ledger: DataFrame, sarif_reports: DataFrame, grype_reports: DataFrame,
+                        run_ts, out_dir: str) -> DataFrame:
+    """One dataset document per scan run, each written as one complete JSON file.
+
+    A run's findings are those of the reports below a folder ``run-<run_id>``, in canonical
+    order; its steps are its ledger rows, repeated ones once. Files lie in
+    ``<out_dir>/run_id=<run_id>`` and load again with :func:`dataset_files_load`. Runs are
+    written in parallel; a document is held whole by one task. Returns the documents with
+    their totals.
+    """
+    json_options = {"ignoreNullFields": "false", "timeZone": "UTC"}
+    folders = F.filter(F.split(F.regexp_replace("path", "[^/]*$", ""), "/"), lambda part: part.startswith("run-"))
+    fields = [iso_text(F.col(c)).alias(c) if c == "detected_at" else F.col(c) for c in DATASET_FIELDS]
+    order = ["rank", "repository", "vulnerability_id", "source_tool", "path", "finding_seq"]
+    rows = report_findings(sarif_reports, grype_reports, run_ts).withColumn("rank", severity_rank("severity")).select(
+        F.explode(F.array_distinct(folders)).alias("folder"), *order, F.to_json(F.struct(*fields), json_options).alias("text"))
+    findings = rows.groupBy("folder").agg(F.array_sort(F.collect_list(F.struct(*order, "text"))).alias("findings"))
+    steps = step_ledger.select("run_id", *STEP_FIELDS, "recorded_at").distinct().groupBy("run_id").agg(
+        F.collect_list(F.struct(*STEP_FIELDS)).alias("step_results"))
+    runs = run_summary(scan_runs, step_ledger).withColumn("folder", F.format_string("run-%d", "run_id"))
+    whole = runs.join(findings, "folder", "left").join(steps, "run_id", "left")
+    total = F.coalesce(F.size("findings"), F.lit(0)).cast("bigint")
+    step_results = F.coalesce("step_results", F.array().cast(steps.schema["step_results"].dataType))
+    summary = F.struct(step_results.alias("step_results"), "repos_processed", "repos_failed", total.alias("total_vulnerabilities"),
+                       iso_text(F.col("started_at")).alias("started_at"), F.coalesce(iso_text(F.col("finished_at")), F.lit("")).alias("finished_at"))
+    listed = F.coalesce(F.array_join(F.transform("findings", lambda f: f["text"]), ","), F.lit(""))
+    document = F.concat(F.lit('{"vulnerabilities":['), listed, F.lit('],"summary":'), F.to_json(summary, json_options), F.lit("}"))
+    documents = write_step(whole.select("run_id", document.alias("document"), "repos_processed", "repos_failed", total.alias("total_vulnerabilities")))
+    documents.select("run_id", "document").write.partitionBy("run_id").mode("errorifexists").text(out_dir)
+    return documents
+
+
 def report_folder_build(spark: SparkSession, folder: str, run_ts, out_dir: str) -> DataFrame:
     """Findings of all static-analysis and dependency-match reports in a folder tree.
 

@@ -3,7 +3,7 @@
 ``tables_dir`` holds ``<table>.parquet`` for the project's tables
 (``finding_exports``, ``sarif_reports``, ``grype_reports``, ``syft_outputs``,
 ``step_ledger``, ``scan_runs``, ``repo_manifest``, ``checkout_files``,
-``advisories``). Parameters that a query needs take the defaults below;
+``sbom_history``, ``dataset_files``, ``advisories``). Parameters that a query needs take the defaults below;
 call the operators directly to choose others. Jobs that write tables or
 streaming checkpoints do so in a new folder under the session's shared work
 folder (``spark.checkpoint.dir``).
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from scanlake.operators import advisories as adv
 from scanlake.operators import findings_reports as fr
-from scanlake.operators import graph, insights, ledger, parse, snapshots, upsert
+from scanlake.operators import graph, history, insights, inventories, ledger, parse, snapshots, upsert
 from scanlake.plans import jobs
 from scanlake.session import new_work_dir
 from scanlake.sources.dataset import dataset_load as _dataset_load
@@ -184,8 +184,8 @@ def dataset_load(spark, d):
 
 def findings_upsert(spark, d):
     """Merge the exported findings into a keyed master table and return its rows."""
-    table = upsert.merge_into_table(spark, new_work_dir(spark, "findings-master"), _exports(spark, d), 0)
-    return upsert.findings_master(spark.read.parquet(table))
+    table = upsert.findings_table(new_work_dir(spark, "findings-master"))
+    return upsert.findings_master(table.merge(upsert.findings_state(_exports(spark, d))))
 
 
 def shared_vulnerability_clusters(spark, d):
@@ -221,6 +221,22 @@ def dataset_files_load(spark, d):
     return jobs.dataset_files_load(_t(spark, d, "dataset_files"), new_work_dir(spark, "dataset-files")).findings
 
 
+def run_datasets_export(spark, d):
+    """One dataset document per scan run, each written as a complete JSON file for hand-over."""
+    return jobs.run_datasets_export(_t(spark, d, "scan_runs"), _t(spark, d, "step_ledger"), _t(spark, d, "sarif_reports"),
+                                    _t(spark, d, "grype_reports"), REPORT_TIME, f"{new_work_dir(spark, 'run-datasets')}/documents")
+
+
+def remediation_lead_time(spark, d):
+    """Per repository and severity: findings, those resolved, and the days until they were gone."""
+    return history.remediation_lead_time(_t(spark, d, "dataset_files"))
+
+
+def open_findings_trend(spark, d):
+    """Findings open at the end of each day per severity, and the repositories that have them."""
+    return history.open_findings_trend(_t(spark, d, "dataset_files"))
+
+
 # ---------------------------------------------------------------------------
 # Reports and parsing
 
@@ -254,7 +270,7 @@ def current_findings(spark, d):
 
 
 def new_and_resolved_findings(spark, d):
-    """Finding identities that appeared ('new') or disappeared ('resolved') between the last two"""
+    """Findings that appeared ('new') or disappeared ('resolved') with each repository's latest report."""
     return snapshots.new_and_resolved_findings(_t(spark, d, "sarif_reports"), _t(spark, d, "grype_reports"),
                                                REPORT_TIME)
 
@@ -319,7 +335,7 @@ def sbom_inventory_build(spark, d):
 
 
 def advisory_scan(spark, d):
-    """Package occurrences inside an advisory's version range ('affected') or not decidable"""
+    """Packages inside an advisory's version range ('affected'), or with versions that can't be compared."""
     return adv.advisory_scan(_packages(spark, d), _t(spark, d, "advisories"))
 
 
@@ -345,6 +361,21 @@ def ecosystem_exposure(spark, d):
     return insights.ecosystem_exposure(adv.advisory_scan(_packages(spark, d), _t(spark, d, "advisories")))
 
 
+def upgrade_plan(spark, d):
+    """For each affected package of a repository, the lowest fixed version that no advisory covers."""
+    return adv.upgrade_plan(_packages(spark, d), _t(spark, d, "advisories"))
+
+
+def late_advisory_alerts(spark, d):
+    """Packages hit by advisories published after their repository's latest bill of materials."""
+    return adv.late_advisory_alerts(_t(spark, d, "sbom_history"), _t(spark, d, "advisories"))
+
+
+def sbom_changes(spark, d):
+    """Packages added, removed or changed in version between a repository's bills of materials."""
+    return inventories.sbom_changes(_t(spark, d, "sbom_history"))
+
+
 # ---------------------------------------------------------------------------
 # Ledger, runs, manifest and checkouts
 
@@ -370,7 +401,7 @@ def eligible_steps(spark, d):
 
 
 def export_changes(spark, d):
-    """Findings that appeared ('new') or disappeared ('resolved') between each repository's two"""
+    """Findings that appeared ('new') or disappeared ('resolved') with each repository's latest export."""
     return insights.export_changes(_exports(spark, d))
 
 
@@ -397,9 +428,8 @@ def failure_breakdown(spark, d):
 
 def ledger_upsert(spark, d):
     """Merge the arriving ledger rows into a keyed current table and return its rows."""
-    table = upsert.merge_versioned(spark, new_work_dir(spark, "ledger-current"), _t(spark, d, "step_ledger"), 0,
-                                   ledger.ledger_state, ledger.merge_ledger_state)
-    return ledger.ledger_view(spark.read.parquet(table))
+    table = ledger.ledger_table(new_work_dir(spark, "ledger-current"))
+    return ledger.ledger_view(table.merge(ledger.ledger_state(_t(spark, d, "step_ledger"))))
 
 
 def repo_step_status(spark, d):

@@ -87,15 +87,16 @@ class Dataset(NamedTuple):
 _DOCUMENT = StructType([StructField("vulnerabilities", ArrayType(_FINDING_STRUCT)), StructField("summary", _SUMMARY_STRUCT)])
 
 
-def parsed_datasets(files: DataFrame) -> DataFrame:
+def parsed_datasets(files: DataFrame, *carry: str) -> DataFrame:
     """``path`` and the parsed ``vulnerabilities`` and ``summary`` of each document in ``body``.
 
     A document is one JSON object with a list of vulnerabilities, or a bare array of
-    findings. For any other text ``vulnerabilities`` is null.
+    findings. For any other text ``vulnerabilities`` is null. ``carry`` names further columns
+    of ``files`` to keep.
     """
-    doc = files.select("path", parse_object("body", _DOCUMENT).alias("doc"), parse_array("body", _FINDING_STRUCT).alias("bare"))
+    doc = files.select("path", *carry, parse_object("body", _DOCUMENT).alias("doc"), parse_array("body", _FINDING_STRUCT).alias("bare"))
     listed = F.col("doc.vulnerabilities")
-    return doc.select("path", F.coalesce(listed, "bare").alias("vulnerabilities"),
+    return doc.select("path", *carry, F.coalesce(listed, "bare").alias("vulnerabilities"),
                       F.when(listed.isNotNull(), F.col("doc.summary")).alias("summary"))
 
 

@@ -15,6 +15,8 @@ TABLES = (
     "grype_reports",
     "syft_outputs",
     "finding_exports",
+    "sbom_history",
+    "dataset_files",
     "advisories",
 )
 

@@ -43,14 +43,28 @@ def test_findings_upsert_is_independent_of_batches(spark, size):
     assert _rows(again.drop("sightings")) == _rows(whole.drop("sightings"))
 
 
-def test_findings_upsert_table_versions(spark, tmp_dir):
+def test_merges_rewrite_only_the_parts_they_touch(spark, tmp_dir):
     exports = read_table(spark, _tables("sf0.001"), "finding_exports")
+    table = upsert.findings_table(os.path.join(tmp_dir, "master"))
     files = sorted(r[0] for r in exports.select("dataset_file").distinct().collect())
-    path = None
-    for v, chunk in enumerate([files[: len(files) // 2], files[len(files) // 2:]]):
-        path = upsert.merge_into_table(spark, tmp_dir, exports.where(F.col("dataset_file").isin(chunk)), v)
-    stored = upsert.findings_master(spark.read.parquet(path))
-    assert _rows(stored) == _rows(upsert.findings_upsert(exports))
+    for chunk in (files[: len(files) // 2], files[len(files) // 2:]):
+        stored = table.merge(upsert.findings_state(exports.where(F.col("dataset_file").isin(chunk))))
+    assert _rows(upsert.findings_master(stored)) == _rows(upsert.findings_upsert(exports))
+    before = table.part_folders(spark)
+    known = exports.limit(1)
+    repeated = table.merge(upsert.findings_state(known))
+    after = table.part_folders(spark)
+    assert sum(before[p] != after[p] for p in after) == 1 and before.keys() == after.keys()
+    assert repeated.agg(F.sum("sightings")).first()[0] == exports.count() + 1
+    # whoever read the table before the merge still reads the same rows
+    assert stored.agg(F.sum("sightings")).first()[0] == exports.count()
+
+
+def test_merging_nothing_leaves_a_readable_table(spark, tmp_dir):
+    nothing = read_table(spark, _tables("sf0.001"), "finding_exports").limit(0)
+    table = upsert.findings_table(os.path.join(tmp_dir, "master"))
+    assert table.merge(upsert.findings_state(nothing)).count() == 0
+    assert table.read(spark, upsert.findings_state(nothing).schema).count() == 0
 
 
 @pytest.mark.parametrize("size", ["sf0.01", "odd"])
@@ -246,11 +260,9 @@ def test_export_changes_match_pandas(spark, size):
     assert got == normalize_rows(want)
 
 
-def test_ledger_merges_into_a_versioned_table(spark, tmp_dir):
+def test_ledger_merges_into_a_stored_table(spark, tmp_dir):
     rows = read_table(spark, _tables("odd"), "step_ledger")
-    parts = rows.randomSplit([1.0, 1.0], seed=3)
-    path = None
-    for v, part in enumerate(parts):
-        path = upsert.merge_versioned(spark, tmp_dir, part, v, ledger.ledger_state, ledger.merge_ledger_state)
-    assert _rows(ledger.ledger_view(spark.read.parquet(path))) == _rows(ledger.ledger_upsert(rows))
-    assert os.path.isdir(os.path.join(tmp_dir, "v0"))  # the earlier version stays readable
+    table = ledger.ledger_table(os.path.join(tmp_dir, "ledger"))
+    for part in rows.randomSplit([1.0, 1.0], seed=3):
+        stored = table.merge(ledger.ledger_state(part))
+    assert _rows(ledger.ledger_view(stored)) == _rows(ledger.ledger_upsert(rows))

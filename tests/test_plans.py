@@ -62,17 +62,11 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "StringStartsWith(root,data/repos/)" in _plan(ledger.repo_language(runs))
 
 
-def test_advisories_broadcast_only_under_the_bound(spark):
+def test_no_broadcast_is_forced(spark):
     t = _tables()
     packages = parse.sbom_packages(spark.read.parquet(os.path.join(t, "syft_outputs.parquet")))
-    advisories = spark.read.parquet(os.path.join(t, "advisories.parquet"))
-
-    def hinted(df) -> bool:
-        return "strategy=broadcast" in df._jdf.queryExecution().analyzed().toString()
-
-    assert hinted(adv.advisory_scan(packages, advisories))
-    # above the bound no broadcast is forced; Spark's own size-based choice decides
-    assert not hinted(adv.advisory_scan(packages, advisories, broadcast_rows=10))
+    scan = adv.advisory_scan(packages, spark.read.parquet(os.path.join(t, "advisories.parquet")))
+    assert "strategy=broadcast" not in scan._jdf.queryExecution().analyzed().toString()
 
 
 @pytest.mark.parametrize("report", ["distinct_findings", "vulnerability_spread", "repo_severity_matrix",
