@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from scanlake.llm import (
     decontamination,
+    fill_in_middle,
     jaccard_join,
     language_id,
     language_model,
@@ -21,7 +22,9 @@ from scanlake.llm import (
     quality,
     token_counts,
     url_filter,
+    warc,
 )
+from scanlake.session import new_work_dir
 from scanlake.sources.tables import table_path
 
 #: Rules for page urls: host, beginning of the path, verdict.
@@ -120,3 +123,44 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     vectors = _table(spark, tables_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document as rearranged for filling in its middle, and as put together again."""
+    found = fill_in_middle.rearrange(_table(spark, tables_dir, "documents"))
+    found = found.withColumn("parts", fill_in_middle.parts(F.col("form"), F.col("arranged")))
+    restored = F.coalesce(F.concat("parts.prefix", "parts.middle", "parts.suffix"), "arranged")
+    return found.select(
+        "doc_id",
+        "n",
+        "form",
+        F.char_length("parts.prefix").cast("long").alias("prefix_chars"),
+        F.char_length("parts.middle").cast("long").alias("middle_chars"),
+        F.sha2("arranged", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What WARC archives of all pages hold, repeated payloads stored once."""
+    folder = new_work_dir(spark, "warc")
+    warc.write_pages(warc.with_revisits(_table(spark, tables_dir, "pages")), folder)
+    page = warc.page_of("warc_record_id").try_cast("long").alias("page_id")
+    response = warc.read_archives(spark, folder, "warc_record_id string, warc_type string, payload binary", {"warc_type": "response"})
+    header = "warc_record_id string, warc_type string, warc_refers_to string, warc_payload_digest string, http_headers string"
+    revisit = warc.read_archives(spark, folder, header, {"warc_type": "revisit"})
+    return response.select(
+        page,
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        warc.payload_digest(F.col("payload")).alias("payload_digest"),
+        F.col("warc_type").alias("record_type"),
+        F.lit(None).cast("long").alias("refers_to"),
+    ).unionByName(
+        revisit.select(
+            page,
+            F.regexp_extract("http_headers", r"(?i)\nContent-Length: (\d+)", 1).cast("long").alias("payload_bytes"),
+            F.substring_index("warc_payload_digest", ":", -1).alias("payload_digest"),
+            F.col("warc_type").alias("record_type"),
+            warc.page_of("warc_refers_to").try_cast("long").alias("refers_to"),
+        )
+    )
