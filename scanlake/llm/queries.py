@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanlake.llm import (
+    alignment,
     decontamination,
     fill_in_middle,
     jaccard_join,
@@ -24,7 +25,7 @@ from scanlake.llm import (
     url_filter,
     warc,
 )
-from scanlake.session import new_work_dir
+from scanlake.session import new_work_dir, written
 from scanlake.sources.tables import table_path
 
 #: Rules for page urls: host, beginning of the path, verdict.
@@ -164,3 +165,13 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
             warc.page_of("warc_refers_to").try_cast("long").alias("refers_to"),
         )
     )
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers fall into groups in every document, and how usual their links are."""
+    ranks_file, model_file = _tokenizer("byte_bpe_50k.tiktoken"), _tokenizer("piece_bpe_32k.model")
+    found = alignment.align(_table(spark, tables_dir, "documents"), lambda: (alignment.ByteLevel(ranks_file), alignment.Pieces(model_file)))
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    aligned = written(found.select("doc_id", "n_a", "n_b", F.size("links").cast("long").alias("n_groups"), groups, "links"))
+    rated = alignment.rate_links(aligned, len(alignment.Pieces(model_file).tokens))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
