@@ -193,6 +193,7 @@ def write_pages(pages: DataFrame, path: str) -> None:
     Each is an HTTP response in UTF-8. A page that refers to another becomes a revisit
     record: it has the HTTP head and the payload's digest, not the payload. Line breaks in
     urls are percent-encoded. Spark's text writer commits the files, so tasks may be repeated.
+    Each file is compressed as a whole, for reading from its start.
     """
     head = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
@@ -216,4 +217,4 @@ def write_pages(pages: DataFrame, path: str) -> None:
     }
     lines = [F.concat(F.lit(f"{name}: "), value) for name, value in fields.items()]
     header = F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines, F.lit("\r\n"))
-    pages.select(F.concat(header, head, body)).write.option("lineSep", "\r\n\r\n").text(path)
+    pages.select(F.concat(header, head, body)).write.text(path, compression="gzip", lineSep="\r\n\r\n")
