@@ -8,6 +8,7 @@ counts at the ends of its words.
 
 from __future__ import annotations
 
+import gc
 import math
 
 import pyarrow as pa
@@ -18,6 +19,9 @@ WORD_START = "▁"
 TRIE_NODES = 1_000_000
 TRIE_DEPTH = 64
 
+#: Key of a piece's score in the trie of pieces, beside its next characters.
+SCORE = ""
+
 
 def piece_scores(model_file: str) -> dict[str, float]:
     """Log-probability of each ordinary piece, by Zipf's law from its rank.
@@ -38,29 +42,38 @@ class SharedTrie:
     """Counts the pieces in the likeliest segmentation of words, ties to fewer pieces.
 
     A character that no piece covers counts as its UTF-8 bytes, each less likely than any
-    piece.
+    piece. Each node keeps the pieces that have begun but not ended there, as places in a
+    trie of all pieces, so the next character finds those that it ends without a search.
     """
 
     def __init__(self, scores: dict[str, float]):
-        self.scores = scores
-        self.longest = max(map(len, scores), default=1)
         self.byte_score = min(scores.values(), default=-1.0) - 1
+        self.pieces: dict = {}
+        for piece, score in scores.items():
+            place = self.pieces
+            for character in piece:
+                place = place.setdefault(character, {})
+            place[SCORE] = score
         self.clear()
 
     def clear(self) -> None:
-        self.children: dict = {}
+        self.root: tuple = ((0.0, 0), (), {})
         self.nodes = 0
         self.counts: dict[str, int] = {}
 
-    def _forward(self, word: str, end: int, path: list) -> tuple[float, int]:
-        """Best (score, -pieces) of word[:end]; path ends with those of the shorter prefixes."""
-        size = len(word[end - 1].encode("utf-8", "surrogatepass"))
-        best = (path[-1][0] + size * self.byte_score, path[-1][1] - size)
-        for length in range(1, min(self.longest, end) + 1):
-            score = self.scores.get(word[end - length : end])
-            if score is not None:
-                best = max(best, (path[-length][0] + score, path[-length][1] - 1))
-        return best
+    def _next(self, node: tuple, character: str) -> tuple:
+        """The node after ``character``: best (score, -pieces) so far, open pieces, children."""
+        state, begun, _ = node
+        size = 1 if character < "\x80" else len(character.encode("utf-8", "surrogatepass"))
+        best, still_open = (state[0] + size * self.byte_score, state[1] - size), []
+        for place, before in (*begun, (self.pieces, state)):
+            place = place.get(character)
+            if place is not None:
+                still_open.append((place, before))
+                score = place.get(SCORE)
+                if score is not None:
+                    best = max(best, (before[0] + score, before[1] - 1))
+        return best, still_open, {}
 
     def count(self, word: str) -> int:
         known = self.counts.get(word)
@@ -68,19 +81,16 @@ class SharedTrie:
             return known
         if self.nodes > TRIE_NODES:
             self.clear()
-        text, children, path = WORD_START + word, self.children, [(0.0, 0)]
-        for end in range(1, len(text) + 1):
-            if end <= TRIE_DEPTH:
-                node = children.get(text[end - 1])
-                if node is None:
-                    node = children[text[end - 1]] = (self._forward(text, end, path), {})
-                    self.nodes += 1
-                state, children = node
-            else:
-                state = self._forward(text, end, path)
-                del path[: -self.longest]
-            path.append(state)
-        pieces = -path[-1][1]
+        text, node = WORD_START + word, self.root
+        for character in text[:TRIE_DEPTH]:
+            child = node[2].get(character)
+            if child is None:
+                child = node[2][character] = self._next(node, character)
+                self.nodes += 1
+            node = child
+        for character in text[TRIE_DEPTH:]:
+            node = self._next(node, character)
+        pieces = -node[0][1]
         if len(text) <= TRIE_DEPTH:
             self.counts[word] = pieces
         return pieces
@@ -98,11 +108,15 @@ def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
 
     def count(batches):
         trie = SharedTrie(piece_scores(model_file))
-        for batch in batches:
-            words = [(text.as_py() or "").split() for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(map(len, words), pa.int64()), pa.array([sum(map(trie.count, w)) for w in words], pa.int64())],
-                ["doc_id", "n_words", "n_tokens"],
-            )
+        gc.disable()  # the trie has no cycles, and looking for them takes longer than counting
+        try:
+            for batch in batches:
+                words = [(text.as_py() or "").split() for text in batch.column(1)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array(map(len, words), pa.int64()), pa.array([sum(map(trie.count, w)) for w in words], pa.int64())],
+                    ["doc_id", "n_words", "n_tokens"],
+                )
+        finally:
+            gc.enable()
 
     return docs.select("doc_id", "text").mapInArrow(count, f"doc_id {id_type}, n_words long, n_tokens long")
