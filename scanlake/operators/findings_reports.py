@@ -164,19 +164,13 @@ def _materialized(df: DataFrame) -> DataFrame:
 def _long_crosstab(counts: DataFrame, row: str, col: str) -> DataFrame:
     """Every (row value, col value) pair of a small count table, absent pairs 0.
 
-    Built as a pivot then an unpivot of the already aggregated counts, so the
-    zero cells come from ``na.fill`` rather than from a join. Pivot columns
-    are named by the hex code of each value, so values that differ only in
-    case stay separate columns.
+    Each row value is paired with the set of column values, which the result repeats for
+    every row anyway; a join with the counts fills the cells.
     """
-    coded = counts.withColumn("_code", F.hex(col))
-    wide = coded.groupBy(row).pivot("_code").agg(F.sum("n")).na.fill(0)
-    value_cols = [c for c in wide.columns if c != row]
-    if not value_cols:
-        return counts.select(row, col, "n").limit(0)
-    long = wide.unpivot([row], value_cols, "_code", "n")
-    return long.select(row, F.unhex("_code").cast("string").alias(col),
-                       F.col("n").cast("bigint").alias("n"))
+    values = counts.agg(F.collect_set(col)).scalar()
+    pairs = counts.select(row).distinct().withColumn("_values", values).select(row, F.explode("_values").alias(col))
+    cells = pairs.join(counts.groupBy(row, col).agg(F.sum("n").alias("n")), [row, col], "left")
+    return cells.select(row, col, F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
 
 
 def severity_tool_crosstab(findings: DataFrame) -> DataFrame:
