@@ -55,11 +55,13 @@ class QualityModel:
     def score(self, counts: np.ndarray) -> np.ndarray:
         if not len(self.labels):
             return np.full(len(counts), 0.5)
-        cosines = self.vectors(counts) @ self.neighbours.T
+        vectors = self.vectors(counts)
+        cosines = vectors @ self.neighbours.T
         voters = min(self.voters, len(self.labels))
         nearest = np.argpartition(-cosines, voters - 1, axis=1)[:, :voters]
         weight = np.maximum(np.take_along_axis(cosines, nearest, 1), 0.0).astype(np.float64) ** 8 + 1e-9
-        return (weight * self.labels[nearest]).sum(axis=1) / weight.sum(axis=1)
+        votes = (weight * self.labels[nearest]).sum(axis=1) / weight.sum(axis=1)
+        return np.where(vectors.any(axis=1), votes, self.labels.mean())
 
 
 def fit(docs: DataFrame, labels: DataFrame, labelled_rows: int = 4096, voters: int = 25) -> QualityModel:
@@ -94,7 +96,8 @@ def fit(docs: DataFrame, labels: DataFrame, labelled_rows: int = 4096, voters: i
 def quality(model: QualityModel, text: Column) -> Column:
     """Score of a text column from 0 to 1, higher where label 1 is likelier.
 
-    Null texts count as empty; the whole text counts, however long.
+    Null texts count as empty; the whole text counts, however long. Empty texts have no
+    nearest neighbour and get the share of label 1 among all labelled documents.
     """
 
     @F.pandas_udf("double")
