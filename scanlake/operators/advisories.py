@@ -8,7 +8,7 @@ shuffles both sides (adaptive execution splits a skewed package key).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanlake.functions.severity import severity_rank
@@ -95,6 +95,33 @@ def late_advisory_alerts(outputs: DataFrame, advisories: DataFrame) -> DataFrame
         "repository", *PACKAGE, "installed_version", "vulnerability_id", "severity", "published_at", "scanned_at")
 
 
+def exposure_windows(outputs: DataFrame, advisories: DataFrame) -> DataFrame:
+    """Periods in which a repository's bills of materials held a version that an advisory covers.
+
+    ``outputs`` are raw tool outputs (path, body, landed_at). A window is a longest series of
+    successive usable outputs that all have such a version, which may change within it. It ends
+    when the next output lands, and is open (null) without one. Each distinct package version is
+    compared with the advisories once, however many outputs hold it.
+    """
+    listed = inventories(outputs).where("packages is not null")
+    order = Window.partitionBy("repository").orderBy("landed_at", "path")
+    steps = listed.select("path", "repository", F.struct(F.row_number().over(order).alias("step"), "path", "landed_at").alias("at"),
+                          F.lead("landed_at").over(order).alias("next"))
+    held = listed.select("path", F.inline("packages")).distinct()
+    version = [*PACKAGE, "installed_version"]
+    pairs = held.select(*version).distinct().withColumn("_v", parse_version("installed_version")).join(prepared_advisories(advisories, "published_at"), [*PACKAGE])
+    hits = pairs.where(_status() == "affected").groupBy(*version, "vulnerability_id").agg(F.min("published_at").alias("published_at"))
+    key = ["repository", *PACKAGE, "vulnerability_id"]
+    exposed = held.join(hits, version).join(steps, "path").drop("path")
+    # steps of one window differ from their rank among the exposed steps by the same number
+    window = F.col("at.step") - F.dense_rank().over(Window.partitionBy(*key).orderBy("at.step"))
+    found = exposed.withColumn("window", window).groupBy(*key, "window").agg(
+        F.min("at").alias("first"), F.max(F.struct("at.step", "next"))["next"].alias("exposed_until"),
+        F.array_sort(F.collect_set("installed_version")).alias("versions"), F.min("published_at").alias("published_at"))
+    return found.select("first.path", "repository", *PACKAGE, "vulnerability_id", "versions",
+                        F.col("first.landed_at").alias("exposed_from"), "exposed_until", "published_at")
+
+
 def advisory_scan_agreement(matcher_findings: DataFrame, scan: DataFrame) -> DataFrame:
     """Per repository: identities found by both the external matcher and the advisory scan,
     by only one of them, and those the scan could not evaluate.

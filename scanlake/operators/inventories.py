@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanlake.functions.jsondoc import parse_object, with_salvaged_json
-from scanlake.functions.names import report_repository
+from scanlake.functions.names import file_name, report_repository
+from scanlake.operators.ledger import checkout_entries
 from scanlake.schemas import SBOM_DOCUMENT
 from scanlake.session import written
 
@@ -53,3 +54,30 @@ def sbom_changes(outputs: DataFrame) -> DataFrame:
     change = F.when(F.size("versions_before") == 0, "added").when(F.size("versions_after") == 0, "removed").otherwise("changed")
     return sets.where("versions_before != versions_after").select(
         "path", "repository", "ecosystem", "package_name", change.alias("change"), "versions_before", "versions_after")
+
+
+#: Files that declare the dependencies of a project.
+MANIFESTS = ("pom.xml", "build.gradle", "build.gradle.kts", "pyproject.toml", "setup.py", "requirements.txt", "Pipfile")
+
+
+def dependency_blind_spots(checkout_files: DataFrame, outputs: DataFrame) -> DataFrame:
+    """For each dependency manifest in a checkout: packages the latest bill of materials took from it.
+
+    None means that the dependency scan is blind there. The latest usable output with a list of
+    artifacts counts; without one, ``packages`` and ``sbom_path`` are null. A package belongs to
+    every manifest among its locations, which may begin with one '/'.
+    """
+    entries = checkout_entries(checkout_files.where(~F.col("is_dir") & file_name("rel_path").isin(*MANIFESTS)), "repos")
+    manifests = entries.select("repository", F.col("rel_path").alias("manifest")).distinct()
+    usable = with_salvaged_json(outputs.select("path", report_repository("path").alias("repository"), "landed_at", "body"), "body")
+    artifacts = parse_object("json", SBOM_DOCUMENT)["artifacts"]
+    places = F.flatten(F.transform(artifacts, lambda a: F.transform(
+        F.coalesce(a["locations"], F.array()), lambda at: F.struct(
+            F.regexp_replace(at["path"], "^/", "").alias("manifest"), F.struct(a["type"], a["name"], a["version"]).alias("package")))))
+    named = F.array_distinct(F.filter(places, lambda p: file_name(p["manifest"]).isin(*MANIFESTS)))
+    listed = written(usable.where("status = 'ok'").where(artifacts.isNotNull()).select("path", "repository", "landed_at", named.alias("places")))
+    latest = latest_inventories(listed)
+    counts = latest.select("repository", F.inline("places")).groupBy("repository", "manifest").agg(F.count_distinct(F.struct("package")).alias("packages"))
+    known = manifests.join(latest.select("repository", F.col("path").alias("sbom_path")), "repository", "left").join(counts, ["repository", "manifest"], "left")
+    packages = F.when(F.col("sbom_path").isNotNull(), F.coalesce("packages", F.lit(0)))
+    return known.select("repository", "manifest", packages.alias("packages"), "sbom_path")

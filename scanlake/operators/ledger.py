@@ -274,7 +274,8 @@ def stale_repositories(manifest: DataFrame, ledger: DataFrame, as_of, days: int)
     return j.where(stale).select("repository", "last_code", "last_dependency")
 
 
-def _checkout_entries(checkout_files: DataFrame, folder: str) -> DataFrame:
+def checkout_entries(checkout_files: DataFrame, folder: str) -> DataFrame:
+    """repository and rel_path of the files listed for checkouts ('repos') or databases ('codeql-dbs')."""
     prefix = f"data/{folder}/"
     return checkout_files.where(F.col("root").startswith(prefix)).select(
         F.substring(F.col("root"), len(prefix) + 1, 1 << 20).alias("repository"), "rel_path")
@@ -290,9 +291,9 @@ def resume_pending_steps(manifest: DataFrame, checkout_files: DataFrame, sarif_r
     materials, match), whatever its body.
     """
     repos = manifest_names(manifest)
-    clone = _checkout_entries(checkout_files, "repos").where(F.col("rel_path") == ".git").select(
+    clone = checkout_entries(checkout_files, "repos").where(F.col("rel_path") == ".git").select(
         "repository", F.lit("clone").alias("step_name"))
-    db = _checkout_entries(checkout_files, "codeql-dbs").where(
+    db = checkout_entries(checkout_files, "codeql-dbs").where(
         F.col("rel_path") == "codeql-database.yml").select(
         "repository", F.lit("codeql_db").alias("step_name"))
 
@@ -324,7 +325,7 @@ QUERY_SUITE_SUFFIX = "-code-scanning.qls"
 
 
 def _root_flags(checkout_files: DataFrame) -> DataFrame:
-    entries = _checkout_entries(checkout_files, "repos")
+    entries = checkout_entries(checkout_files, "repos")
     root_entry = ~F.col("rel_path").contains("/")
     name = F.col("rel_path")
 

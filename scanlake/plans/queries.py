@@ -376,6 +376,16 @@ def sbom_changes(spark, d):
     return inventories.sbom_changes(_t(spark, d, "sbom_history"))
 
 
+def exposure_windows(spark, d):
+    """Periods in which a repository's bills of materials held a version that an advisory covers."""
+    return adv.exposure_windows(_t(spark, d, "sbom_history"), _t(spark, d, "advisories"))
+
+
+def dependency_blind_spots(spark, d):
+    """Per dependency manifest in a checkout: packages the latest bill of materials took from it."""
+    return inventories.dependency_blind_spots(_t(spark, d, "checkout_files"), _t(spark, d, "syft_outputs"))
+
+
 # ---------------------------------------------------------------------------
 # Ledger, runs, manifest and checkouts
 

@@ -162,6 +162,54 @@ def test_late_alerts_match_matching_the_latest_inventory(spark, size):
     assert _rows(got) == normalize_rows(want)
 
 
+@pytest.mark.parametrize("size", SIZES)
+def test_exposure_windows_match_a_walk_through_the_inventories(spark, size):
+    by_package = {k: list(g.itertuples()) for k, g in _pandas(size, "advisories").groupby(["ecosystem", "package_name"])}
+    want = []
+    for repository, outputs in _usable(_pandas(size, "sbom_history")).items():
+        windows = {}
+        for path, landed, listed in [o for o in outputs if o[2] is not None]:
+            hits = defaultdict(set)
+            for a in listed:
+                for x in by_package.get((a.get("type"), a.get("name")), []):
+                    if bf.range_status(a.get("version"), x.version_constraint) == "affected":
+                        hits[a["type"], a["name"], x.vulnerability_id].add((a["version"], x.published_at))
+            for key in windows.keys() - hits.keys():
+                start, found = windows.pop(key)
+                want.append((start, key, found, landed))
+            for key, found in hits.items():
+                windows.setdefault(key, ((path, repository, landed), set()))[1].update(found)
+        want += [(start, key, found, None) for key, (start, found) in windows.items()]
+    rows = [(path, repository, *key, sorted({v for v, _ in found}), landed.to_pydatetime(), until and until.to_pydatetime(), min(p for _, p in found).to_pydatetime())
+            for (path, repository, landed), key, found, until in want]
+    tables = os.path.join(data_root(), size)
+    got = advisories.exposure_windows(read_table(spark, tables, "sbom_history"), read_table(spark, tables, "advisories"))
+    assert _rows(got) == normalize_rows(rows) and any(r[7] for r in rows)
+
+
+@pytest.mark.parametrize("size", SIZES)
+def test_blind_spots_match_looking_up_each_manifest(spark, size):
+    found = {}
+    for repository, outputs in _usable(_pandas(size, "syft_outputs")).items():
+        listed = [(path, artifacts) for path, _, artifacts in outputs if artifacts is not None]
+        if listed:
+            packages = defaultdict(set)
+            for a in listed[-1][1]:
+                for at in a.get("locations") or []:
+                    if at.get("path") is not None:
+                        packages[at["path"].removeprefix("/")].add((a.get("type"), a.get("name"), a.get("version")))
+            found[repository] = listed[-1][0], packages
+    want = set()
+    for f in _pandas(size, "checkout_files").itertuples():
+        if f.is_dir is False and f.root and f.root.startswith("data/repos/") and f.rel_path and f.rel_path.split("/")[-1] in inventories.MANIFESTS:
+            repository = f.root.removeprefix("data/repos/")
+            path, packages = found.get(repository, (None, None))
+            want.add((repository, f.rel_path, None if path is None else len(packages.get(f.rel_path, ())), path))
+    tables = os.path.join(data_root(), size)
+    got = inventories.dependency_blind_spots(read_table(spark, tables, "checkout_files"), read_table(spark, tables, "syft_outputs"))
+    assert _rows(got) == normalize_rows(want) and any(r[2] for r in want)
+
+
 def test_a_broken_newer_inventory_hides_nothing(spark):
     # made-up outputs: the last one is cut short, the advisory comes after the good one
     body = json.dumps({"artifacts": [{"type": "npm", "name": "p", "version": "1.0"}]})
