@@ -13,14 +13,14 @@ starts gives the count of every passage in one pass, however long texts and temp
 from __future__ import annotations
 
 import math
-from pathlib import Path
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scanlake.session import written
 
-TEXTS = Path(__file__).with_name("license_texts")
+TEXTS = resources.files("scanlake.llm") / "license_texts"
 
 #: Usual names by SPDX license id; the GNU licenses without a version allow any.
 NAMES = {
@@ -33,8 +33,8 @@ NAMES = {
     "LicenseRef-BSD": ["BSD License", "BSD-style License"],
     "MPL-1.1": ["Mozilla Public License, Version 1.1", "Mozilla Public License 1.1", "MPL 1.1"],
     "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0", "Mozilla Public License, v. 2.0", "MPL 2.0"],
-    "EPL-1.0": ["Eclipse Public License, Version 1.0", "Eclipse Public License 1.0", "Eclipse Public License v1.0", "EPL 1.0"],
-    "EPL-2.0": ["Eclipse Public License, Version 2.0", "Eclipse Public License 2.0", "Eclipse Public License v2.0", "EPL 2.0"],
+    "EPL-1.0": ["Eclipse Public License, Version 1.0", "Eclipse Public License 1.0", "Eclipse Public License v1.0", "Eclipse Public License - v 1.0", "EPL 1.0"],
+    "EPL-2.0": ["Eclipse Public License, Version 2.0", "Eclipse Public License 2.0", "Eclipse Public License v2.0", "Eclipse Public License - v 2.0", "EPL 2.0"],
     "BSL-1.0": ["Boost Software License, Version 1.0", "Boost Software License 1.0"],
     "OFL-1.1": ["SIL Open Font License, Version 1.1", "SIL Open Font License 1.1"],
     "Zlib": ["zlib License"],
@@ -71,19 +71,36 @@ for _id, _long, _versions in [
 #: Wordings around a name.
 WORDINGS = ["licensed under {}", "released under {}", "under the {}", "under the terms of the {}", "License: {}"]
 
-#: Templates of up to so many words are notices, which must agree in all numbers: those tell versions apart.
+#: Wordings around a short name such as MIT, which means a license only beside a word that says so.
+SHORT_NAME_WORDINGS = ["licensed under {}", "licensed under the {}", "under the {} license", "License: {}"]
+
+#: Templates of up to so many words are notices, which must agree in all numbers and in the words
+#: of the license's name: those tell licenses and their versions apart.
 NOTICE_WORDS = 50
 
+#: Words of notices that tell no license apart.
+_GENERAL = set(
+    "licensed released under the terms of license licenses spdx identifier public general software version v as published by free "
+    "foundation either or at your option any later international unported universal style".split()
+)
+
 #: Frequent words, the last to tell whether a text can hold a notice.
 _FREQUENT = {"under", "the", "terms", "of", "this", "is", "by", "or", "and", "any", "to", "in", "for", "as", "with", "version"}
 _SEPARATOR = r"[^\p{L}\p{N}]+"
 
 
+def _notices(name: str) -> list[str]:
+    if "license" in name.lower() or any(map(str.isdigit, name)):
+        return [wording.format(name) for wording in WORDINGS]
+    more = [f"under the terms of the {name}"] if "GPL" in name else []
+    return [wording.format(name) for wording in SHORT_NAME_WORDINGS] + more
+
+
 def notice_templates(spark: SparkSession) -> DataFrame:
     """license and notice: the usual wordings for each license, and full license texts."""
-    rows = [(i, wording.format(name)) for i, names in NAMES.items() for name in names for wording in WORDINGS]
+    rows = [(i, notice) for i, names in NAMES.items() for name in names for notice in _notices(name)]
     rows += [(i, f"SPDX-License-Identifier: {i}") for i in NAMES if not i.startswith("LicenseRef")]
-    rows += [(path.stem, path.read_text("utf-8")) for path in sorted(TEXTS.glob("*.txt"))]
+    rows += [(text.name.removesuffix(".txt"), text.read_text("utf-8")) for text in sorted(TEXTS.iterdir(), key=lambda t: t.name)]
     return spark.createDataFrame(rows, "license string, notice string")
 
 
@@ -120,6 +137,18 @@ def _telling_bigrams(bigrams: set[str], needed: float) -> list[str]:
     return frequent_first[math.ceil(needed) - 1 :]
 
 
+def _required(bigrams: list[str]) -> set[str]:
+    """Bigrams of a notice that a passage must have: those with numbers, and one for each word of the name.
+
+    Of a notice with up to three, all, if those don't speak of a license.
+    """
+    required = {b for b in bigrams if any(map(str.isdigit, b))}
+    pairs = [b.split(" ") for b in bigrams]
+    for word in {w for pair in pairs for w in pair} - _GENERAL:
+        required.add(" ".join(next((p for p in pairs if p[0] == word), None) or next(p for p in pairs if p[1] == word)))
+    return required if len(bigrams) > 3 or any("license" in b for b in required) else set(bigrams)
+
+
 def find_notices(docs: DataFrame, templates: DataFrame, threshold: float = 0.8) -> DataFrame:
     """doc_id, line, license, similarity and notice for each passage that resembles a template.
 
@@ -139,7 +168,7 @@ def find_notices(docs: DataFrame, templates: DataFrame, threshold: float = 0.8)
         if own:
             telling |= _telling_words(own, least * len(own) - 1e-9)
             telling_pairs.update(_telling_bigrams(own, least * len(own) - 1e-9))
-            exact = {b for b in own if len(bigrams) < NOTICE_WORDS and any(map(str.isdigit, b))}
+            exact = _required(bigrams) if len(bigrams) < NOTICE_WORDS else set()
             last = {b: i for i, b in enumerate(bigrams)}
             repeated = next(i for i, b in enumerate(bigrams) if last[b] == i)
             template = (number, license_id, len(bigrams), len(own), len(exact), repeated)
