@@ -7,12 +7,13 @@ suffix filters drop most pairs that can't reach the threshold, and the rest is v
 once on the whole sets.
 
 A shingle shared by many classes never pairs them all. Rounds of stars pair each class
-with one leader per shingle and merge what is similar; only classes that are still apart
-are then paired with each other.
+with one leader per shingle and merge what is similar, as long as each round halves the
+pairs that are left; only classes that are still apart are then paired with each other.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from itertools import count
 
@@ -31,10 +32,10 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 FREQUENT_SHINGLES = 1 << 20
 COUNTED_TOGETHER = 4_000_000
-OFTEN = 3
+OFTEN = 2
 SLICE_BITS = 9
 PACKED_TOGETHER = 256
-PAIRS_PER_ROW = 50
+PAIRS_PER_ROW = 2
 
 _FACTORS = np.cumprod(np.full(SHINGLE_WORDS, 0x9E3779B97F4A7C15, np.uint64))
 
@@ -68,7 +69,7 @@ def _profiles(docs: DataFrame) -> DataFrame:
     """One pass over the texts, with two kinds of rows.
 
     One for each document: doc_id, n and set_id (hash of the set, null if empty). One, with
-    a null n, for each shingle that ``OFTEN`` documents of a task share: shingle and times.
+    a null n, for each shingle that ``OFTEN`` different sets of a task share: shingle and times.
     """
     id_type = docs.schema["doc_id"].dataType
     schema = pa.schema([("doc_id", to_arrow_type(id_type)), *((name, pa.int64()) for name in ("n", "set_id", "shingle", "times"))])
@@ -85,17 +86,18 @@ def _profiles(docs: DataFrame) -> DataFrame:
         return rows(shingle=ordered[first[times >= OFTEN]], times=times[times >= OFTEN])
 
     def profile(batches):
-        held, size = [], 0
+        held, size = {}, 0
         for batch in batches:
             sets = [shingle_set(text.as_py()) for text in batch.column(1)]
             ids = [_set_id(s.tobytes()) for s in sets]
             yield rows(doc_id=batch.column(0), n=list(map(len, sets)), set_id=ids)
-            held += sets
-            size += sum(map(len, sets))
+            new = {i: s for i, s in zip(ids, sets, strict=True) if i not in held}
+            held |= new
+            size += sum(map(len, new.values()))
             if size > COUNTED_TOGETHER:
-                yield shared(held)
-                held, size = [], 0
-        yield shared(held)
+                yield shared(list(held.values()))
+                held, size = {}, 0
+        yield shared(list(held.values()))
 
     return docs.select("doc_id", "text").mapInArrow(
         profile, f"doc_id {id_type.simpleString()}, n long, set_id long, shingle long, times long"
@@ -209,6 +211,15 @@ def _similar(pairs: DataFrame, outlines: DataFrame, classes: DataFrame, docs: Da
     return _passing(near, sets, _is_similar)
 
 
+def _may_be_first(n_a, place_a, n_b, place_b):
+    """Whether a common shingle at these places can be the first one that two similar sets share.
+
+    All that they share then lies from there on, in either set.
+    """
+    shared = PERCENT * (n_a + n_b)
+    return ((100 + PERCENT) * (n_a - place_a) >= shared) & ((100 + PERCENT) * (n_b - place_b) >= shared)
+
+
 def _side(rows: DataFrame, name: str) -> DataFrame:
     renamed = {c: f"{c}_{name}" for c in rows.columns if c != "shingle"} | {"set_id": name}
     return rows.withColumnsRenamed(renamed)
@@ -222,7 +233,7 @@ def _star_pairs(rows: DataFrame, star: int) -> DataFrame:
     leader = F.min(F.struct(F.xxhash64("set_id", F.lit(star)), *rows.columns)).alias("leader")
     leaders = rows.groupBy("shingle").agg(leader).select("leader.*").select(rows.columns)
     met = _side(rows, "a").join(_side(leaders, "b"), "shingle").where("label_a <> label_b")
-    met = met.where(_reaches(F.least("n_a", "n_b"), F.col("n_a"), F.col("n_b")))
+    met = met.where(_may_be_first(*map(F.col, ("n_a", "place_a", "n_b", "place_b"))))
     return met.select("a", "b").distinct()
 
 
@@ -241,10 +252,10 @@ def _remaining_pairs(rows: DataFrame, apart: DataFrame) -> DataFrame:
     """
     outside = rows.join(apart.select("shingle", "main"), "shingle").where("label <> main")
     met = _side(outside, "a").join(_side(rows, "b"), "shingle").where("label_a <> label_b and (label_b = main_a or a < b)")
-    met = met.where(_reaches(F.least("n_a", "n_b"), F.col("n_a"), F.col("n_b")))
+    met = met.where(_may_be_first(*map(F.col, ("n_a", "place_a", "n_b", "place_b"))))
     flip = F.col("a") > F.col("b")
     pair = [F.when(flip, F.col(f"{c}{y}")).otherwise(F.col(f"{c}{x}")).alias(f"{c}{x}") for c in ("", "n_", "place_") for x, y in ("ab", "ba")]
-    # All common prefix shingles of the pair are here; what else is common follows the last of them.
+    # Whatever else the two sets share follows the last of the shingles met here.
     rest = F.least(F.col("n_a") - F.max("place_a"), F.col("n_b") - F.max("place_b")) - 1
     counted = met.select(pair).groupBy("a", "b", "n_a", "n_b").agg((F.count("*") + rest).alias("most"))
     return counted.where(_reaches(F.col("most"), F.col("n_a"), F.col("n_b"))).select("a", "b")
@@ -274,17 +285,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     paired = classes.join(rows.select("set_id").distinct(), "set_id", "left_semi").select("set_id", "first").checkpoint()
     outlines = _sets(keep_possible(docs, "doc_id", paired.select("first"), paired.count()), _outline).checkpoint()
 
-    links, size, stuck = None, rows.count(), False
+    links, size, before = None, rows.count(), math.inf
     labelled = rows.withColumn("label", F.col("set_id"))
     nodes = paired.select(F.col("set_id").alias("node"))
     for star in count():
         apart = written(_apart(labelled))
         work = apart.agg(F.sum("pairs")).first()[0] or 0
-        last = work <= PAIRS_PER_ROW * size or stuck
+        last = work <= PAIRS_PER_ROW * size or work > before / 2
+        before = work
         left = labelled.join(apart.select("shingle"), "shingle", "left_semi")
         pairs = _remaining_pairs(left, apart) if last else _star_pairs(left, star)
         found = written(_similar(pairs, outlines, paired, docs))
-        stuck = found.isEmpty()
         if links is not None:
             found = links.unionByName(found)
         links = found
