@@ -10,13 +10,19 @@ or over the documents of one finding, never over all findings of a repository.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from scanlake.operators.upsert import FINDING_KEY
+from scanlake.operators.upsert import FINDING_KEY, KeyedTable
 from scanlake.session import written
 from scanlake.sources.dataset import parsed_datasets, utc_date
 
+#: Rows of the stored periods; ``revision`` is the batch that wrote them.
+PERIODS = StructType([*(StructField(c, StringType()) for c in FINDING_KEY), StructField("period", LongType()), StructField("severity", StringType()),
+                      StructField("opened_at", TimestampType()), StructField("closed_at", TimestampType()), StructField("documents", LongType()),
+                      StructField("revision", LongType())])
+
 
 def plain_severity(severity: Column) -> Column:
     """Severity without surrounding spaces, in lower case; null counts as 'unknown'."""
@@ -96,3 +102,64 @@ def open_findings_trend(files: DataFrame) -> DataFrame:
     levels = changes.select("severity", "day", F.sum("n").over(days).alias("open_findings"), F.sum("r").over(days).alias("repositories"),
                             F.coalesce(F.date_sub(F.lead("day").over(days), 1), F.lit(last_day).cast("date")).alias("last"))
     return levels.where("open_findings > 0").select(F.explode(F.sequence("day", "last")).alias("day"), "severity", "open_findings", "repositories")
+
+
+def covered_findings(files: DataFrame) -> DataFrame:
+    """One row for each document and repository it covers, with the repository's findings there."""
+    covering = document_facts(files).select(F.explode("covers").alias("repository"), "at", "findings")
+    return covering.withColumn("findings", F.expr("filter(findings, f -> f.repository = repository)"))
+
+
+def _one_per_document(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("repository", "at").agg(F.min("findings").alias("findings"))
+
+
+def finding_periods(covered: DataFrame) -> DataFrame:
+    """Every period in which a finding was open, from the rows of :func:`covered_findings`.
+
+    A period is a longest series of successive documents covering the repository that all hold
+    the finding. It closes with the next such document, and is open (null) without one. Its
+    severity is that of its last document.
+    """
+    order = Window.partitionBy("repository").orderBy("at")
+    steps = _one_per_document(covered).select(
+        F.row_number().over(order).alias("step"), F.col("at.written_at").alias("at"), F.lead("at.written_at").over(order).alias("next"), "findings")
+    seen = steps.select("step", "at", "next", F.inline("findings")).groupBy(*FINDING_KEY, "step", "at", "next").agg(F.min("severity").alias("severity"))
+    # steps of one period differ from their rank among the finding's steps by the same number
+    series = F.col("step") - F.row_number().over(Window.partitionBy(*FINDING_KEY).orderBy("step"))
+    periods = seen.withColumn("series", series).groupBy(*FINDING_KEY, "series").agg(
+        F.min("at").alias("opened_at"), F.max(F.struct("step", "next", "severity")).alias("last"), F.count("*").alias("documents"))
+    number = F.row_number().over(Window.partitionBy(*FINDING_KEY).orderBy("series")).cast("long")
+    return periods.select(*FINDING_KEY, number.alias("period"), "last.severity", "opened_at", F.col("last.next").alias("closed_at"), "documents")
+
+
+def _newest_revision(rows: DataFrame) -> DataFrame:
+    newest = rows.groupBy("repository").agg(F.max("revision").alias("revision"))
+    return rows.join(newest, ["repository", "revision"], "left_semi").distinct().select(rows.columns)
+
+
+class FindingHistory:
+    """A stored table of finding periods, kept up to date as documents arrive in any order.
+
+    Beside the periods lie the findings of each document, so that a late one corrects earlier
+    periods. A batch rewrites only the parts of both tables that hold its repositories, whose
+    periods are then replaced as a whole. Adding a batch again changes nothing.
+    """
+
+    def __init__(self, folder: str, parts: int = 64):
+        self._documents = KeyedTable(f"{folder}/documents", ("repository",), _one_per_document, parts)
+        self._periods = KeyedTable(f"{folder}/periods", ("repository",), _newest_revision, parts)
+
+    def add(self, files: DataFrame, revision: int) -> None:
+        """Merge documents (path, body, written_at); revisions must not fall from one batch to the next."""
+        batch = written(covered_findings(files))
+        if batch.isEmpty():
+            return
+        self._documents.merge(batch)
+        stored = self._documents.read(batch.sparkSession, batch.schema, self._documents.parts_of(batch))
+        concerned = stored.join(batch.select("repository").distinct(), "repository", "left_semi")
+        self._periods.merge(finding_periods(concerned).withColumn("revision", F.lit(revision).cast("long")))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The periods as they are now."""
+        return self._periods.read(spark, PERIODS).drop("revision")

@@ -11,11 +11,11 @@ only ``sightings``.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -94,22 +94,29 @@ class KeyedTable:
         last = versions.groupBy("part").agg(F.max(F.struct("version", "folder"))["folder"].alias("folder"))
         return {r.part: f"{self.folder}/{r.folder}/part={r.part}" for r in last.collect()}
 
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The table's rows; none before the first merge."""
-        folders = self.part_folders(spark).values()
+    def _part(self) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(self.parts)).cast("int")
+
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        """The parts that hold the keys of these rows."""
+        return [r.part for r in rows.select(self._part().alias("part")).distinct().collect()]
+
+    def read(self, spark: SparkSession, schema: StructType, parts: Collection[int] | None = None) -> DataFrame:
+        """The table's rows, or those of the given parts; none before the first merge."""
+        folders = [f for p, f in self.part_folders(spark).items() if parts is None or p in parts]
         return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
     def merge(self, batch: DataFrame) -> DataFrame:
         """Merge rows into the table and return it as it is then."""
-        spark, part = batch.sparkSession, F.pmod(F.xxhash64(*self.key), F.lit(self.parts)).cast("int")
+        spark = batch.sparkSession
         batch = written(batch)
-        touched = [r.part for r in batch.select(part.alias("part")).distinct().collect()]
+        touched = self.parts_of(batch)
         if touched:
             folders = self.part_folders(spark)
             stored = [folders[p] for p in touched if p in folders]
             rows = self.combine(batch.unionByName(spark.read.schema(batch.schema).parquet(*stored))) if stored else batch
             version, folder = self._next_version(spark), f"rows-{uuid.uuid4().hex[:12]}"
-            rows.withColumn("part", part).repartition(len(touched), "part").write.partitionBy("part").parquet(f"{self.folder}/{folder}")
+            rows.withColumn("part", self._part()).repartition(len(touched), "part").write.partitionBy("part").parquet(f"{self.folder}/{folder}")
             entries = spark.createDataFrame([(version, p, folder) for p in touched], "version long, part int, folder string")
             entries.coalesce(1).write.mode("append").parquet(f"{self.folder}/versions")
         return self.read(spark, batch.schema)

@@ -535,3 +535,10 @@ def export_stream_dedup(spark, d):
     schema = _exports(spark, d).schema
     stream.export_stream_dedup(spark, table_path(d, "finding_exports"), schema, sink, ckpt)
     return spark.read.parquet(sink)
+
+
+def finding_history(spark, d):
+    """Stream exported documents into a table of every period in which a finding was open."""
+    table, ckpt = _stream_dirs(spark, "finding-history")
+    stream.finding_history_stream(spark, table_path(d, "dataset_files"), _t(spark, d, "dataset_files").schema, table, ckpt)
+    return history.FindingHistory(table).read(spark)

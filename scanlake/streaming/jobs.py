@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from scanlake.operators.history import FindingHistory
 from scanlake.operators.parse import (
     grype_ledger,
     grype_rows,
@@ -192,3 +193,17 @@ def export_stream_dedup(spark: SparkSession, exports_path: str, exports_schema:
     writer = (distinct.writeStream.outputMode("append").format("parquet")
               .option("path", sink_dir).option("checkpointLocation", checkpoint_dir))
     return _run(writer, available_now)
+
+
+def finding_history_stream(spark: SparkSession, files_path: str, files_schema: StructType, table_dir: str,
+                           checkpoint_dir: str, max_files: int | None = None, available_now: bool = True):
+    """Keep the table of finding periods in ``table_dir`` up to date as exported documents land.
+
+    Batches may come late or out of order. One that a stop interrupts is added again on restart,
+    which changes nothing that it had already written.
+    """
+    history = FindingHistory(table_dir)
+    writer = (_source(spark, files_path, files_schema, max_files).writeStream
+              .foreachBatch(lambda df, batch_id: history.add(df, batch_id))
+              .option("checkpointLocation", checkpoint_dir))
+    return _run(writer, available_now)

@@ -90,6 +90,32 @@ def test_lead_times_and_backlog_match_a_walk_through_the_documents(spark, size):
     assert _rows(history.open_findings_trend(files)) == normalize_rows(_trend(docs))
 
 
+def _periods(docs):
+    for key in {k for _, _, found in docs for k in found}:
+        covering = [(at, found.get(key)) for at, covers, found in docs if key[0] in covers]
+        number, opened = 0, None
+        for i, (at, severity) in enumerate([*covering, (None, None)]):
+            if severity is not None:
+                number, opened, size = (number, opened, size + 1) if opened is not None else (number + 1, at, 1)
+            elif opened is not None:
+                yield (*key, number, covering[i - 1][1], opened.to_pydatetime(), at and at.to_pydatetime(), size)
+                opened = None
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "odd"])
+def test_periods_match_whatever_the_batches(spark, size, tmp_dir):
+    files = read_table(spark, os.path.join(data_root(), size), "dataset_files")
+    want = normalize_rows(_periods(_documents(_pandas(size, "dataset_files"))))
+    assert _rows(history.finding_periods(history.covered_findings(files))) == want and want
+    stored = history.FindingHistory(os.path.join(tmp_dir, "history"), parts=4)
+    # documents dealt by hash come out of order; the second batch comes twice, as after a stop
+    batches = [files.where(f"pmod(xxhash64(path), 2) = {i}") for i in range(2)]
+    for revision, i in enumerate([1, 0]):
+        stored.add(batches[i], revision)
+    stored.add(batches[0], 1)
+    assert _rows(stored.read(spark)) == want
+
+
 def _files(spark, documents):
     """Made-up documents: day, findings as {id: severity}, scanned repositories with their status."""
     rows = []
