@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 import os
+import time
 
 import pytest
 
 from scanlake.operators import findings_reports as fr
 from scanlake.operators import parse
 from scanlake.plans import jobs
-from scanlake.sources.reports import report_files
+from scanlake.sources.reports import _listed, report_files
 from scanlake.sources.tables import read_table
 from tests.conftest import data_root
 
@@ -34,7 +35,7 @@ def _write(folder: str, files: dict[str, str]) -> None:
 
 @pytest.mark.parametrize("scheme", ["", "file://", "viewfs://store"])
 def test_reports_of_a_folder_tree_keep_their_names(spark, tmp_dir, scheme):
-    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.store.link./tmp", "file:///tmp")
+    spark.sparkContext._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.store.link.{tmp_dir}", f"file://{tmp_dir}")
     folder = os.path.join(tmp_dir, "a [b] $c")
     _write(folder, dict.fromkeys(REPORT_TREE, REPORT) | {"codeql/empty.sarif": "", "codeql/.empty.sarif": ""})
     rows = report_files(spark, scheme + folder + "/", "codeql").collect()
@@ -43,6 +44,13 @@ def test_reports_of_a_folder_tree_keep_their_names(spark, tmp_dir, scheme):
     assert all(r.landed_at for r in rows)
 
 
+def test_many_reports_are_listed_without_a_process_for_each(spark, tmp_dir):
+    _write(tmp_dir, {f"codeql/r{i}.sarif": "{}" for i in range(3000)})
+    start = time.monotonic()
+    assert len(_listed(spark, tmp_dir)[2]) == 3000
+    assert time.monotonic() - start < 3
+
+
 def test_missing_folders_have_no_reports_but_unreachable_storage_fails(spark, tmp_dir):
     assert report_files(spark, os.path.join(tmp_dir, "missing"), "codeql").count() == 0
     assert report_files(spark, tmp_dir, "codeql").count() == 0
