@@ -40,6 +40,14 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
+def _weighted(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Weighted roots of each row's shares, made in one array: the labelled sample's is large."""
+    rows = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    np.sqrt(rows, out=rows)
+    rows *= weights
+    return rows
+
+
 @dataclass(frozen=True)
 class QualityModel:
     weights: np.ndarray  # inverse document frequency of each bucket
@@ -49,8 +57,7 @@ class QualityModel:
     voters: int
 
     def vectors(self, counts: np.ndarray) -> np.ndarray:
-        shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-        return _unit((np.sqrt(shares) * self.weights) @ self.directions)
+        return _unit(_weighted(counts, self.weights) @ self.directions)
 
     def score(self, counts: np.ndarray) -> np.ndarray:
         if not len(self.labels):
@@ -84,13 +91,16 @@ def fit(docs: DataFrame, labels: DataFrame, labelled_rows: int = 4096, voters: i
             yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary()), batch.column(1)], ["counts", "quality"])
 
     sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "quality")
-    rows = sample.mapInArrow(featurize, "counts binary, quality double").toArrow().to_pandas()
-    counts = np.frombuffer(b"".join(rows["counts"]), np.float32).reshape(-1, (1 << BUCKET_BITS) + 1)
+    rows = sample.mapInArrow(featurize, "counts binary, quality double").toArrow().combine_chunks()
+    counts = np.frombuffer(b"".join(part.as_buffer() for part in rows["counts"]), np.float32).reshape(-1, (1 << BUCKET_BITS) + 1)
+    labels = (rows["quality"].to_numpy() > 0).astype(float)
+    del rows
     weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    shares = np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)) * weights
-    _, directions = np.linalg.eigh(shares.T @ shares)
-    model = QualityModel(weights, directions[:, : -DIMENSIONS - 1 : -1].astype(np.float32), np.empty((0, DIMENSIONS)), np.empty(0), voters)
-    return QualityModel(model.weights, model.directions, model.vectors(counts), (rows["quality"].to_numpy() > 0).astype(float), voters)
+    weighted = _weighted(counts, weights)
+    del counts
+    _, directions = np.linalg.eigh(weighted.T @ weighted)
+    directions = directions[:, : -DIMENSIONS - 1 : -1].astype(np.float32)
+    return QualityModel(weights, directions, _unit(weighted @ directions), labels, voters)
 
 
 def quality(model: QualityModel, text: Column) -> Column:

@@ -10,6 +10,7 @@ import random
 import shutil
 import subprocess
 import sys
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -158,6 +159,17 @@ def test_license_texts_are_read_from_a_zipped_package(tmp_path):
     assert shown.stdout.split() == [f"{archive}/scanlake/llm/licenses.py", str(len(list(licenses.TEXTS.iterdir())))]
 
 
+def test_quality_is_learned_in_little_memory(spark):
+    docs = spark.range(4096).selectExpr("id as doc_id", "repeat(concat('word ', id, ' '), 20) as text", "id % 2 as quality").cache()
+    docs.count()
+    tracemalloc.start()
+    model = quality.fit(docs, docs.select("doc_id", "quality"))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    sample = len(model.labels) * len(model.weights) * 4
+    assert len(model.labels) == 4096 and peak < 4 * sample
+
+
 def test_language_model_counts_and_gains_from_word_order(spark):
     texts = ["a b c d " * 20] * 30 + [_text(i, 50) for i in range(30)] + ["a b c d " * 5, "d b unseen", *ODD]
     docs = _docs(spark, texts)
