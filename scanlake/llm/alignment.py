@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from scanlake.llm.packing import SPLIT_PATTERN
 
-#: Documents are aligned together until they have this many bytes.
-CHUNK_BYTES = 1 << 21
+#: Documents are aligned together until they have this many bytes. Their token lists and
+#: arrays take over a hundred times as much memory.
+CHUNK_BYTES = 1 << 18
 
 
 class ByteLevel:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import collections
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 import tokenizers
 
@@ -79,3 +81,14 @@ def test_shared_cuts_are_those_of_both_sides():
         last = np.searchsorted(sides[0], stops)
         cuts = alignment.shared_cuts(*sides, np.append(0, last[:-1] + 1), last)
         assert sides[0][cuts].tolist() == np.intersect1d(*sides).tolist()
+
+
+def test_memory_stays_small_for_many_texts():
+    ranks_file, model_file, _ = _files()
+    aligner = alignment.Aligner(alignment.ByteLevel(ranks_file), alignment.Pieces(model_file))
+    texts = pa.array([f"text number {i} has some words " * 40 for i in range(1600)])
+    tracemalloc.start()
+    sizes = [len(list(aligner.align(part))) for _, part in alignment._chunks(texts)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(sizes) == len(texts) and peak < 64 << 20
