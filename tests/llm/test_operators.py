@@ -187,6 +187,32 @@ def test_language_model_counts_and_gains_from_word_order(spark):
     assert all(r.n_known == 0 and math.isfinite(r.score) for r in empty.collect())
 
 
+def test_language_model_learns_pairs_of_rare_words(spark):
+    # made-up words that are all equally rare, so only their pairs tell a known order from another
+    rare = [f"r{i}" for i in range(3000)]
+    texts = [" ".join(rare[i : i + 60]) for i in range(0, 3000, 30)] + [_text(i, 300) + " r7 w7" for i in range(30)]
+    known_order, other_order = rare[1500:1560], rare[1500:1560:2] + rare[1501:1560:2]
+    orders = [" ".join(known_order), " ".join(other_order), _text(31, 90) + " r7 w7 new w7"]
+    docs = _docs(spark, [*texts, *orders])
+    held_out = F.col("doc_id") >= len(texts)
+    model = language_model.fit(docs.where(~held_out))
+    got = _by_id(language_model.score(docs, model, held_out))
+    assert got[len(texts)].base_score == pytest.approx(got[len(texts) + 1].base_score)
+    assert got[len(texts)].score > got[len(texts) + 1].score + 60
+
+    split = [language_model.words_of(t) for t in texts]
+    single = collections.Counter(w for words in split for w in words)
+    double = collections.Counter(p for words in split for p in zip([language_model.END, *words], words, strict=False))
+    for i, order in enumerate(orders, len(texts)):
+        words, want = language_model.words_of(order), 0.0
+        for before, word in zip([language_model.END, *words], words, strict=False):
+            weights = model.weights[math.ceil(math.log2(single[before] + 1))]
+            follows = double[before, word] / single[before] if single[before] else 1 / (len(single) + 1)
+            parts = (follows, single[word] / model.tokens, 1 / (len(single) + 1))
+            want += math.log10(sum(w * p for w, p in zip(weights, parts, strict=True)))
+        assert got[i].score == pytest.approx(want)
+
+
 def test_near_duplicates_match_comparing_all_pairs(spark):
     rng, texts = random.Random(5), [*ODD, "one"]
     for family in range(6):
