@@ -184,11 +184,11 @@ def _is_similar(a: bytes, b: bytes) -> bool:
 
 
 def _passing(pairs: DataFrame, sets: DataFrame, test: Callable[[bytes, bytes], bool]) -> DataFrame:
-    """The pairs (a, b) whose contents pass; only sets that occur in them travel."""
+    """The pairs (a, b) whose contents pass; only sets that occur in them travel, and each meets its pairs once."""
     count, met = pairs.count(), pairs
     for side in "ab":
         own = sets.select(F.col("set_id").alias(side), F.col("content").alias(f"of_{side}"))
-        met = met.join(keep_possible(own, side, pairs.select(side), count), side)
+        met = met.join(keep_possible(own, side, pairs.select(side), count).dropDuplicates([side]), side)
 
     def keep(batches):
         for batch in batches:
@@ -228,13 +228,15 @@ def _side(rows: DataFrame, name: str) -> DataFrame:
 def _star_pairs(rows: DataFrame, star: int) -> DataFrame:
     """Each set (a) with one leader per shingle (b), unless they are in one component already.
 
-    The hashes that choose leaders put all sets in one order, so no pair comes both ways.
+    The first leaders have the fewest rarer shingles, so in a large group of near copies they
+    are close to what all copies have in common, and to most of them. Later ones are random.
     """
-    leader = F.min(F.struct(F.xxhash64("set_id", F.lit(star)), *rows.columns)).alias("leader")
+    rarer = F.col("place") if star == 0 else F.lit(0)
+    leader = F.min(F.struct(rarer.alias("rarer"), F.xxhash64("set_id", F.lit(star)), *rows.columns)).alias("leader")
     leaders = rows.groupBy("shingle").agg(leader).select("leader.*").select(rows.columns)
     met = _side(rows, "a").join(_side(leaders, "b"), "shingle").where("label_a <> label_b")
     met = met.where(_may_be_first(*map(F.col, ("n_a", "place_a", "n_b", "place_b"))))
-    return met.select("a", "b").distinct()
+    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _apart(rows: DataFrame) -> DataFrame:

@@ -237,6 +237,33 @@ def test_near_duplicates_match_comparing_all_pairs(spark):
     assert jaccard_join.near_duplicates(_docs(spark, texts).limit(0)).count() == 0
 
 
+def test_many_near_copies_are_not_all_compared(spark, monkeypatch):
+    # made-up copies of one text, each with 0 to 8 words replaced by words of its own
+    base, texts = _text(1, 150).split(), []
+    for i in range(400):
+        copy = list(base)
+        for at in random.Random(i).sample(range(150), i % 9):
+            copy[at] = f"own{i}x{at}"
+        texts.append(" ".join(copy))
+    compared, passing = [], jaccard_join._passing
+
+    def counted(pairs, sets, test):
+        compared.append(pairs.count())
+        return passing(pairs, sets, test)
+
+    monkeypatch.setattr(jaccard_join, "_passing", counted)
+    got = _by_id(jaccard_join.near_duplicates(_docs(spark, texts)))
+    assert sum(got[i].component_id == 0 for i in range(400)) > 100
+    assert sum(compared) < 10 * len(texts)
+
+
+def test_a_set_given_twice_meets_its_pairs_once(spark):
+    pairs = spark.createDataFrame([(1, 2)], "a long, b long")
+    same = np.arange(9).tobytes()
+    sets = spark.createDataFrame([(1, same), (1, same), (2, same), (2, same)], "set_id long, content binary")
+    assert jaccard_join._passing(pairs, sets, jaccard_join._is_similar).count() == 1
+
+
 def test_pieces_hold_the_tokenizers_ids_and_fill_sequences(spark):
     from tokenizers import Tokenizer
 
