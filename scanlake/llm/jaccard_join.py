@@ -80,9 +80,11 @@ def _profiles(docs: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays(filled, schema=schema)
 
     def shared(sets: list[np.ndarray]) -> pa.RecordBatch:
-        ordered = np.sort(np.concatenate([np.empty(0, np.int64), *sets]))
-        first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)])
-        times = np.diff(first, append=len(ordered))
+        ordered = np.concatenate([np.empty(0, np.int64), *sets])
+        ordered.sort()  # in place, and only repeated shingles get arrays of their own: there are millions of others
+        repeated = np.concatenate([[False], ordered[1:] == ordered[:-1], [False]])
+        first = np.flatnonzero(repeated[1:] & ~repeated[:-1])
+        times = np.flatnonzero(repeated[:-1] & ~repeated[1:]) - first + 1
         return rows(shingle=ordered[first[times >= OFTEN]], times=times[times >= OFTEN])
 
     def profile(batches):
