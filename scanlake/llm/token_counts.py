@@ -1,24 +1,28 @@
 """Count the tokens of a unigram segmentation without writing the tokens out.
 
-A task puts the distinct words it meets into a trie. Each new node gets the forward score
-of its prefix, the best sum of piece log-probabilities, and that segmentation's length;
-words with a common beginning share those steps. A document's count is the sum of the
-counts at the ends of its words.
+A task takes the distinct words of a run of texts in order, which visits the trie of these
+words branch by branch. Each node has the forward score of its prefix, the best sum of piece
+log-probabilities, and that segmentation's length; words with a common beginning share those
+steps. Only the branch of the last word is kept. A document's count is the sum of the counts
+at the ends of its words.
 """
 
 from __future__ import annotations
 
 import gc
 import math
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
 WORD_START = "▁"
-TRIE_NODES = 1_000_000
 TRIE_DEPTH = 64
 
+#: Texts are counted in runs of about this many characters, and words of as many are remembered.
+RUN_CHARACTERS = 8_000_000
+
 #: Key of a piece's score in the trie of pieces, beside its next characters.
 SCORE = ""
 
@@ -44,6 +48,8 @@ class SharedTrie:
     A character that no piece covers counts as its UTF-8 bytes, each less likely than any
     piece. Each node keeps the pieces that have begun but not ended there, as places in a
     trie of all pieces, so the next character finds those that it ends without a search.
+    A word starts from the nodes that it shares with the word before it, so sorted words
+    take the fewest steps.
     """
 
     def __init__(self, scores: dict[str, float]):
@@ -54,46 +60,78 @@ class SharedTrie:
             for character in piece:
                 place = place.setdefault(character, {})
             place[SCORE] = score
-        self.clear()
-
-    def clear(self) -> None:
-        self.root: tuple = ((0.0, 0), (), {})
-        self.nodes = 0
-        self.counts: dict[str, int] = {}
+        self.last = ""
+        self.branch: list[tuple] = [(0.0, 0, ())]
 
     def _next(self, node: tuple, character: str) -> tuple:
-        """The node after ``character``: best (score, -pieces) so far, open pieces, children."""
-        state, begun, _ = node
+        """The node after ``character``: best score so far, its number of pieces, open pieces."""
+        score, count, begun = node
         size = 1 if character < "\x80" else len(character.encode("utf-8", "surrogatepass"))
-        best, still_open = (state[0] + size * self.byte_score, state[1] - size), []
-        for place, before in (*begun, (self.pieces, state)):
+        best, fewest, still_open = score + size * self.byte_score, count + size, []
+        for place, before, count_before in (*begun, (self.pieces, score, count)):
             place = place.get(character)
             if place is not None:
-                still_open.append((place, before))
-                score = place.get(SCORE)
-                if score is not None:
-                    best = max(best, (before[0] + score, before[1] - 1))
-        return best, still_open, {}
+                still_open.append((place, before, count_before))
+                piece_score = place.get(SCORE)
+                if piece_score is not None:
+                    total = before + piece_score
+                    if total > best or (total == best and count_before + 1 < fewest):
+                        best, fewest = total, count_before + 1
+        return best, fewest, still_open
 
     def count(self, word: str) -> int:
-        known = self.counts.get(word)
-        if known is not None:
-            return known
-        if self.nodes > TRIE_NODES:
-            self.clear()
-        text, node = WORD_START + word, self.root
-        for character in text[:TRIE_DEPTH]:
-            child = node[2].get(character)
-            if child is None:
-                child = node[2][character] = self._next(node, character)
-                self.nodes += 1
-            node = child
+        text = WORD_START + word
+        shared = 0
+        for character, other in zip(text, self.last, strict=False):
+            if character != other:
+                break
+            shared += 1
+        del self.branch[shared + 1 :]
+        self.last = text[:TRIE_DEPTH]
+        node = self.branch[-1]
+        for character in self.last[shared:]:
+            node = self._next(node, character)
+            self.branch.append(node)
         for character in text[TRIE_DEPTH:]:
             node = self._next(node, character)
-        pieces = -node[0][1]
-        if len(text) <= TRIE_DEPTH:
-            self.counts[word] = pieces
-        return pieces
+        return node[1]
+
+
+def _runs(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in order, in runs of about RUN_CHARACTERS characters; nulls are empty."""
+    run, size = [], 0
+    for text in texts:
+        run.append(text.as_py() or "")
+        size += len(run[-1])
+        if size >= RUN_CHARACTERS:
+            yield run
+            run, size = [], 0
+    yield run
+
+
+def count_batches(batches: Iterable[pa.RecordBatch], trie: SharedTrie) -> Iterator[pa.RecordBatch]:
+    """doc_id, n_words and n_tokens for batches of doc_id and text."""
+    counts: dict[str, int] = {}
+    remembered = 0
+    for batch in batches:
+        n_words, n_tokens = [], []
+        for run in _runs(batch.column(1)):
+            if remembered > RUN_CHARACTERS:
+                counts, remembered = {}, 0
+            new: set[str] = set()
+            for text in run:
+                new.update(text.split())
+            new.difference_update(counts)
+            for word in sorted(new):
+                counts[word] = trie.count(word)
+                remembered += len(word)
+            for text in run:
+                words = text.split()
+                n_words.append(len(words))
+                n_tokens.append(sum(map(counts.__getitem__, words)))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(n_words, pa.int64()), pa.array(n_tokens, pa.int64())], ["doc_id", "n_words", "n_tokens"]
+        )
 
 
 def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
@@ -108,14 +146,9 @@ def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
 
     def count(batches):
         trie = SharedTrie(piece_scores(model_file))
-        gc.disable()  # the trie has no cycles, and looking for them takes longer than counting
+        gc.disable()  # the tries have no cycles, and looking for them takes half as long as counting
         try:
-            for batch in batches:
-                words = [(text.as_py() or "").split() for text in batch.column(1)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(map(len, words), pa.int64()), pa.array([sum(map(trie.count, w)) for w in words], pa.int64())],
-                    ["doc_id", "n_words", "n_tokens"],
-                )
+            yield from count_batches(batches, trie)
         finally:
             gc.enable()
 

@@ -14,6 +14,7 @@ import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,6 +96,28 @@ def test_token_counts_of_odd_texts(spark):
     assert token_counts.count_tokens(_docs(spark, ODD).limit(0), model).count() == 0
 
 
+def test_new_words_are_counted_in_little_memory():
+    trie = token_counts.SharedTrie({"▁": -3.0, "a": -2.0, "1": -2.5, "▁a": -2.4})
+    words = sorted(f"a{i}" for i in range(100_000))
+    tracemalloc.start()
+    pieces = sum(map(trie.count, words))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert pieces == 100_000 + sum(len(w) - 1 for w in words) and peak < 1 << 20
+
+
+@pytest.mark.parametrize("characters", [1, 500, 8_000_000])
+def test_token_counts_do_not_depend_on_runs(monkeypatch, characters):
+    monkeypatch.setattr(token_counts, "RUN_CHARACTERS", characters)
+    pieces = {"▁": -3.0, "w": -2.0, "1": -2.5, "12": -2.2, "▁w": -2.4, "w1": -6.0}
+    long = "w12" * 40
+    texts = [*(_text(i, 40) for i in range(30)), None, "", f"{long} {long}1 {long[:70]} w", "w1 é w12"]
+    batches = [pa.RecordBatch.from_pydict({"doc_id": range(i, i + 17), "text": texts[i : i + 17]}) for i in (0, 17)]
+    got = [tuple(r.values()) for b in token_counts.count_batches([*batches, batches[0][:0]], token_counts.SharedTrie(pieces)) for r in b.to_pylist()]
+    words = [(t or "").split() for t in texts]
+    assert got == [(i, len(w), sum(token_counts.SharedTrie(pieces).count(x) for x in w)) for i, w in enumerate(words)]
+
+
 def test_longest_url_rule_wins(spark):
     rules = spark.createDataFrame(
         [("com", "/", "allow"), ("Bad.com", "/", "block"), ("bad.com", "/ok", "allow"), ("x.org", "", "block"), (None, "/", "block")],
