@@ -4,7 +4,7 @@ Each task turns its documents into shards of word numbers and builds an FM-index
 shard: a suffix array by prefix doubling, the Burrows-Wheeler transform in a wavelet
 matrix with rank directories, and a sample of suffix positions. All benchmark phrases are
 searched backwards at once, their occurrences located, and overlapping ones merged into
-spans to remove.
+spans to remove. Only runs of benchmark words that are long enough for a phrase are indexed.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW_WORDS = 13
-SHARD_WORDS = 1 << 20
+SHARD_WORDS = 1 << 18
+SEARCHED_CHARS = 1 << 23
 SAMPLE_EVERY = 32
 BLOCK_WORDS = 2_000_000
 
@@ -63,6 +64,15 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     return order
 
 
+def runs_of_words(numbers: np.ndarray, shortest: int) -> np.ndarray:
+    """Places of all runs of at least ``shortest`` words, each with the separator after it."""
+    turns = np.flatnonzero(np.diff(numbers != _GAP, prepend=False, append=False))
+    sizes = np.diff(turns, prepend=0, append=len(numbers))  # by turns of separators and of words
+    kept = np.repeat((np.arange(len(sizes)) % 2 == 1) & (sizes >= shortest), sizes)
+    kept[1:] |= kept[:-1]
+    return np.flatnonzero(kept)
+
+
 class PhraseIndex:
     """FM-index over numbers from 2 on (words); 1 separates, and 0 is added as the end."""
 
@@ -148,38 +158,37 @@ class Phrases:
 
     def search(self, texts: list[str | None]) -> list[tuple[int, list[dict], list[str]]]:
         """Word count, merged spans of hit words and ids of matched items, for each text."""
-        numbers = []
+        shortest = min(self.by_length, default=1)
+        begins, runs, places_of = [0], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for text in texts:
             words = words_of(text)
-            numbers.append(np.fromiter(map(self.vocabulary.get, words, repeat(_GAP)), np.int64, len(words)))
-            numbers.append(np.array([_GAP]))
-        sizes = np.array([len(x) for x in numbers[::2]])
-        begins = np.concatenate([[0], np.cumsum(sizes + 1)])
-        stream = np.concatenate(numbers) if numbers else np.empty(0, np.int64)
-        # No phrase holds a word outside the vocabulary: a run of those is one separator.
-        kept = np.flatnonzero((stream != _GAP) | np.concatenate([[True], stream[:-1] != _GAP]))
+            numbers = np.fromiter(map(self.vocabulary.get, [*words, None], repeat(_GAP)), np.int64, len(words) + 1)
+            kept = runs_of_words(numbers, shortest)
+            runs.append(numbers[kept])
+            places_of.append(kept + begins[-1])
+            begins.append(begins[-1] + len(numbers))
+        begins, stream, kept = np.array(begins), np.concatenate(runs), np.concatenate(places_of)
         edges = np.zeros(len(stream) + 1, np.int64)
         items: list[set[str]] = [set() for _ in texts]
         bits = int(len(self.vocabulary) + _FIRST_WORD).bit_length()
         overlap = max(self.by_length, default=1) - 1
-        for start in range(0, len(kept), SHARD_WORDS):
-            shard = kept[start : start + SHARD_WORDS + overlap]
-            index = PhraseIndex(stream[shard], bits)
+        for start in range(0, len(stream), SHARD_WORDS):
+            index = PhraseIndex(stream[start : start + SHARD_WORDS + overlap], bits)
             for size, (phrases, holders) in self.by_length.items():
                 found, places = index.find(phrases)
-                at = shard[places]
-                np.add.at(edges, at, 1)
-                np.add.at(edges, at + size, -1)
-                docs = np.searchsorted(begins, at, side="right") - 1
+                np.add.at(edges, start + places, 1)
+                np.add.at(edges, start + places + size, -1)
+                docs = np.searchsorted(begins, kept[start + places], side="right") - 1
                 for doc, phrase in np.unique(np.stack([docs, found]), axis=1).T.tolist():
                     items[doc].update(holders[phrase])
         hit = np.concatenate([[False], np.cumsum(edges) > 0])
         turns = np.flatnonzero(hit[1:] != hit[:-1]).reshape(-1, 2)
+        turns = np.stack([kept[turns[:, 0]], kept[turns[:, 1] - 1] + 1], axis=1)
         owners = np.searchsorted(begins, turns[:, 0], side="right") - 1
         spans: list[list[dict]] = [[] for _ in texts]
         for doc, (begin, end) in zip(owners.tolist(), (turns - begins[owners, None]).tolist(), strict=True):
             spans[doc].append({"begin": begin, "end": end})
-        return [(int(n), s, sorted(i)) for n, s, i in zip(sizes, spans, items, strict=True)]
+        return [(int(n), s, sorted(i)) for n, s, i in zip(np.diff(begins) - 1, spans, items, strict=True)]
 
 
 _SPANS = "array<struct<begin:long,end:long>>"
@@ -194,7 +203,7 @@ def _search(docs: DataFrame, phrases: Phrases) -> DataFrame:
             begin, chars = 0, 0
             for end, text in enumerate(batch.column(2), 1):
                 chars += len(text.as_py() or "")
-                if chars > 8 * SHARD_WORDS or end == batch.num_rows:
+                if chars > SEARCHED_CHARS or end == batch.num_rows:
                     part = batch.slice(begin, end - begin)
                     found = phrases.search(part.column(2).to_pylist())
                     columns = list(zip(*found, strict=True))

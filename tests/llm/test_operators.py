@@ -339,6 +339,18 @@ def test_passages_of_items_without_an_id_count(spark):
     assert ([tuple(s) for s in got.spans], got["items"]) == ([(1, 21)], [])
 
 
+def test_texts_of_benchmark_words_are_searched_in_little_memory():
+    item = _text(1, 20)
+    phrases = decontamination.Phrases.of([("7", item), ("8", " ".join(WORDS))])
+    texts = [f"{_text(i, 10_000)} {item} end" for i in range(2, 102)]
+    tracemalloc.start()
+    found = phrases.search(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [(10_021, [{"begin": 10_000, "end": 10_020}], ["7"])] * 100
+    assert peak < 100_000_000
+
+
 def test_neighbours_match_a_full_sort(spark):
     rng = np.random.default_rng(2)
     rows = [(i, v.tolist()) for i, v in enumerate(rng.integers(-2, 3, (80, 6)).astype(float))]
